@@ -59,7 +59,7 @@ def duck01():
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return (0, "")
     if isinstance(v, float):
         if math.isnan(v):
