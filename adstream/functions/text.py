@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space (Java's \s with UNICODE_CHARACTER_CLASS) plus the
-# information separators U+001C..U+001F, at either end of a text.
-_EDGE_SPACE = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
+# White space removed by Python's str.strip(): the Unicode White_Space
+# characters plus the information separators U+001C..U+001F.
+WHITE_SPACE = (r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
+               r"\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}]")
+_EDGE_SPACE = f"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
 
 # Decimal digits accepted in numbers: ASCII, Extended Arabic-Indic (Persian)
 # U+06F0..U+06F9 and Arabic-Indic U+0660..U+0669.
