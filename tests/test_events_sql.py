@@ -59,3 +59,9 @@ def test_approx_daily_users_within_2_percent(spark, duck01):
 def test_stream_active_users_within_5_percent(spark, duck01):
     _within(streams.stream_active_users_hourly(spark, data_dir("sf0.01")), duck01,
             load("stream_active_users_hourly"), ["hour"], "users_approx", 0.05)
+
+
+def test_coview_clusters_match_sql(spark, duck01):
+    df = events.coview_clusters(spark, data_dir("sf0.01"))
+    assert df.count() > 0
+    assert_same(df, duck01, load("coview_clusters"))
