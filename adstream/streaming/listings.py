@@ -242,11 +242,13 @@ def _publish_batch(decisions: DataFrame, out_dir: str, batch_id: int) -> None:
     decisions = decisions.persist()
     new_ads = decisions.where(F.col("pos").isNotNull())
     listings, rejects = G.split_listings(new_ads)
-    write_batch(decisions.select(*schemas.POLL_ID), out_dir + "/decided", batch_id)
     write_batch(rejects, out_dir + "/quarantine", batch_id)
     write_batch(G.pack_messages(listings), out_dir + "/messages", batch_id)
     write_batch(_stored(listings).withColumn(LISTING_PARTITION, F.to_date("time")),
                 out_dir + "/listings", batch_id, [LISTING_PARTITION])
+    # written last: a poll counts as decided only once its outputs exist
+    write_batch(decisions.where(F.col("pos").isNull()).select(*schemas.POLL_ID),
+                out_dir + "/decided", batch_id)
     decisions.unpersist()
 
 
@@ -284,7 +286,8 @@ def drain(spark: SparkSession, pages_path: str, out_dir: str) -> None:
                                *[F.lit(None).cast(f.dataType).alias(f.name)
                                  for f in NEW_AD_SCHEMA.fields[3:]])
     decisions = marker_rows.unionByName(new_ads.select(*[f.name for f in NEW_AD_SCHEMA.fields]))
-    _publish_batch(decisions, out_dir, -1)
+    # materialised first: the batch writes to the ``decided`` table it was derived from
+    _publish_batch(decisions.checkpoint(), out_dir, -1)
 
 
 def read_messages(spark: SparkSession, out_dir: str) -> DataFrame:
