@@ -102,13 +102,18 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per broker message: redelivered copies share (topic, partition, offset)."""
-    return messages.dropDuplicates(schemas.MESSAGE_ID)
+    """One row per broker message.
+
+    A redelivered copy repeats every column of the message, so exact
+    duplicates are removed with a hash aggregation on all columns (map-side
+    deduplication; no sort of the payloads).
+    """
+    return messages.distinct()
 
 
 def distinct_polls(pages: DataFrame) -> DataFrame:
-    """One row per poll: a page landed twice is two identical rows."""
-    return pages.dropDuplicates(schemas.POLL_ID)
+    """One row per poll: a page that landed twice is two identical rows."""
+    return pages.distinct()
 
 
 def with_kind(df: DataFrame, kind: str) -> DataFrame:
