@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adstream.functions.times import to_utc, ts_lit
+from adstream.operators.ordered import chunked_last_before
 
 EVENT_COLUMNS = ["ad_id", "timestamp", "uuid"]
 
@@ -76,46 +77,46 @@ def _complete(df: DataFrame) -> DataFrame:
                     & F.col("uuid").isNotNull())
 
 
+def _clicks_with_last_view(views: DataFrame, clicks: DataFrame, prune: bool) -> DataFrame:
+    """Complete clicks, each with the latest view of the same (ad, user) at or
+    before it (``last_view``), found with a chunked as-of scan."""
+    v = _complete(views).select("ad_id", "uuid", "timestamp", F.lit(0).alias("k"))
+    c = _complete(clicks).select("ad_id", "uuid", "timestamp", F.lit(1).alias("k"))
+    if prune:
+        # only (ad, user) pairs that clicked matter; a semi-join drops the rest first
+        v = v.join(c.select("ad_id", "uuid").distinct(), ["ad_id", "uuid"], "left_semi")
+    # views sort before clicks at the same instant: a view at the click time counts
+    merged = chunked_last_before(v.unionByName(c), ["ad_id", "uuid"], "timestamp",
+                                 F.col("k") == 0, "k", "last_view")
+    return merged.where(F.col("k") == 1)
+
+
+def _lag_seconds(later: str, earlier: str) -> Column:
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
+
+
 def view_to_click_latency(views: DataFrame, clicks: DataFrame,
                           within=dt.timedelta(hours=48)) -> DataFrame:
     """Each click's latest earlier view by the same user of the same ad.
 
-    An as-of match: views and clicks of one (ad, user) are merged into one
-    time-ordered sequence, and each click takes the last view before it with
-    a running ``max`` over that sequence.  Only (ad, user) pairs with both
-    kinds take part (a semi-join prunes the rest first); the sequence of one
-    pair is as long as that user's traffic on that ad.
+    An as-of match of clicks to views per (ad, user).  The scan is chunked by
+    hour (see ``operators.ordered``), so a user hammering one ad is spread
+    over many tasks.
     """
-    window_s = within.total_seconds()
-    v = _complete(views).select("ad_id", "uuid", "timestamp", F.lit(0).alias("k"))
-    c = _complete(clicks).select("ad_id", "uuid", "timestamp", F.lit(1).alias("k"))
-    pairs = c.select("ad_id", "uuid").distinct()
-    v = v.join(pairs, ["ad_id", "uuid"], "left_semi")
-    merged = v.unionByName(c)
-    # views sort before clicks at the same instant: a view at the click time counts
-    w = (Window.partitionBy("ad_id", "uuid").orderBy("timestamp", "k")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    last_view = F.max(F.when(F.col("k") == 0, F.col("timestamp"))).over(w)
-    out = merged.withColumn("last_view", last_view).where(F.col("k") == 1)
-    lat = (F.unix_micros("timestamp") - F.unix_micros("last_view")) / F.lit(1_000_000.0)
+    out = _clicks_with_last_view(views, clicks, prune=True)
+    lat = _lag_seconds("timestamp", "last_view")
     return (out.withColumn("latency_seconds", lat)
-            .where(F.col("last_view").isNotNull() & (F.col("latency_seconds") <= F.lit(window_s)))
+            .where(F.col("last_view").isNotNull()
+                   & (F.col("latency_seconds") <= F.lit(within.total_seconds())))
             .select("ad_id", "timestamp", "uuid", "last_view", "latency_seconds"))
 
 
 def click_without_view(views: DataFrame, clicks: DataFrame,
                        within=dt.timedelta(hours=48)) -> DataFrame:
     """Clicks with no view of the same ad by the same user in [t - 48h, t]."""
-    window_s = within.total_seconds()
-    v = _complete(views).select("ad_id", "uuid", "timestamp", F.lit(0).alias("k"))
-    c = _complete(clicks).select("ad_id", "uuid", "timestamp", F.lit(1).alias("k"))
-    merged = v.unionByName(c)
-    w = (Window.partitionBy("ad_id", "uuid").orderBy("timestamp", "k")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    last_view = F.max(F.when(F.col("k") == 0, F.col("timestamp"))).over(w)
-    out = merged.withColumn("last_view", last_view).where(F.col("k") == 1)
-    lag = (F.unix_micros("timestamp") - F.unix_micros("last_view")) / F.lit(1_000_000.0)
-    matched = F.col("last_view").isNotNull() & (lag <= F.lit(window_s))
+    out = _clicks_with_last_view(views, clicks, prune=True)
+    matched = (F.col("last_view").isNotNull()
+               & (_lag_seconds("timestamp", "last_view") <= F.lit(within.total_seconds())))
     return out.where(~matched).select("ad_id", "timestamp", "uuid")
 
 

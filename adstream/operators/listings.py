@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from adstream.functions import json_values as J
 from adstream.functions.text import ascii_digits, numeric_price, strip
 from adstream.functions.times import listing_time
+from adstream.operators.ordered import chunked_lag
 from adstream.sources.schemas import LISTING_TEXT_FIELDS, MESSAGE_ID, STORED_LISTING
 from adstream.sources.tables import distinct_messages
 
@@ -89,10 +90,8 @@ def listing_price_history(listings: DataFrame) -> DataFrame:
     d = (listings.where(F.col("code").isNotNull() & F.col("time").isNotNull()
                         & F.col("price").isNotNull())
          .select("code", "time", "price").distinct())
-    w = Window.partitionBy("code").orderBy("time", "price")
-    prev = F.lag("price").over(w)
-    with_prev = d.withColumn("previous_price", prev)
-    return with_prev.where(F.col("previous_price").isNull()
+    with_prev = chunked_lag(d, ["code"], "time", ["time", "price"], "price", "previous_price")
+    return with_prev.select("code", "time", "price", "previous_price").where(F.col("previous_price").isNull()
                            | (F.col("previous_price") != F.col("price")))
 
 
@@ -101,8 +100,7 @@ def price_drops(listings: DataFrame) -> DataFrame:
     d = (listings.where(F.col("code").isNotNull() & F.col("time").isNotNull())
          .select("code", "time", numeric_price(F.col("price")).alias("value"))
          .where(F.col("value").isNotNull()).distinct())
-    w = Window.partitionBy("code").orderBy("time", "value")
-    with_prev = d.withColumn("old_price", F.lag("value").over(w))
+    with_prev = chunked_lag(d, ["code"], "time", ["time", "value"], "value", "old_price")
     drops = with_prev.where(F.col("value") < F.col("old_price"))
     return drops.select("code", "time", "old_price", F.col("value").alias("new_price"),
                         ((F.col("old_price") - F.col("value")) / F.col("old_price") * F.lit(100.0))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from adstream.functions.text import ascii_digits, numeric_price, strip
 from adstream.operators.listings import latest_per_code
+from adstream.operators.ordered import chunked_first_after
 
 # ---------------------------------------------------------------- click model
 
@@ -25,11 +26,10 @@ def label_views(views: DataFrame, clicks: DataFrame,
     keep = F.col("ad_id").isNotNull() & F.col("timestamp").isNotNull() & F.col("uuid").isNotNull()
     v = views.where(keep).select("ad_id", "uuid", "timestamp", F.lit(0).alias("k"))
     c = clicks.where(keep).select("ad_id", "uuid", "timestamp", F.lit(1).alias("k"))
-    # clicks sort after views at the same instant, so a simultaneous click follows the view
-    w = (Window.partitionBy("ad_id", "uuid").orderBy("timestamp", "k")
-         .rowsBetween(0, Window.unboundedFollowing))
-    next_click = F.min(F.when(F.col("k") == 1, F.col("timestamp"))).over(w)
-    seq = v.unionByName(c).withColumn("next_click", next_click).where(F.col("k") == 0)
+    # clicks sort after views at the same instant, so a simultaneous click
+    # follows the view; the scan is chunked by hour per (ad, user)
+    seq = chunked_first_after(v.unionByName(c), ["ad_id", "uuid"], "timestamp",
+                              F.col("k") == 1, "k", "next_click").where(F.col("k") == 0)
     gap = F.unix_micros("next_click") - F.unix_micros("timestamp")
     clicked = F.coalesce(gap <= F.lit(int(within.total_seconds() * 1_000_000)), F.lit(False))
     return seq.select("ad_id", "uuid", "timestamp", clicked.alias("clicked"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adstream.functions.times import to_delta
+from adstream.operators.ordered import HOUR, chunk_of
 
 
 def _tagged(views: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -28,21 +29,44 @@ def user_activity_summary(views: DataFrame, clicks: DataFrame) -> DataFrame:
 
 def user_sessions(views: DataFrame, clicks: DataFrame,
                   gap: str | dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
-    """Sessions per user: a new one starts after more than ``gap`` of silence."""
+    """Sessions per user: a new one starts after more than ``gap`` of silence.
+
+    Each user's events are cut into hourly chunks (see ``operators.ordered``):
+    within a chunk a window finds each event's predecessor, and the first
+    event of a chunk takes the last event time of the user's previous
+    non-empty chunk.  A session is named by its start time, which an event
+    finds the same way (latest start at or before it, in its chunk or carried
+    from earlier chunks).  Sessions are then plain group-by keys, so a user
+    with most of the traffic is spread over many tasks.
+    """
     gap_us = int(to_delta(gap).total_seconds() * 1_000_000)
-    t = _tagged(views, clicks).where(F.col("uuid").isNotNull() & F.col("timestamp").isNotNull())
-    w = Window.partitionBy("uuid").orderBy("timestamp")
-    us = F.unix_micros("timestamp")
-    starts = F.coalesce(us - F.lag(us).over(w) > F.lit(gap_us), F.lit(True))
-    numbered = t.withColumn("session", F.sum(starts.cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("uuid", "session").agg(
+    t = (_tagged(views, clicks).where(F.col("uuid").isNotNull() & F.col("timestamp").isNotNull())
+         .withColumn("_chunk", chunk_of(F.col("timestamp"), HOUR)))
+    part = ["uuid", "_chunk"]
+    by_user = Window.partitionBy("uuid").orderBy("_chunk")
+    w = Window.partitionBy(*part).orderBy("timestamp")
+    last = t.groupBy(*part).agg(F.max("timestamp").alias("_last"))
+    carry = last.select(*part, F.lag("_last").over(by_user).alias("_carry"))
+    local = (t.withColumn("_prev", F.lag("timestamp").over(w))
+             .withColumn("_rn", F.row_number().over(w))
+             .join(carry, part, "left"))
+    prev = F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_prev"))
+    starts = F.coalesce(F.unix_micros("timestamp") - F.unix_micros(prev) > F.lit(gap_us), F.lit(True))
+    flagged = local.withColumn("_start", F.when(starts, F.col("timestamp")))
+    upto = w.orderBy("timestamp", "_rn").rowsBetween(Window.unboundedPreceding, 0)
+    flagged = flagged.withColumn("_local_start", F.max("_start").over(upto))
+    chunk_starts = flagged.groupBy(*part).agg(F.max("_start").alias("_ms"))
+    start_carry = chunk_starts.select(*part, F.max("_ms").over(
+        by_user.rowsBetween(Window.unboundedPreceding, -1)).alias("_start_carry"))
+    sessions = (flagged.join(start_carry, part, "left")
+                .withColumn("_session", F.coalesce("_local_start", "_start_carry")))
+    return sessions.groupBy("uuid", "_session").agg(
         F.min("timestamp").alias("session_start"),
         F.max("timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("events"),
         F.count_if("is_view").alias("views"),
         F.count_if(~F.col("is_view")).alias("clicks"),
-        F.count_distinct("ad_id").alias("ads")).drop("session")
+        F.count_distinct("ad_id").alias("ads")).drop("_session")
 
 
 def daily_active_users(views: DataFrame, clicks: DataFrame) -> DataFrame:
