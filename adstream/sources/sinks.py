@@ -54,6 +54,19 @@ def replace_atomically(spark: SparkSession, df: DataFrame, path: str) -> None:
         fs.delete(old, True)
 
 
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
+                batch_size: int = 10000) -> None:
+    """Append rows to a SQL table over JDBC (one insert batch per ``batch_size``).
+
+    Called from ``foreachBatch`` this is at-least-once: a replayed micro-batch
+    is inserted again.  Streams that must be exactly-once write through the
+    file sink (or ``streaming.sinks.write_batch``) instead.
+    """
+    options = dict(properties or {})
+    options["batchsize"] = str(batch_size)
+    df.write.jdbc(url, table, mode="append", properties=options)
+
+
 def publish_to_folder(messages: DataFrame, path: str) -> None:
     """Publish key/value messages to a folder in the broker envelope layout."""
     messages.write.mode("append").parquet(path)

@@ -77,15 +77,19 @@ def read_jdbc(spark: SparkSession, url: str, table: str, *,
               lower_bound=None, upper_bound=None,
               num_partitions: int | None = None,
               push_down_predicate: bool = True) -> DataFrame:
-    """A JDBC table, read in parallel when a partition column is given."""
+    """A JDBC table, read in ``num_partitions`` parallel range queries when a
+    numeric, date or timestamp ``partition_column`` and its bounds are given.
+    Filters on the result are pushed into each query."""
     ensure_utc(spark)
-    options = dict(properties or {})
-    options["pushDownPredicate"] = str(push_down_predicate).lower()
+    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
+              .option("pushDownPredicate", str(push_down_predicate).lower()))
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
     if partition_column:
-        return spark.read.jdbc(url, table, column=partition_column,
-                               lowerBound=lower_bound, upperBound=upper_bound,
-                               numPartitions=num_partitions, properties=options)
-    return spark.read.jdbc(url, table, properties=options)
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
+                  .option("numPartitions", int(num_partitions or 1)))
+    return reader.load()
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
