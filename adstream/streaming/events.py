@@ -25,7 +25,7 @@ from adstream.sources import schemas
 from adstream.sources.tables import read_stream
 from adstream.streaming.sinks import read_batches, write_batch
 
-DEFAULT_RETENTION = "1 day"
+DEFAULT_RETENTION = "7 days"
 WINDOW = "30 minutes"
 
 

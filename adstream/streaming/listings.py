@@ -82,16 +82,16 @@ def read_listing_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def upsert_current(spark: SparkSession, messages_path: str, table_path: str,
-                   checkpoint: str, buckets: int = CURRENT_BUCKETS,
-                   retention: str | None = DEFAULT_RETENTION, available_now: bool = True):
+                   checkpoint: str, buckets: int = CURRENT_BUCKETS, available_now: bool = True):
     """Merge each micro-batch of listings into a current-listings table by code.
 
     The table is partitioned into ``buckets`` by a hash of the code; a batch
     rewrites only the buckets it touches, each as the latest row per code of
-    (old rows + new rows).  The choice is a total order, so arrival order and
-    replays do not change the result.
+    (old rows + new rows).  The choice is a total order and merging a row
+    twice changes nothing, so arrival order, redeliveries and replays do not
+    change the result and no deduplication state is needed.
     """
-    stream = dedupe_stream(read_stream(spark, messages_path, schemas.ENVELOPE), retention)
+    stream = read_stream(spark, messages_path, schemas.ENVELOPE)
     bucket = F.pmod(F.xxhash64("code"), F.lit(buckets)).cast("int")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
