@@ -39,27 +39,33 @@ def user_sessions(views: DataFrame, clicks: DataFrame,
     from earlier chunks).  Sessions are then plain group-by keys, so a user
     with most of the traffic is spread over many tasks.
     """
-    gap_us = int(to_delta(gap).total_seconds() * 1_000_000)
+    gap_us = F.lit(int(to_delta(gap).total_seconds() * 1_000_000))
     t = (_tagged(views, clicks).where(F.col("uuid").isNotNull() & F.col("timestamp").isNotNull())
          .withColumn("_chunk", chunk_of(F.col("timestamp"), HOUR)))
     part = ["uuid", "_chunk"]
-    by_user = Window.partitionBy("uuid").orderBy("_chunk")
     w = Window.partitionBy(*part).orderBy("timestamp")
-    last = t.groupBy(*part).agg(F.max("timestamp").alias("_last"))
-    carry = last.select(*part, F.lag("_last").over(by_user).alias("_carry"))
-    local = (t.withColumn("_prev", F.lag("timestamp").over(w))
-             .withColumn("_rn", F.row_number().over(w))
-             .join(carry, part, "left"))
-    prev = F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_prev"))
-    starts = F.coalesce(F.unix_micros("timestamp") - F.unix_micros(prev) > F.lit(gap_us), F.lit(True))
-    flagged = local.withColumn("_start", F.when(starts, F.col("timestamp")))
+    us = F.unix_micros("timestamp")
+    local = (t.withColumn("_prev", F.lag(us).over(w))
+             .withColumn("_rn", F.row_number().over(w)))
+    inner_start = (F.col("_rn") > 1) & (us - F.col("_prev") > gap_us)
+    # per chunk: first and last event, and its last start not at the chunk's first event
+    summary = local.groupBy(*part).agg(
+        F.min(us).alias("_first"), F.max(us).alias("_last"),
+        F.max(F.when(inner_start, us)).alias("_inner_start"))
+    by_user = Window.partitionBy("uuid").orderBy("_chunk")
+    carried = summary.withColumn("_carry_last", F.lag("_last").over(by_user))
+    first_starts = F.col("_carry_last").isNull() | (F.col("_first") - F.col("_carry_last") > gap_us)
+    carried = (carried.withColumn("_chunk_start", F.coalesce(
+        "_inner_start", F.when(first_starts, F.col("_first"))))
+        .withColumn("_carry_start", F.max("_chunk_start").over(
+            by_user.rowsBetween(Window.unboundedPreceding, -1))))
+    joined = local.join(carried.select(*part, "_carry_last", "_carry_start"), part, "left")
+    starts = F.when(F.col("_rn") == 1,
+                    F.col("_carry_last").isNull() | (us - F.col("_carry_last") > gap_us)
+                    ).otherwise(us - F.col("_prev") > gap_us)
     upto = w.orderBy("timestamp", "_rn").rowsBetween(Window.unboundedPreceding, 0)
-    flagged = flagged.withColumn("_local_start", F.max("_start").over(upto))
-    chunk_starts = flagged.groupBy(*part).agg(F.max("_start").alias("_ms"))
-    start_carry = chunk_starts.select(*part, F.max("_ms").over(
-        by_user.rowsBetween(Window.unboundedPreceding, -1)).alias("_start_carry"))
-    sessions = (flagged.join(start_carry, part, "left")
-                .withColumn("_session", F.coalesce("_local_start", "_start_carry")))
+    sessions = joined.withColumn("_session", F.coalesce(
+        F.max(F.when(starts, us)).over(upto), F.col("_carry_start")))
     return sessions.groupBy("uuid", "_session").agg(
         F.min("timestamp").alias("session_start"),
         F.max("timestamp").alias("session_end"),
