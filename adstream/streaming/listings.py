@@ -225,7 +225,7 @@ def _decider(max_poll_gap_ms: int):
     return decide
 
 
-def new_ads_stream(pages: DataFrame, lateness: str = "10 minutes",
+def new_ads_stream(pages: DataFrame, lateness: str = "1 hour",
                    max_poll_gap_ms: int = DEFAULT_MAX_POLL_GAP_MS) -> DataFrame:
     """Streaming new ads per poll, plus one marker row (pos NULL) per decided poll.
 
@@ -253,7 +253,7 @@ def _publish_batch(decisions: DataFrame, out_dir: str, batch_id: int) -> None:
 
 
 def new_listings(spark: SparkSession, pages_path: str, out_dir: str, checkpoint: str,
-                 lateness: str = "10 minutes", available_now: bool = True):
+                 lateness: str = "1 hour", available_now: bool = True):
     """Landed pages -> new ads -> listings, rejects and one message per poll.
 
     Writes under ``out_dir``: ``messages`` (key, value per poll),
