@@ -34,24 +34,26 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
-def replace_atomically(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Write ``df`` in place of the table at ``path``.
+def replace_atomically(spark: SparkSession, df: DataFrame, path: str) -> str:
+    """Write ``df`` in place of the table at ``path``; return where the old
+    version was kept.
 
     The new rows are written to a staging folder beside the table first
-    (reading the old table stays valid while they are written); the old
-    folder is then renamed aside and the staging folder renamed into place,
-    two metadata operations. The old copy, made by this call, is removed.
+    (reading the old table stays valid while they are written); then the old
+    folder is renamed aside and the staging folder renamed into place, two
+    metadata operations.  The old version is kept as
+    ``<path>.previous-<id>`` for rollback; removing it is left to the owner.
     """
-    staging = f"{path.rstrip('/')}.__staging-{uuid.uuid4().hex}"
+    run = uuid.uuid4().hex
+    base = path.rstrip("/")
+    staging = f"{base}.__staging-{run}"
     df.write.mode("errorifexists").parquet(staging)
-    fs, target, jvm = _hadoop_fs(spark, path)
-    old = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.__old-{uuid.uuid4().hex}")
-    had_old = fs.exists(target)
-    if had_old:
-        fs.rename(target, old)
+    fs, target, jvm = _hadoop_fs(spark, base)
+    previous = f"{base}.previous-{run}"
+    if fs.exists(target):
+        fs.rename(target, jvm.org.apache.hadoop.fs.Path(previous))
     fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target)
-    if had_old:
-        fs.delete(old, True)
+    return previous
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
