@@ -21,6 +21,7 @@ from pyspark.sql.types import (BinaryType, DoubleType, IntegerType, LongType, St
                                StructType, TimestampType)
 
 from adstream.operators import messages as M
+from adstream.session import use_rocksdb_state
 from adstream.sources import schemas
 from adstream.sources.tables import read_stream
 from adstream.streaming.sinks import read_batches, write_batch
@@ -38,6 +39,7 @@ def dedupe_stream(messages: DataFrame, retention: str | None = DEFAULT_RETENTION
 
 
 def _run(writer, available_now: bool):
+    use_rocksdb_state(SparkSession.getActiveSession())
     if available_now:
         writer = writer.trigger(availableNow=True)
     q = writer.start()
