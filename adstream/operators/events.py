@@ -136,3 +136,18 @@ def view_spikes(views: DataFrame, factor: float = 5.0, min_views: int = 20) -> D
     return (with_base.where((F.col("views") >= min_views)
                             & (F.col("views") >= F.lit(float(factor)) * F.col("baseline")))
             .select("ad_id", "hour_start", "views", "baseline"))
+
+
+def uuid_case_variants(views: DataFrame, clicks: DataFrame) -> DataFrame:
+    """User tokens seen in more than one letter case.
+
+    Reports compare tokens as exact text, so an upper-cased copy of a token
+    counts as another user; this lists the lower-cased tokens with two or
+    more spellings and their rows in each table.
+    """
+    t = tagged_events(views, clicks).where(F.col("uuid").isNotNull())
+    per = t.groupBy(F.lower("uuid").alias("uuid_lower")).agg(
+        F.count_distinct("uuid").alias("variants"),
+        F.count_if(F.col("kind") == "view").alias("view_rows"),
+        F.count_if(F.col("kind") == "click").alias("click_rows"))
+    return per.where(F.col("variants") >= 2)

@@ -145,3 +145,29 @@ def approx_price_quantiles(listings: DataFrame, accuracy: int = 10000) -> DataFr
     per = kept.groupBy("car_brand").agg(F.count(F.lit(1)).alias("listings"), q.alias("q"))
     return per.select("car_brand", "listings", F.col("q")[0].alias("p10"),
                       F.col("q")[1].alias("p50"), F.col("q")[2].alias("p90"))
+
+
+def listing_time_on_market(listings: DataFrame) -> DataFrame:
+    """Per code: first and last stored time, days between, stored rows,
+    relistings (distinct stored times after the first) and the prices of the
+    first and last stored rows (several rows at one time: the smallest price,
+    NULL last).
+
+    One partial aggregation per code: the first and last rows are each a
+    ``min`` over an ordering struct (time ascending, or descending through
+    its negated microseconds).
+    """
+    kept = listings.where(F.col("code").isNotNull() & F.col("time").isNotNull())
+    no_price = F.col("price").isNull()
+    per = kept.groupBy("code").agg(
+        F.min(F.struct(F.col("time").alias("t"), no_price.alias("n"), F.col("price").alias("p")))
+        .alias("f"),
+        F.min(F.struct((-F.unix_micros("time")).alias("t"), no_price.alias("n"),
+                       F.col("price").alias("p"), F.col("time").alias("time"))).alias("l"),
+        F.count(F.lit(1)).alias("stored_rows"),
+        F.count_distinct("time").alias("times"))
+    days = (F.unix_micros("l.time") - F.unix_micros("f.t")) / F.lit(86_400_000_000.0)
+    return per.select("code", F.col("f.t").alias("first_time"), F.col("l.time").alias("last_time"),
+                      days.alias("days_on_market"), "stored_rows",
+                      (F.col("times") - 1).alias("relistings"),
+                      F.col("f.p").alias("first_price"), F.col("l.p").alias("last_price"))

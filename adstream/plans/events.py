@@ -102,3 +102,8 @@ def related_ads_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coview_clusters(spark: SparkSession, tables_dir: str, min_users: int = 3) -> DataFrame:
     return V.coview_clusters(T.ad_views(spark, tables_dir), min_users)
+
+
+def uuid_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    views, clicks = _tables(spark, tables_dir)
+    return E.uuid_case_variants(views, clicks)

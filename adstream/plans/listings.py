@@ -62,3 +62,7 @@ def dedupe_stored_listings(spark: SparkSession, tables_dir: str,
     current = spark.read.parquet(table_path)
     replace_atomically(spark, L.dedupe_listings(current), table_path)
     return spark.read.parquet(table_path)
+
+
+def listing_time_on_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.listing_time_on_market(T.ad_listings(spark, tables_dir))

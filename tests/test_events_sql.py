@@ -65,3 +65,9 @@ def test_coview_clusters_match_sql(spark, duck01):
     df = events.coview_clusters(spark, data_dir("sf0.01"))
     assert df.count() > 0
     assert_same(df, duck01, load("coview_clusters"))
+
+
+def test_uuid_case_variants_match_sql(spark, duck01):
+    df = events.uuid_case_variants(spark, data_dir("sf0.01"))
+    assert df.count() > 0
+    assert_same(df, duck01, load("uuid_case_variants"))

@@ -66,3 +66,9 @@ def test_price_quantiles_within_rank_tolerance(spark, duck01):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got[brand][col]]
             assert ranks and min(abs(r - target) for r in ranks) <= tol, (brand, col)
+
+
+def test_time_on_market_matches_sql(spark, duck01):
+    df = listings.listing_time_on_market(spark, data_dir("sf0.01"))
+    assert df.count() > 0
+    assert_same(df, duck01, load("listing_time_on_market"))
