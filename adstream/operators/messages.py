@@ -75,23 +75,20 @@ def late_event_messages(messages: DataFrame, max_lag_seconds: float = 600.0) ->
 def ingest_volume_by_hour(messages: DataFrame) -> DataFrame:
     """Per topic and broker hour: deliveries, messages, redeliveries, malformed.
 
-    Deliveries are first counted per message, so the hour totals come from one
-    row per message; copies of a message share its broker time and hour.
+    Deliveries are counted on the raw rows and messages on the deduplicated
+    rows (copies share the broker time, so they fall in the same hour); both
+    are hash aggregations with map-side partial counts, joined on
+    (topic, hour), which has one row per topic and hour.
     """
-    per_message = messages.groupBy(*MESSAGE_ID).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("timestamp").alias("broker_time"),
-        F.first("value").alias("value"))
-    flagged = per_message.select(
-        "topic", F.date_trunc("hour", "broker_time").alias("hour"), "copies",
-        reject_reason(F.col("value")).isNotNull().alias("bad"))
-    return (flagged.groupBy("topic", "hour")
-            .agg(F.sum("copies").alias("deliveries"),
-                 F.count(F.lit(1)).alias("messages"),
-                 F.count_if("bad").alias("malformed"))
+    hour = F.date_trunc("hour", "timestamp").alias("hour")
+    deliveries = messages.groupBy("topic", hour).agg(F.count(F.lit(1)).alias("deliveries"))
+    distinct = distinct_messages(messages).select(
+        "topic", hour, reject_reason(F.col("value")).isNotNull().alias("bad"))
+    per_hour = distinct.groupBy("topic", "hour").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if("bad").alias("malformed"))
+    return (deliveries.join(per_hour, ["topic", "hour"])
             .select("topic", "hour", "deliveries", "messages",
-                    (F.col("deliveries") - F.col("messages")).alias("redelivered"),
-                    "malformed"))
+                    (F.col("deliveries") - F.col("messages")).alias("redelivered"), "malformed"))
 
 
 def events_of_topic(decoded: DataFrame, topic: str) -> DataFrame:
