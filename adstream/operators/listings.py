@@ -10,14 +10,14 @@ results rather than a sort of every code's history.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adstream.functions import json_values as J
 from adstream.functions.text import ascii_digits, numeric_price, strip
 from adstream.functions.times import listing_time
 from adstream.operators.ordered import chunked_lag
-from adstream.sources.schemas import LISTING_TEXT_FIELDS, MESSAGE_ID, STORED_LISTING
+from adstream.sources.schemas import MESSAGE_ID, STORED_LISTING
 from adstream.sources.tables import distinct_messages
 
 STORED_COLUMNS = [f.name for f in STORED_LISTING.fields]

@@ -7,7 +7,6 @@ the same cutoff and the comparison reaches the Parquet scan as a filter.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adstream.functions.times import DEFAULT_LOOKBACK, cutoff, to_utc
 from adstream.operators import ctr as C

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstream.session import ensure_utc
-from adstream.sources import schemas
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -30,7 +30,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
-from adstream.functions import json_values as J
 from adstream.operators import listings as L
 from adstream.operators import pages as G
 from adstream.sources import schemas

@@ -7,11 +7,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 import tempfile
 
-import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from adstream.operators import ctr as C

@@ -2,8 +2,6 @@
 
 import tempfile
 
-from pyspark.sql import functions as F
-
 from adstream.operators import ctr as C
 from adstream.sources import tables as T
 from adstream.sources.sinks import append_jdbc
