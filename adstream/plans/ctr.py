@@ -21,30 +21,37 @@ def _tables(spark, tables_dir):
 
 def recent_events(spark: SparkSession, tables_dir: str, as_of=None,
                   lookback=DEFAULT_LOOKBACK) -> DataFrame:
+    """View and click rows at or after the cutoff, tagged with their kind: the input of every
+    CTR report.
+    """
     views, clicks = _tables(spark, tables_dir)
     return C.recent_events(views, clicks, as_of, lookback)
 
 
 def views_per_ad(spark: SparkSession, tables_dir: str, as_of=None,
                  lookback=DEFAULT_LOOKBACK) -> DataFrame:
+    """View rows per ad since the cutoff (NULL ad is one row)."""
     views = C.since(T.ad_views(spark, tables_dir), cutoff(as_of, lookback))
     return C.counts_by_ad(views, "count_view")
 
 
 def clicks_per_ad(spark: SparkSession, tables_dir: str, as_of=None,
                   lookback=DEFAULT_LOOKBACK) -> DataFrame:
+    """Click rows per ad since the cutoff (NULL ad is one row)."""
     clicks = C.since(T.ad_clicks(spark, tables_dir), cutoff(as_of, lookback))
     return C.counts_by_ad(clicks, "count_click")
 
 
 def viewers_per_ad(spark: SparkSession, tables_dir: str, as_of=None,
                    lookback=DEFAULT_LOOKBACK) -> DataFrame:
+    """Distinct viewing users per ad since the cutoff; users compare as exact text."""
     views = C.since(T.ad_views(spark, tables_dir), cutoff(as_of, lookback))
     return C.counts_by_ad(views, "count_unique_uuid_view", distinct=True)
 
 
 def clickers_per_ad(spark: SparkSession, tables_dir: str, as_of=None,
                     lookback=DEFAULT_LOOKBACK) -> DataFrame:
+    """Distinct clicking users per ad since the cutoff; users compare as exact text."""
     clicks = C.since(T.ad_clicks(spark, tables_dir), cutoff(as_of, lookback))
     return C.counts_by_ad(clicks, "count_unique_uuid_click", distinct=True)
 
@@ -65,6 +72,9 @@ def ctr_report(spark: SparkSession, tables_dir: str, as_of=None,
 
 def unique_ctr_report(spark: SparkSession, tables_dir: str, as_of=None,
                       lookback=DEFAULT_LOOKBACK, show: int = 500) -> DataFrame:
+    """Distinct clickers over distinct viewers per viewed ad over the lookback, best first;
+    ``show`` > 0 prints that many rows.
+    """
     views, clicks = _tables(spark, tables_dir)
     report = C.unique_ctr_report(views, clicks, as_of, lookback)
     if show:
@@ -74,12 +84,14 @@ def unique_ctr_report(spark: SparkSession, tables_dir: str, as_of=None,
 
 def top_ctr_ads(spark: SparkSession, tables_dir: str, as_of=None,
                 lookback=DEFAULT_LOOKBACK, n: int = 500) -> DataFrame:
+    """The best ``n`` ads of the CTR report, ranked 1..n."""
     views, clicks = _tables(spark, tables_dir)
     return C.top_n(C.ctr_report(views, clicks, as_of, lookback), "CTR", n)
 
 
 def top_unique_ctr_ads(spark: SparkSession, tables_dir: str, as_of=None,
                        lookback=DEFAULT_LOOKBACK, n: int = 500) -> DataFrame:
+    """The best ``n`` ads of the distinct-user CTR report, ranked 1..n."""
     views, clicks = _tables(spark, tables_dir)
     return C.top_n(C.unique_ctr_report(views, clicks, as_of, lookback), "CTR_unique_uuid", n)
 
@@ -97,6 +109,9 @@ def _default_period(start, end):
 
 def ctr_snapshots(spark: SparkSession, tables_dir: str, start=None, end=None,
                   step=S.DEFAULT_STEP, lookback=DEFAULT_LOOKBACK) -> DataFrame:
+    """The CTR report as a half-hourly scheduler would have produced it at each snapshot time
+    from ``start`` to ``end``.
+    """
     views, clicks = _tables(spark, tables_dir)
     start, end = _default_period(start, end)
     return S.ctr_snapshots(views, clicks, start, end, step, lookback)
@@ -104,6 +119,9 @@ def ctr_snapshots(spark: SparkSession, tables_dir: str, start=None, end=None,
 
 def unique_ctr_snapshots(spark: SparkSession, tables_dir: str, start=None, end=None,
                          step=S.DEFAULT_STEP, lookback=DEFAULT_LOOKBACK) -> DataFrame:
+    """The distinct-user CTR report at each half-hourly snapshot time from ``start`` to
+    ``end``.
+    """
     views, clicks = _tables(spark, tables_dir)
     start, end = _default_period(start, end)
     return S.unique_ctr_snapshots(views, clicks, start, end, step, lookback)
@@ -112,20 +130,26 @@ def unique_ctr_snapshots(spark: SparkSession, tables_dir: str, start=None, end=N
 def smoothed_ctr_top(spark: SparkSession, tables_dir: str, as_of=None,
                      lookback=DEFAULT_LOOKBACK, prior_clicks: float = 1.0,
                      prior_views: float = 50.0, n: int = 100) -> DataFrame:
+    """Top ``n`` ads by CTR shrunk toward a prior, (clicks + a) / (views + b), so ads with few
+    views do not dominate.
+    """
     views, clicks = _tables(spark, tables_dir)
     return C.smoothed_ctr_top(views, clicks, as_of, lookback, prior_clicks, prior_views, n)
 
 
 def ctr_trend(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Each ad's CTR over the 48 hours before ``as_of`` against the 48 hours before that."""
     views, clicks = _tables(spark, tables_dir)
     return C.ctr_trend(views, clicks, as_of)
 
 
 def daily_ctr_by_ad(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views, clicks and CTR per ad and UTC day over all history."""
     views, clicks = _tables(spark, tables_dir)
     return C.daily_ctr_by_ad(views, clicks)
 
 
 def hourly_ctr_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site-wide views, clicks and CTR by UTC hour of day."""
     views, clicks = _tables(spark, tables_dir)
     return C.hourly_ctr_profile(views, clicks)

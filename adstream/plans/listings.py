@@ -11,6 +11,9 @@ from adstream.sources.sinks import replace_atomically, write_quarantine
 
 
 def unpack_listing_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed listing message unpacked into one row per listing, with its coordinates and
+    position.
+    """
     return L.unpack_listing_messages(T.listing_messages(spark, tables_dir))
 
 
@@ -24,26 +27,32 @@ def listing_message_rejects(spark: SparkSession, tables_dir: str,
 
 
 def current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest stored row of every listing code."""
     return L.current_listings(T.ad_listings(spark, tables_dir))
 
 
 def listing_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listing's stored prices, one row per change."""
     return L.listing_price_history(T.ad_listings(spark, tables_dir))
 
 
 def price_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-listings at a lower numeric price, with the size of the cut."""
     return L.price_drops(T.ad_listings(spark, tables_dir))
 
 
 def price_stats_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price count, min, max, mean and median of current listings per make, model and year."""
     return L.price_stats_by_model(T.ad_listings(spark, tables_dir))
 
 
 def listing_counts_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current listings per (make, model), per make and overall."""
     return L.listing_counts_rollup(T.ad_listings(spark, tables_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile prices of current listings per make."""
     return L.approx_price_quantiles(T.ad_listings(spark, tables_dir))
 
 
@@ -65,4 +74,7 @@ def dedupe_stored_listings(spark: SparkSession, tables_dir: str,
 
 
 def listing_time_on_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listing code: first and last stored time, days on market, relistings and first and
+    last price.
+    """
     return L.listing_time_on_market(T.ad_listings(spark, tables_dir))

@@ -13,6 +13,9 @@ from adstream.sources.sinks import write_quarantine
 
 
 def decode_ad_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct landed click and view message decoded into one typed row with its
+    coordinates.
+    """
     return M.decode_ad_events(T.event_messages(spark, tables_dir))
 
 
@@ -26,15 +29,20 @@ def malformed_event_messages(spark: SparkSession, tables_dir: str,
 
 
 def dedupe_redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per broker message: redelivered copies removed."""
     return M.dedupe_redelivered(T.event_messages(spark, tables_dir))
 
 
 def late_event_messages(spark: SparkSession, tables_dir: str,
                         max_lag_seconds: float = 600.0) -> DataFrame:
+    """Messages whose payload time lags the broker time by more than ``max_lag_seconds``."""
     return M.late_event_messages(T.event_messages(spark, tables_dir), max_lag_seconds)
 
 
 def ingest_volume_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and broker hour: deliveries, distinct messages, redeliveries and malformed
+    messages.
+    """
     return M.ingest_volume_by_hour(T.event_messages(spark, tables_dir))
 
 

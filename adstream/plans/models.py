@@ -21,4 +21,5 @@ def listing_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ad_views_forecast(spark: SparkSession, tables_dir: str, forecast_date=None) -> DataFrame:
+    """Each ad's forecast views for the day after the history (or ``forecast_date``)."""
     return Mo.views_forecast(T.ad_views(spark, tables_dir), forecast_date)

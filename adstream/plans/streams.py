@@ -29,16 +29,21 @@ def _ingest(spark, tables_dir, topic, output_dir):
 
 def ingest_click_stream(spark: SparkSession, tables_dir: str,
                         output_dir: str | None = None) -> DataFrame:
+    """Click messages decoded continuously into the click table, exactly once across restarts.
+    """
     return _ingest(spark, tables_dir, "click", output_dir)
 
 
 def ingest_view_stream(spark: SparkSession, tables_dir: str,
                        output_dir: str | None = None) -> DataFrame:
+    """View messages decoded continuously into the view table, exactly once across restarts."""
     return _ingest(spark, tables_dir, "view", output_dir)
 
 
 def stream_dedupe_messages(spark: SparkSession, tables_dir: str,
                            output_dir: str | None = None) -> DataFrame:
+    """Each landed message passed on once, continuously, redeliveries dropped across restarts.
+    """
     out = output_folder(spark, "stream_dedupe_messages", output_dir)
     _twice(lambda: SE.dedupe_messages(spark, table_path(tables_dir, "event_messages"),
                                       out + "/messages", out + "/checkpoint"))
@@ -47,6 +52,7 @@ def stream_dedupe_messages(spark: SparkSession, tables_dir: str,
 
 def stream_views_per_window(spark: SparkSession, tables_dir: str,
                             output_dir: str | None = None) -> DataFrame:
+    """Views per ad in 30-minute windows, counted continuously, late rows included."""
     out = output_folder(spark, "stream_views_per_window", output_dir)
     _twice(lambda: SE.views_per_window(spark, table_path(tables_dir, "ad_views"),
                                        out + "/table", out + "/checkpoint"))
@@ -55,6 +61,7 @@ def stream_views_per_window(spark: SparkSession, tables_dir: str,
 
 def stream_ctr_by_window(spark: SparkSession, tables_dir: str,
                          output_dir: str | None = None) -> DataFrame:
+    """Views, clicks and CTR per ad in 30-minute windows from both streams, continuously."""
     out = output_folder(spark, "stream_ctr_by_window", output_dir)
     _twice(lambda: SE.ctr_per_window(spark, table_path(tables_dir, "ad_views"),
                                      table_path(tables_dir, "ad_clicks"),
@@ -64,6 +71,7 @@ def stream_ctr_by_window(spark: SparkSession, tables_dir: str,
 
 def stream_active_users_hourly(spark: SparkSession, tables_dir: str,
                                output_dir: str | None = None) -> DataFrame:
+    """Distinct viewing users per hour, estimated continuously with mergeable sketches."""
     out = output_folder(spark, "stream_active_users_hourly", output_dir)
     _twice(lambda: SE.active_users_hourly(spark, table_path(tables_dir, "ad_views"),
                                           out + "/table", out + "/checkpoint"))
@@ -72,6 +80,7 @@ def stream_active_users_hourly(spark: SparkSession, tables_dir: str,
 
 def load_listing_messages(spark: SparkSession, tables_dir: str,
                           output_dir: str | None = None) -> DataFrame:
+    """Listing messages loaded continuously into the listing table (rejects quarantined)."""
     out = output_folder(spark, "load_listing_messages", output_dir)
     _twice(lambda: SL.load_listings(spark, table_path(tables_dir, "listing_messages"),
                                     out + "/listings", out + "/quarantine",
@@ -81,6 +90,7 @@ def load_listing_messages(spark: SparkSession, tables_dir: str,
 
 def upsert_current_listings(spark: SparkSession, tables_dir: str,
                             output_dir: str | None = None) -> DataFrame:
+    """Listing messages merged continuously into a current-listings table keyed by code."""
     out = output_folder(spark, "upsert_current_listings", output_dir)
     _twice(lambda: SL.upsert_current(spark, table_path(tables_dir, "listing_messages"),
                                      out + "/current", out + "/checkpoint"))
@@ -99,11 +109,16 @@ def _new_listings(spark, tables_dir, job, output_dir):
 
 def stream_new_listing_messages(spark: SparkSession, tables_dir: str,
                                 output_dir: str | None = None) -> DataFrame:
+    """The new-listing flow run continuously over landed pages; returns the published messages.
+    """
     out = _new_listings(spark, tables_dir, "stream_new_listing_messages", output_dir)
     return SL.read_messages(spark, out)
 
 
 def store_new_listings(spark: SparkSession, tables_dir: str,
                        output_dir: str | None = None) -> DataFrame:
+    """Landed pages to newly seen, normalised listings stored in the listing table,
+    continuously.
+    """
     out = _new_listings(spark, tables_dir, "store_new_listings", output_dir)
     return SL.read_new_listings(spark, out)
