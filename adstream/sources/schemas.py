@@ -1,6 +1,6 @@
 """Schemas of the stored tables and landed messages."""
 
-from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType,
+from pyspark.sql.types import (ArrayType, BinaryType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
 AD_EVENT = StructType([
@@ -20,6 +20,23 @@ ENVELOPE = StructType([
     StructField("timestampType", IntegerType()),
 ])
 
+# The parts of a search response that the listing flow reads: data.ads[], each
+# with type, detail.{code,title,year,mileage} and price.price.  Text fields
+# keep JSON strings as sent and numbers as their JSON text.
+PAGE_AD = StructType([
+    StructField("type", StringType()),
+    StructField("detail", StructType([
+        StructField("code", StringType()), StructField("title", StringType()),
+        StructField("year", StringType()), StructField("mileage", StringType())])),
+    StructField("price", StructType([StructField("price", StringType())])),
+])
+PAGE_BODY = StructType([
+    StructField("data", StructType([StructField("ads", ArrayType(PAGE_AD))])),
+])
+
+# Strict JSON: single-quoted text and NaN/Infinity are not JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 SEARCH_PAGE = StructType([
     StructField("feed_id", StringType()),
     StructField("poll_seq", LongType()),

@@ -27,6 +27,8 @@ from adstream.sources.tables import read_stream
 from adstream.streaming.sinks import read_batches, write_batch
 
 DEFAULT_RETENTION = "7 days"
+# Files read per micro-batch when a backlog is caught up (None: all available).
+MAX_FILES_PER_TRIGGER = None
 WINDOW = "30 minutes"
 
 
@@ -56,7 +58,7 @@ def ingest_events(spark: SparkSession, messages_path: str, topic: str, table_pat
     Every message gives one row, malformed ones included; the file sink with
     its checkpoint makes the append exactly-once across restarts.
     """
-    stream = read_stream(spark, messages_path, schemas.ENVELOPE)
+    stream = read_stream(spark, messages_path, schemas.ENVELOPE, MAX_FILES_PER_TRIGGER)
     one = dedupe_stream(stream.where(F.col("topic") == topic), retention)
     rows = M.decode_events(one)
     writer = (rows.writeStream.format("parquet").option("path", table_path)
@@ -76,7 +78,7 @@ def ingest_kafka_events(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 def dedupe_messages(spark: SparkSession, messages_path: str, out_path: str, checkpoint: str,
                     retention: str | None = DEFAULT_RETENTION, available_now: bool = True):
-    stream = read_stream(spark, messages_path, schemas.ENVELOPE)
+    stream = read_stream(spark, messages_path, schemas.ENVELOPE, MAX_FILES_PER_TRIGGER)
     writer = (dedupe_stream(stream, retention).writeStream.format("parquet")
               .option("path", out_path).option("checkpointLocation", checkpoint)
               .outputMode("append"))
@@ -95,7 +97,7 @@ VIEW_PARTIALS = StructType([
 def views_per_window(spark: SparkSession, views_path: str, table_path: str, checkpoint: str,
                      available_now: bool = True):
     """Stream the view table into per-batch partial counts per (30-min window, ad)."""
-    stream = read_stream(spark, views_path, schemas.AD_EVENT)
+    stream = read_stream(spark, views_path, schemas.AD_EVENT, MAX_FILES_PER_TRIGGER)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         counts = (batch.where(F.col("ad_id").isNotNull() & F.col("timestamp").isNotNull())
@@ -122,8 +124,8 @@ CTR_PARTIALS = StructType([
 def ctr_per_window(spark: SparkSession, views_path: str, clicks_path: str, table_path: str,
                    checkpoint: str, available_now: bool = True):
     """Both streams, unioned, into per-batch partial view and click counts."""
-    v = read_stream(spark, views_path, schemas.AD_EVENT).withColumn("is_view", F.lit(True))
-    c = read_stream(spark, clicks_path, schemas.AD_EVENT).withColumn("is_view", F.lit(False))
+    v = read_stream(spark, views_path, schemas.AD_EVENT, MAX_FILES_PER_TRIGGER).withColumn("is_view", F.lit(True))
+    c = read_stream(spark, clicks_path, schemas.AD_EVENT, MAX_FILES_PER_TRIGGER).withColumn("is_view", F.lit(False))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         counts = (batch.where(F.col("ad_id").isNotNull() & F.col("timestamp").isNotNull())
@@ -155,7 +157,7 @@ HLL_LG_K = 14
 def active_users_hourly(spark: SparkSession, views_path: str, table_path: str,
                         checkpoint: str, available_now: bool = True):
     """Stream the view table into per-batch HyperLogLog sketches of users per hour."""
-    stream = read_stream(spark, views_path, schemas.AD_EVENT)
+    stream = read_stream(spark, views_path, schemas.AD_EVENT, MAX_FILES_PER_TRIGGER)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         sk = (batch.where(F.col("uuid").isNotNull() & F.col("timestamp").isNotNull())

@@ -35,6 +35,7 @@ from adstream.operators import pages as G
 from adstream.sources import schemas
 from adstream.sources.sinks import publish_to_folder
 from adstream.sources.tables import read_stream
+from adstream.streaming import events as SE
 from adstream.streaming.events import DEFAULT_RETENTION, _run, dedupe_stream
 from adstream.streaming.sinks import read_batches, write_batch
 
@@ -58,7 +59,7 @@ def load_listings(spark: SparkSession, messages_path: str, table_path: str,
     Messages that are not a JSON array go to the quarantine table with their
     raw value.  Both writes are idempotent per micro-batch.
     """
-    stream = dedupe_stream(read_stream(spark, messages_path, schemas.ENVELOPE), retention)
+    stream = dedupe_stream(read_stream(spark, messages_path, schemas.ENVELOPE, SE.MAX_FILES_PER_TRIGGER), retention)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -90,7 +91,7 @@ def upsert_current(spark: SparkSession, messages_path: str, table_path: str,
     twice changes nothing, so arrival order, redeliveries and replays do not
     change the result and no deduplication state is needed.
     """
-    stream = read_stream(spark, messages_path, schemas.ENVELOPE)
+    stream = read_stream(spark, messages_path, schemas.ENVELOPE, SE.MAX_FILES_PER_TRIGGER)
     bucket = F.pmod(F.xxhash64("code"), F.lit(buckets)).cast("int")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -154,13 +155,7 @@ def _page_roles(pages: DataFrame) -> DataFrame:
     previous page of the next poll (codes only)."""
     items = G.page_items(pages)
     structs = F.transform("items", lambda x, i: F.struct(
-        i.cast("int").alias("pos"),
-        F.try_variant_get(x, "$.type", "string").alias("type"),
-        F.try_variant_get(x, "$.detail.code", "string").alias("code"),
-        F.try_variant_get(x, "$.detail.title", "string").alias("title"),
-        F.try_variant_get(x, "$.detail.year", "string").alias("year"),
-        F.try_variant_get(x, "$.price.price", "string").alias("price"),
-        F.try_variant_get(x, "$.detail.mileage", "string").alias("mileage")))
+        i.cast("int").alias("pos"), *G.ad_fields(x)))
     kept = F.filter(structs, lambda a: ~G.is_banner(a["type"]))
     with_ads = items.select(*schemas.POLL_ID, "fetched_at",
                             F.coalesce(kept, F.array().cast(f"array<{AD_STRUCT.simpleString()}>"))
@@ -259,7 +254,7 @@ def new_listings(spark: SparkSession, pages_path: str, out_dir: str, checkpoint:
     ``listings`` (the stored listing table), ``quarantine`` (rejected ads)
     and ``decided`` (polls already decided).
     """
-    pages = read_stream(spark, pages_path, schemas.SEARCH_PAGE)
+    pages = read_stream(spark, pages_path, schemas.SEARCH_PAGE, SE.MAX_FILES_PER_TRIGGER)
     decisions = new_ads_stream(pages, lateness)
     writer = (decisions.writeStream
               .foreachBatch(lambda df, bid: _publish_batch(df, out_dir, bid))
