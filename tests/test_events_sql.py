@@ -71,3 +71,13 @@ def test_uuid_case_variants_match_sql(spark, duck01):
     df = events.uuid_case_variants(spark, data_dir("sf0.01"))
     assert df.count() > 0
     assert_same(df, duck01, load("uuid_case_variants"))
+
+
+@pytest.mark.parametrize("heavy", [2, 3, 6])
+def test_coview_pairs_with_heavy_groups_match_sql(spark, duck01, heavy):
+    from adstream.operators import coview
+    from adstream.sources import tables as T
+    views = T.ad_views(spark, data_dir("sf0.01"))
+    assert_same(coview.coview_pairs(views, 2, heavy), duck01, load("coview_pairs"))
+    clusters = coview.coview_clusters(views, 3, heavy)
+    assert_same(clusters, duck01, load("coview_clusters"))
