@@ -160,13 +160,16 @@ def _page_roles(pages: DataFrame) -> DataFrame:
     with_ads = items.select(*schemas.POLL_ID, "fetched_at",
                             F.coalesce(kept, F.array().cast(f"array<{AD_STRUCT.simpleString()}>"))
                             .alias("ads"))
-    cur = with_ads.select("feed_id", F.col("poll_seq").alias("target"), "fetched_at",
-                          F.lit("cur").alias("role"), F.to_json("ads").alias("payload"))
     codes = F.array_distinct(F.filter(F.transform("ads", lambda a: a["code"]),
                                       lambda c: c.isNotNull()))
-    prev = with_ads.select("feed_id", (F.col("poll_seq") + 1).alias("target"), "fetched_at",
-                           F.lit("prev").alias("role"), F.to_json(codes).alias("payload"))
-    return cur.unionByName(prev)
+    # both roles from one parsed page: no second read or parse of the body
+    roles = F.array(
+        F.struct(F.col("poll_seq").alias("target"), F.lit("cur").alias("role"),
+                 F.to_json("ads").alias("payload")),
+        F.struct((F.col("poll_seq") + 1).alias("target"), F.lit("prev").alias("role"),
+                 F.to_json(codes).alias("payload")))
+    return (with_ads.select("feed_id", "fetched_at", F.explode(roles).alias("r"))
+            .select("feed_id", "r.target", "fetched_at", "r.role", "r.payload"))
 
 
 def _ms(ts) -> int:
