@@ -48,17 +48,17 @@ def _within(df, con, sql, key, col, tol):
 
 def test_approx_viewers_within_5_percent(spark, duck01):
     _within(events.approx_viewers_per_ad(spark, data_dir("sf0.01")), duck01,
-            load("approx_viewers_per_ad"), ["ad_id"], "viewers_approx", 0.05)
+            load("exact_viewers_per_ad"), ["ad_id"], "viewers_approx", 0.05)
 
 
 def test_approx_daily_users_within_2_percent(spark, duck01):
     _within(events.approx_daily_active_users(spark, data_dir("sf0.01")), duck01,
-            load("approx_daily_active_users"), ["event_date"], "users_approx", 0.02)
+            load("exact_daily_active_users"), ["event_date"], "users_approx", 0.02)
 
 
 def test_stream_active_users_within_5_percent(spark, duck01):
     _within(streams.stream_active_users_hourly(spark, data_dir("sf0.01")), duck01,
-            load("stream_active_users_hourly"), ["hour"], "users_approx", 0.05)
+            load("exact_active_users_hourly"), ["hour"], "users_approx", 0.05)
 
 
 def test_coview_clusters_match_sql(spark, duck01):

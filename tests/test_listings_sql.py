@@ -52,7 +52,7 @@ def test_price_quantiles_within_rank_tolerance(spark, duck01):
     got = {r["car_brand"]: r for r in
            listings.approx_price_quantiles(spark, data_dir("sf0.01")).collect()}
     values = {}
-    sql = load("approx_price_quantiles").split("SELECT car_brand, count(*)")[0]
+    sql = load("exact_price_quantiles").split("SELECT car_brand, count(*)")[0]
     for brand, value in duck01.execute(sql + "SELECT car_brand, value FROM k "
                                        "WHERE car_brand IS NOT NULL AND value IS NOT NULL").fetchall():
         values.setdefault(brand, []).append(value)
