@@ -30,6 +30,11 @@ def json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def text_is_object(text: Column) -> Column:
+    """For text that parses as JSON: it is an object (first non-blank is '{')."""
+    return F.coalesce(text.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
+
+
 def is_object(v: Column) -> Column:
     return F.coalesce(json_type(v).startswith("OBJECT"), F.lit(False))
 

@@ -21,9 +21,18 @@ def payload(value: Column) -> Column:
     return J.parse(value.cast("string"))
 
 
-def event_fields(v: Column) -> list[Column]:
+def parsed(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus the parsed payload ``_v`` and ``_obj`` (it is a
+    JSON object).  Parsed once here so later expressions only read fields."""
+    text = F.col("value").cast("string")
+    return (messages.select(*keep, text.alias("_text"))
+            .select(*keep, J.parse(F.col("_text")).alias("_v"),
+                    J.text_is_object(F.col("_text")).alias("_starts_obj"))
+            .select(*keep, "_v", (F.col("_v").isNotNull() & F.col("_starts_obj")).alias("_obj")))
+
+
+def event_fields(v: Column, obj: Column) -> list[Column]:
     """ad_id, timestamp, uuid of a parsed event payload; NULL where undecodable."""
-    obj = J.is_object(v)
     return [F.when(obj, J.int32_field(v, "ad_id")).alias("ad_id"),
             F.when(obj, J.event_timestamp(v, "timestamp")).alias("timestamp"),
             F.when(obj, J.string_field(v, "uuid")).alias("uuid")]
@@ -32,8 +41,7 @@ def event_fields(v: Column) -> list[Column]:
 def decode_events(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One typed event row per message row, keeping the ``keep`` envelope columns."""
     keep = keep or []
-    parsed = messages.select(*keep, payload(F.col("value")).alias("_v"))
-    return parsed.select(*keep, *event_fields(F.col("_v")))
+    return parsed(messages, keep).select(*keep, *event_fields(F.col("_v"), F.col("_obj")))
 
 
 def decode_ad_events(messages: DataFrame) -> DataFrame:
@@ -41,19 +49,23 @@ def decode_ad_events(messages: DataFrame) -> DataFrame:
     return decode_events(distinct_messages(messages), MESSAGE_ID)
 
 
-def reject_reason(value: Column) -> Column:
-    """First reason a message does not decode into a complete event, else NULL."""
-    v = payload(value)
+def reject_reason(value: Column, v: Column, obj: Column) -> Column:
+    """First reason a message does not decode into a complete event, else NULL
+    (``v`` and ``obj`` as made by ``parsed``)."""
     return (F.when(value.isNull(), F.lit("no_value"))
-            .when(~J.is_object(v), F.lit("not_json"))
+            .when(~obj, F.lit("not_json"))
             .when(J.int32_field(v, "ad_id").isNull(), F.lit("ad_id"))
             .when(J.event_timestamp(v, "timestamp").isNull(), F.lit("timestamp"))
             .when(J.string_field(v, "uuid").isNull(), F.lit("uuid")))
 
 
+def with_reject_reason(messages: DataFrame, keep: list[str]) -> DataFrame:
+    p = parsed(messages, keep + ["value"])
+    return p.select(*keep, reject_reason(F.col("value"), F.col("_v"), F.col("_obj")).alias("reason"))
+
+
 def malformed_event_messages(messages: DataFrame) -> DataFrame:
-    checked = distinct_messages(messages).select(
-        *MESSAGE_ID, reject_reason(F.col("value")).alias("reason"))
+    checked = with_reject_reason(distinct_messages(messages), MESSAGE_ID)
     return checked.where(F.col("reason").isNotNull())
 
 
@@ -63,9 +75,11 @@ def dedupe_redelivered(messages: DataFrame) -> DataFrame:
 
 def late_event_messages(messages: DataFrame, max_lag_seconds: float = 600.0) -> DataFrame:
     """Messages whose payload time lags the broker time by more than max_lag."""
-    decoded = distinct_messages(messages).select(
-        *MESSAGE_ID, F.col("timestamp").alias("broker_time"),
-        J.event_timestamp(payload(F.col("value")), "timestamp").alias("event_time"))
+    p = parsed(distinct_messages(messages).withColumnRenamed("timestamp", "broker_time"),
+               MESSAGE_ID + ["broker_time"])
+    decoded = p.select(*MESSAGE_ID, "broker_time",
+                       F.when(F.col("_obj"), J.event_timestamp(F.col("_v"), "timestamp"))
+                       .alias("event_time"))
     lag = (F.unix_micros("broker_time") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     return (decoded.withColumn("lag_seconds", lag)
             .where(F.col("event_time").isNotNull() & (F.col("lag_seconds") > F.lit(float(max_lag_seconds))))
@@ -82,8 +96,9 @@ def ingest_volume_by_hour(messages: DataFrame) -> DataFrame:
     """
     hour = F.date_trunc("hour", "timestamp").alias("hour")
     deliveries = messages.groupBy("topic", hour).agg(F.count(F.lit(1)).alias("deliveries"))
-    distinct = distinct_messages(messages).select(
-        "topic", hour, reject_reason(F.col("value")).isNotNull().alias("bad"))
+    distinct = with_reject_reason(distinct_messages(messages).select("topic", hour, "value"),
+                                  ["topic", "hour"]).select(
+        "topic", "hour", F.col("reason").isNotNull().alias("bad"))
     per_hour = distinct.groupBy("topic", "hour").agg(
         F.count(F.lit(1)).alias("messages"), F.count_if("bad").alias("malformed"))
     return (deliveries.join(per_hour, ["topic", "hour"])
