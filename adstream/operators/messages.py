@@ -65,8 +65,14 @@ def with_reject_reason(messages: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def malformed_event_messages(messages: DataFrame) -> DataFrame:
-    checked = with_reject_reason(distinct_messages(messages), MESSAGE_ID)
-    return checked.where(F.col("reason").isNotNull())
+    """Distinct messages that do not decode, with the first reason.
+
+    The reason depends only on the payload and copies are identical, so it is
+    computed per delivery and the failing rows alone are deduplicated: only
+    malformed messages reach the shuffle.
+    """
+    checked = with_reject_reason(messages, MESSAGE_ID)
+    return checked.where(F.col("reason").isNotNull()).distinct()
 
 
 def dedupe_redelivered(messages: DataFrame) -> DataFrame:
