@@ -4,9 +4,9 @@
         --output /data/reports/ctr
 
 On a cluster, ship the package and submit this file:
-``spark-submit --py-files adstream.zip adstream/__main__.py ctr_report ...``.  ``--param name=value``
-sets a job parameter (numbers are passed as numbers); without ``--output``
-the first rows are printed.
+``spark-submit --py-files adstream.zip adstream/__main__.py ctr_report ...``.
+``--param name=value`` sets a job parameter (numbers are passed as numbers);
+without ``--output`` the first rows are printed.
 """
 
 from __future__ import annotations
