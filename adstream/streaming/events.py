@@ -66,6 +66,25 @@ def ingest_events(spark: SparkSession, messages_path: str, topic: str, table_pat
     return _run(writer, available_now)
 
 
+def ingest_events_to_jdbc(spark: SparkSession, messages_path: str, topic: str, url: str,
+                          table: str, checkpoint: str, properties: dict | None = None,
+                          retention: str | None = DEFAULT_RETENTION, available_now: bool = True):
+    """Decode the ``topic`` messages and append each micro-batch to a SQL table.
+
+    The checkpoint makes a restart resume after the last committed batch, but a
+    batch that fails after some rows were inserted is inserted again when it is
+    replayed (Spark's JDBC writer cannot delete them): at-least-once.  Use
+    ``ingest_events`` (file sink) where exactly-once matters.
+    """
+    from adstream.sources.sinks import append_jdbc
+    stream = read_stream(spark, messages_path, schemas.ENVELOPE, MAX_FILES_PER_TRIGGER)
+    rows = M.decode_events(dedupe_stream(stream.where(F.col("topic") == topic), retention))
+    writer = (rows.writeStream
+              .foreachBatch(lambda batch, _: append_jdbc(batch, url, table, properties))
+              .option("checkpointLocation", checkpoint))
+    return _run(writer, available_now)
+
+
 def ingest_kafka_events(spark: SparkSession, bootstrap_servers: str, topic: str,
                         table_path: str, checkpoint: str):
     """The same ingestion reading the broker topic directly (needs the Kafka jar)."""

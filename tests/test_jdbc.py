@@ -34,3 +34,20 @@ def test_ctr_over_jdbc_equals_parquet(spark):
     expected = C.ctr_report(views, clicks, AS_OF)
     assert sorted(map(tuple, report.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
     assert report.count() > 0
+
+
+def test_stream_into_jdbc_table(spark):
+    from adstream.operators import messages as M
+    from adstream.streaming import events as SE
+    from tests.conftest import spark_rows
+    work = tempfile.mkdtemp(prefix="derby-stream-", dir="/tmp")
+    url = f"jdbc:derby:{work}/db;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    src = T.table_path(data_dir("sf0.01"), "event_messages")
+    SE.ingest_events_to_jdbc(spark, src, "click", url, "AD_CLICKS", work + "/checkpoint", props)
+    # a restart with no new input adds nothing
+    SE.ingest_events_to_jdbc(spark, src, "click", url, "AD_CLICKS", work + "/checkpoint", props)
+    got = T.read_jdbc(spark, url, "AD_CLICKS", properties=props)
+    expected = M.events_of_topic(M.decode_ad_events(T.event_messages(spark, data_dir("sf0.01"))),
+                                 "click")
+    assert spark_rows(got.select("ad_id", "timestamp", "uuid")) == spark_rows(expected)
