@@ -288,3 +288,28 @@ def test_unpack_odd_messages(spark):
     rejects = {r["offset"]: r["reason"] for r in L.listing_message_rejects(env).collect()}
     assert rejects == {2: "not_json_array", 3: "not_json_array", 4: "no_value",
                        5: "not_json_array"}
+
+
+def test_missing_predecessor_decided_by_watermark(spark):
+    # polls 20 s apart; poll 3 never lands, so poll 4 must be decided as all new
+    # once the watermark (latest fetch time - lateness) passes it
+    work = tempfile.mkdtemp(prefix="gap-", dir="/tmp")
+    src, out = f"{work}/pages", f"{work}/out"
+
+    def polls(seqs):
+        rows = [("g", s, T(2024, 1, 3, 10, 0) + dt.timedelta(seconds=20 * s),
+                 _body([["ad", f"c{s}"], ["ad", "same"]])) for s in seqs]
+        return spark.createDataFrame(rows, schemas.SEARCH_PAGE)
+
+    polls([1, 2, 4, 5]).coalesce(1).write.mode("append").parquet(src)
+    SL.new_listings(spark, src, out, f"{work}/checkpoint", lateness="1 minute")
+    polls(range(6, 20)).coalesce(1).write.mode("append").parquet(src)
+    SL.new_listings(spark, src, out, f"{work}/checkpoint", lateness="1 minute")
+    decided = {r["poll_seq"]: r["batch_id"] for r in spark.read.parquet(f"{out}/decided").collect()}
+    assert 4 in decided and decided[4] >= 0
+    messages = {r["poll_seq"]: [x["code"] for x in json.loads(r["value"])]
+                for r in SL.read_messages(spark, out).collect()}
+    assert messages[1] == ["c1", "same"]
+    assert messages[2] == ["c2"]
+    assert messages[4] == ["c4", "same"]
+    assert messages[5] == ["c5"]
