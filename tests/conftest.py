@@ -59,16 +59,17 @@ def duck01():
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    """A sortable, comparable form of one value: (is_set, text).
+
+    NULLs (None, NaN, NaT, NA) sort first; floats compare to 9 significant
+    digits; timestamps compare as naive UTC; bytes as hex.
+    """
+    if hasattr(v, "item") and not isinstance(v, (pd.Timestamp, bytes)):
+        v = v.item()
+    if v is None or v is pd.NaT or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
         return (0, "")
     if isinstance(v, float):
-        if math.isnan(v):
-            return (0, "")
         return (1, f"{v:.9g}")
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return (1, v.isoformat())
     if hasattr(v, "isoformat"):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
@@ -76,25 +77,10 @@ def _norm(v):
         return (1, ts.isoformat())
     if isinstance(v, (bytes, bytearray, memoryview)):
         return (1, bytes(v).hex())
-    if isinstance(v, bool):
-        return (1, str(v))
-    try:
-        if pd.isna(v):
-            return (0, "")
-    except (TypeError, ValueError):
-        pass
-    if isinstance(v, (int,)) or hasattr(v, "item"):
-        try:
-            x = v.item() if hasattr(v, "item") else v
-            if isinstance(x, float):
-                return (1, f"{x:.9g}")
-            return (1, str(x))
-        except Exception:
-            pass
     return (1, str(v))
 
 
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
+def rows_of(pdf: pd.DataFrame) -> tuple[list[str], list[tuple]]:
     cols = list(pdf.columns)
     out = []
     for rec in pdf.itertuples(index=False, name=None):
