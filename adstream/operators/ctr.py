@@ -23,8 +23,16 @@ UNIQUE_COLUMNS = ["ad_id", "count_unique_uuid_view", "count_unique_uuid_click",
 
 
 def since(events: DataFrame, start: dt.datetime) -> DataFrame:
-    """Rows at or after ``start``; NULL times drop; no upper bound."""
-    return events.where(F.col("timestamp") >= ts_lit(start))
+    """Rows at or after ``start``; NULL times drop; no upper bound.
+
+    On a table partitioned by ``event_date`` (the UTC date of the event, as
+    written by the archive job) the implied ``event_date >= date(start)``
+    is added, so only the partitions of the window are listed and read.
+    """
+    out = events.where(F.col("timestamp") >= ts_lit(start))
+    if "event_date" in events.columns:
+        out = out.where(F.col("event_date") >= F.lit(start.date()))
+    return out
 
 
 def recent_events(views: DataFrame, clicks: DataFrame, as_of=None,

@@ -70,6 +70,15 @@ def ctr_report(spark: SparkSession, tables_dir: str, as_of=None,
     return report
 
 
+def ctr_report_from_archive(spark: SparkSession, archive_path: str, as_of=None,
+                            lookback=DEFAULT_LOOKBACK) -> DataFrame:
+    """The CTR report over the date-partitioned event archive: only the date
+    partitions inside the lookback are read."""
+    views = T.archived_events(spark, archive_path, "view")
+    clicks = T.archived_events(spark, archive_path, "click")
+    return C.ctr_report(views, clicks, as_of, lookback)
+
+
 def unique_ctr_report(spark: SparkSession, tables_dir: str, as_of=None,
                       lookback=DEFAULT_LOOKBACK, show: int = 500) -> DataFrame:
     """Distinct clickers over distinct viewers per viewed ad over the lookback, best first;

@@ -53,6 +53,14 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
+def archived_events(spark: SparkSession, archive_path: str, kind: str) -> DataFrame:
+    """One kind ("view" or "click") of the event archive, which is partitioned
+    by kind and UTC event date; filters on ``event_date`` prune partitions."""
+    ensure_utc(spark)
+    return (spark.read.parquet(archive_path)
+            .where(F.col("kind") == kind).drop("kind"))
+
+
 def read_stream(spark: SparkSession, path: str, schema,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed table read as a stream of new files, with a fixed schema.
