@@ -24,7 +24,7 @@ def _ingest(spark, tables_dir, topic, output_dir):
     out = output_folder(spark, f"ingest_{topic}_stream", output_dir)
     _twice(lambda: SE.ingest_events(spark, table_path(tables_dir, "event_messages"), topic,
                                     out + "/table", out + "/checkpoint"))
-    return spark.read.parquet(out + "/table")
+    return SE.read_event_table(spark, out + "/table").select("ad_id", "timestamp", "uuid")
 
 
 def ingest_click_stream(spark: SparkSession, tables_dir: str,

@@ -56,16 +56,25 @@ def ingest_events(spark: SparkSession, messages_path: str, topic: str, table_pat
     """Decode the ``topic`` messages of a landed envelope folder into the event table.
 
     Every message gives one row, malformed ones included; the file sink with
-    its checkpoint makes the append exactly-once across restarts.
+    its checkpoint makes the append exactly-once across restarts.  The table
+    is partitioned by ``event_date`` (UTC date of the event; NULL times go to
+    the default partition), so reports over a time window prune by date.
     """
     stream = read_stream(spark, messages_path, schemas.ENVELOPE, MAX_FILES_PER_TRIGGER)
     one = dedupe_stream(stream.where(F.col("topic") == topic), retention)
-    rows = M.decode_events(one)
+    rows = M.decode_events(one).withColumn("event_date", F.to_date("timestamp"))
     writer = (rows.writeStream.format("parquet").option("path", table_path)
+              .partitionBy("event_date")
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _run(writer, available_now)
 
 
+def read_event_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """An ingested event table: ad_id, timestamp, uuid and its partition
+    column event_date (used by reports to prune dates)."""
+    return spark.read.parquet(table_path).select("ad_id", "timestamp", "uuid", "event_date")
+
+
 def ingest_events_to_jdbc(spark: SparkSession, messages_path: str, topic: str, url: str,
                           table: str, checkpoint: str, properties: dict | None = None,
                           retention: str | None = DEFAULT_RETENTION, available_now: bool = True):

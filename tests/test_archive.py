@@ -18,3 +18,23 @@ def test_ctr_from_archive_prunes_dates_and_matches(spark):
     assert plan.count(">= 2024-03-29)]") >= 2
     expected = ctr.ctr_report(spark, data_dir("sf0.01"), as_of=AS_OF, show=0)
     assert spark_rows(report) == spark_rows(expected)
+
+
+def test_ctr_over_ingested_tables_prunes_dates(spark):
+    from adstream.operators import ctr as C
+    from adstream.operators import messages as M
+    from adstream.sources import tables as T
+    from adstream.streaming import events as SE
+    work = tempfile.mkdtemp(prefix="ingested-", dir="/tmp")
+    src = T.table_path(data_dir("sf0.01"), "event_messages")
+    for topic in ("view", "click"):
+        SE.ingest_events(spark, src, topic, f"{work}/{topic}", f"{work}/{topic}-checkpoint")
+    views = SE.read_event_table(spark, f"{work}/view")
+    clicks = SE.read_event_table(spark, f"{work}/click")
+    report = C.ctr_report(views, clicks, AS_OF)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(">= 2024-03-29)]") >= 2
+    decoded = M.decode_ad_events(T.event_messages(spark, data_dir("sf0.01")))
+    expected = C.ctr_report(M.events_of_topic(decoded, "view"), M.events_of_topic(decoded, "click"),
+                            AS_OF)
+    assert spark_rows(report) == spark_rows(expected)

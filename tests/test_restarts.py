@@ -29,7 +29,7 @@ def test_ingest_any_landing_order_without_retention(spark):
     src = work + "/messages"
     _land_in_parts(messages, src, 3, lambda: SE.ingest_events(
         spark, src, "click", work + "/clicks", work + "/checkpoint", retention=None))
-    got = spark.read.parquet(work + "/clicks")
+    got = SE.read_event_table(spark, work + "/clicks").drop("event_date")
     expected = M.events_of_topic(M.decode_ad_events(messages), "click")
     assert spark_rows(got) == spark_rows(expected)
 
@@ -51,7 +51,7 @@ def test_ingest_broker_order_with_late_redeliveries(spark):
         part.coalesce(1).write.mode("append").parquet(src)
         run()
     run()
-    got = spark.read.parquet(work + "/views")
+    got = SE.read_event_table(spark, work + "/views").drop("event_date")
     expected = M.events_of_topic(M.decode_ad_events(messages), "view")
     assert spark_rows(got) == spark_rows(expected)
 
