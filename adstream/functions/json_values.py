@@ -31,8 +31,17 @@ def json_type(v: Column) -> Column:
 
 
 def text_is_object(text: Column) -> Column:
-    """For text that parses as JSON: it is an object (first non-blank is '{')."""
-    return F.coalesce(text.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
+    """For text that parses as JSON: it is an object, with nothing after it.
+
+    The first and last non-blank characters must be braces; the parser
+    accepts a complete value followed by other text, which is not JSON.
+    """
+    return F.coalesce(text.rlike(r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$"), F.lit(False))
+
+
+def text_is_array(text: Column) -> Column:
+    """For text that parses as JSON: it is an array, with nothing after it."""
+    return F.coalesce(text.rlike(r"(?s)^[ \t\n\r]*\[.*\][ \t\n\r]*$"), F.lit(False))
 
 
 def is_object(v: Column) -> Column:

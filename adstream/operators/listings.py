@@ -36,9 +36,11 @@ def listing_fields(element: Column) -> list[Column]:
 def unpack(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per object element of each message's JSON array, with ``pos``."""
     keep = keep if keep is not None else MESSAGE_ID
-    v = J.parse(F.col("value").cast("string"))
-    arrays = messages.select(
-        *keep, F.try_variant_get(v, "$", "array<variant>").alias("_items"))
+    text = F.col("_text")
+    arrays = (messages.select(*keep, F.col("value").cast("string").alias("_text"))
+              .select(*keep, F.when(J.text_is_array(text),
+                                    F.try_variant_get(J.parse(text), "$", "array<variant>"))
+                      .alias("_items")))
     items = arrays.select(*keep, F.posexplode("_items").alias("pos", "_e"))
     return (items.where(J.is_object(F.col("_e")))
             .select(*keep, F.col("pos").cast("int").alias("pos"),
@@ -51,9 +53,10 @@ def unpack_listing_messages(messages: DataFrame) -> DataFrame:
 
 def message_reject_reason(value: Column) -> Column:
     """"no_value", "not_json_array" or NULL for a valid JSON array."""
-    v = J.parse(value.cast("string"))
+    text = value.cast("string")
+    valid = J.parse(text).isNotNull() & J.text_is_array(text)
     return (F.when(value.isNull(), F.lit("no_value"))
-            .when(~J.is_array(v), F.lit("not_json_array")))
+            .when(~valid, F.lit("not_json_array")))
 
 
 def listing_message_rejects(messages: DataFrame, with_value: bool = False) -> DataFrame:

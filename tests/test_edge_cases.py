@@ -313,3 +313,17 @@ def test_missing_predecessor_decided_by_watermark(spark):
     assert messages[2] == ["c2"]
     assert messages[4] == ["c4", "same"]
     assert messages[5] == ["c5"]
+
+
+def test_trailing_text_is_not_json(spark):
+    # made-up payloads: a complete value followed by more text
+    df = _messages(spark, ['{"ad_id":1,"timestamp":"2024-01-03T10:00:00","uuid":"a"} extra',
+                           '{"ad_id":1,"timestamp":"2024-01-03T10:00:00","uuid":"a"}  \n'])
+    got = {r["offset"]: r["reason"] for r in M.malformed_event_messages(df).collect()}
+    assert got == {0: "not_json"}
+    env = spark.createDataFrame([(None, b'[{"code": "a"}] x', "listings", 0, 0, T(2024, 1, 1), 0),
+                                 (None, b' [{"code": "a"}]\n', "listings", 0, 1, T(2024, 1, 1), 0)],
+                                schemas.ENVELOPE)
+    assert [r["offset"] for r in L.unpack_listing_messages(env).collect()] == [1]
+    assert {r["offset"]: r["reason"] for r in L.listing_message_rejects(env).collect()} == {
+        0: "not_json_array"}
