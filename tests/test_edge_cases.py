@@ -327,3 +327,16 @@ def test_trailing_text_is_not_json(spark):
     assert [r["offset"] for r in L.unpack_listing_messages(env).collect()] == [1]
     assert {r["offset"]: r["reason"] for r in L.listing_message_rejects(env).collect()} == {
         0: "not_json_array"}
+
+
+def test_view_spike_against_previous_day(spark):
+    from adstream.operators import events as E
+    # made-up traffic: ad 7 has 2 views an hour for a day, then 40 in one hour;
+    # ad 8 has 19 views in one hour (below the minimum)
+    base = T(2024, 1, 3)
+    rows = [(7, base + dt.timedelta(hours=h, minutes=m), "u") for h in range(24) for m in (0, 30)]
+    rows += [(7, base + dt.timedelta(hours=24, seconds=s), "u") for s in range(40)]
+    rows += [(8, base + dt.timedelta(hours=5, seconds=s), "u") for s in range(19)]
+    views = spark.createDataFrame(rows, schemas.AD_EVENT)
+    got = [tuple(r) for r in E.view_spikes(views).collect()]
+    assert got == [(7, base + dt.timedelta(hours=24), 40, 2.0)]
