@@ -43,7 +43,8 @@ def _value(text: str):
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="adstream", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", choices=sorted(jobs()))
+    parser.add_argument("job", choices=sorted(jobs()), metavar="JOB",
+                        help="one of: " + ", ".join(sorted(jobs())))
     parser.add_argument("tables_dir", help="folder holding <table>.parquet")
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--output", help="write the result here as Parquet (replacing it)")
