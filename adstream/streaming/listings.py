@@ -138,8 +138,10 @@ NEW_AD_SCHEMA = StructType([
     StructField("title", StringType()), StructField("year", StringType()),
     StructField("price", StringType()), StructField("mileage", StringType())])
 
-# One row per decided poll: a marker row (pos NULL) plus one row per new ad.
+# One row per decided poll: a marker row (pos -1, empty text) plus one row
+# per new ad.
 DECISION_SCHEMA = NEW_AD_SCHEMA
+MARKER_POS = -1
 
 STATE_SCHEMA = StructType([
     StructField("cur_json", StringType()), StructField("cur_at_ms", LongType()),
@@ -197,7 +199,7 @@ def _decider(max_poll_gap_ms: int):
         if not done and cur_at is not None and ready:
             seen = set(json.loads(prev_codes)) if prev_codes else set()
             fetched = pd.Timestamp(cur_at, unit="ms", tz="UTC")
-            out.append((feed_id, int(target), fetched) + (None,) * 7)
+            out.append((feed_id, int(target), fetched, MARKER_POS) + ("",) * 6)
             for ad in json.loads(cur_json):
                 if ad.get("code") is None or ad["code"] not in seen:
                     out.append((feed_id, int(target), fetched, ad.get("pos"), ad.get("type"),
@@ -224,7 +226,7 @@ def _decider(max_poll_gap_ms: int):
 
 def new_ads_stream(pages: DataFrame, lateness: str = "1 hour",
                    max_poll_gap_ms: int = DEFAULT_MAX_POLL_GAP_MS) -> DataFrame:
-    """Streaming new ads per poll, plus one marker row (pos NULL) per decided poll.
+    """Streaming new ads per poll, plus one marker row (pos -1) per decided poll.
 
     ``lateness`` bounds how late a page may land; ``max_poll_gap_ms`` how long
     a poll's codes wait for the next poll of its feed.
@@ -237,14 +239,14 @@ def new_ads_stream(pages: DataFrame, lateness: str = "1 hour",
 
 def _publish_batch(decisions: DataFrame, out_dir: str, batch_id: int) -> None:
     decisions = decisions.persist()
-    new_ads = decisions.where(F.col("pos").isNotNull())
+    new_ads = decisions.where(F.col("pos") != MARKER_POS)
     listings, rejects = G.split_listings(new_ads)
     write_batch(rejects, out_dir + "/quarantine", batch_id)
     write_batch(G.pack_messages(listings), out_dir + "/messages", batch_id)
     write_batch(_stored(listings).withColumn(LISTING_PARTITION, F.to_date("time")),
                 out_dir + "/listings", batch_id, [LISTING_PARTITION])
     # written last: a poll counts as decided only once its outputs exist
-    write_batch(decisions.where(F.col("pos").isNull()).select(*schemas.POLL_ID),
+    write_batch(decisions.where(F.col("pos") == MARKER_POS).select(*schemas.POLL_ID),
                 out_dir + "/decided", batch_id)
     decisions.unpersist()
 
@@ -280,8 +282,8 @@ def drain(spark: SparkSession, pages_path: str, out_dir: str) -> None:
     new_ads = G.page_ads(waiting)
     polls = waiting.select(*schemas.POLL_ID, "fetched_at").dropDuplicates(schemas.POLL_ID)
     marker_rows = polls.select(*schemas.POLL_ID, "fetched_at",
-                               *[F.lit(None).cast(f.dataType).alias(f.name)
-                                 for f in NEW_AD_SCHEMA.fields[3:]])
+                               F.lit(MARKER_POS).alias("pos"),
+                               *[F.lit("").alias(f.name) for f in NEW_AD_SCHEMA.fields[4:]])
     decisions = marker_rows.unionByName(new_ads.select(*[f.name for f in NEW_AD_SCHEMA.fields]))
     # materialised first: the batch writes to the ``decided`` table it was derived from
     _publish_batch(decisions.checkpoint(), out_dir, -1)
