@@ -2,12 +2,43 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adstream.llm import near_duplicates
+from adstream.llm import language, near_duplicates, pieces, quality, token_counts
 from adstream.llm.texts import documents
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def sentence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, and whether they decode to its text."""
+    return pieces.encode(documents(spark, tables_dir), _tokenizer("piece_bpe_32k.model"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's predicted language; a third of the documents is never learned from."""
+    docs = documents(spark, tables_dir)
+    held_out = language.fold(F.col("doc_id"), 3) == 1
+    found = language.predict(docs, language.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document."""
+    return token_counts.count_tokens(documents(spark, tables_dir), _tokenizer("byte_bpe_50k.json"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and quality verdict of every document."""
+    docs, labels = documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
+    return quality.judge(docs, labels).drop("n_lines", "n_exclamations")
+
+
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
     return near_duplicates.near_duplicate_groups(documents(spark, tables_dir))
