@@ -14,10 +14,10 @@ SLICE = 1 << 20
 class Memo:
     """Results for recent words, worked out in batches when they are first seen.
 
-    At most ``limit`` words are remembered; beyond that it starts afresh.
+    About ``limit`` words are remembered; beyond that only those of the latest texts are.
     """
 
-    def __init__(self, work_out: Callable[[list[str]], Iterable], limit: int = 400_000):
+    def __init__(self, work_out: Callable[[list[str]], Iterable], limit: int = 800_000):
         self.work_out, self.limit, self.known = work_out, limit, {}
 
     def results(self, texts: list[list[str]]) -> Iterator[Iterator]:
@@ -25,7 +25,7 @@ class Memo:
         words = set().union(*texts)
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > self.limit:
-            self.known, new = {}, list(words)
+            self.known = {w: self.known[w] for w in words if w in self.known}
         self.known.update(zip(new, self.work_out(new)))
         return (map(self.known.__getitem__, text) for text in texts)
 

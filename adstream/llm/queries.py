@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstream.llm import language, near_duplicates, pieces, quality, token_counts
+from adstream.llm import language, near_duplicates, packing, pieces, quality, token_counts
 from adstream.llm.texts import documents
 
 
@@ -33,6 +33,13 @@ def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_counts.count_tokens(documents(spark, tables_dir), _tokenizer("byte_bpe_50k.json"))
 
 
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces in training sequences of 1024 tokens, with a checksum of their ids."""
+    packed = packing.pack(documents(spark, tables_dir), _tokenizer("byte_bpe_50k.json"), size=1024)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and quality verdict of every document."""
     docs, labels = documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
