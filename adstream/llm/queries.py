@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstream.llm import language, near_duplicates, packing, pieces, quality, token_counts
+from adstream.llm import language, near_duplicates, packing, pieces, quality, sketches, token_counts
 from adstream.llm.texts import documents
 
 
@@ -40,6 +40,11 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "sequence_id", "offset")
 
 
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint, compared with an edited text's and the next document's."""
+    return sketches.compare_with_edited(documents(spark, tables_dir))
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and quality verdict of every document."""
     docs, labels = documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
