@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstream.llm import language, near_duplicates, packing, pieces, quality, sketches, token_counts
+from adstream.llm import (language, near_duplicates, packing, pieces, quality, sketches, token_counts,
+                          toxicity)
 from adstream.llm.texts import documents
 
 
@@ -51,6 +52,14 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.judge(docs, labels).drop("n_lines", "n_exclamations")
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity; a third of the documents is never learned from."""
+    docs, labels = documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
+    held_out = language.fold(F.col("doc_id"), 3) == 1
+    found = toxicity.score(docs, toxicity.fit(docs.where(~held_out), labels.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
     return near_duplicates.near_duplicate_groups(documents(spark, tables_dir))
