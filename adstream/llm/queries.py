@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstream.llm import (language, near_duplicates, packing, pieces, quality, sketches, token_counts,
-                          toxicity)
+from adstream.llm import (language, licenses, near_duplicates, packing, pieces, quality, sketches,
+                          token_counts, toxicity)
 from adstream.llm.texts import documents
 
 
@@ -34,6 +34,12 @@ def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_counts.count_tokens(documents(spark, tables_dir), _tokenizer("byte_bpe_50k.json"))
 
 
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents."""
+    docs = documents(spark, tables_dir)
+    return licenses.scan(docs, licenses.fit(docs))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces in training sequences of 1024 tokens, with a checksum of their ids."""
     packed = packing.pack(documents(spark, tables_dir), _tokenizer("byte_bpe_50k.json"), size=1024)
