@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstream.llm import (language, licenses, near_duplicates, packing, pieces, quality, sketches,
-                          token_counts, toxicity)
+from adstream.llm import (class_model, language, licenses, near_duplicates, packing, pieces, quality,
+                          sketches, token_counts, toxicity)
 from adstream.llm.texts import documents
 
 
@@ -34,6 +34,15 @@ def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_counts.count_tokens(documents(spark, tables_dir), _tokenizer("byte_bpe_50k.json"))
 
 
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log-probability; a fifth of the documents is never learned from."""
+    docs = documents(spark, tables_dir)
+    held_out = language.fold(F.col("doc_id"), 5) == 1
+    found = class_model.score_documents(docs, ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+                        "score", "perplexity")
+
+
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every licence notice in the documents."""
     docs = documents(spark, tables_dir)
