@@ -114,7 +114,7 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 15) -> np.
     until a sweep moves none.
     """
     items = len(pairs)
-    own = np.arange(items) % (classes - 1) + 1
+    own = np.random.default_rng(0).integers(1, classes, items)
     own[0] = 0
     member = np.eye(classes)[own]
     after, before = pairs @ member, pairs.T @ member  # counts of each item with the classes around it
