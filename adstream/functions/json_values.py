@@ -1,28 +1,42 @@
 """Strict JSON decoding with Spark's VARIANT type.
 
 ``try_parse_json`` accepts only standard JSON (no single quotes, no truncated
-text, no duplicate keys) and keeps each value's JSON type, so a quoted number
-can be told apart from a number.  Every helper returns a Column and runs
-inside whole-stage code generation.
+text) and keeps each value's JSON type, so a quoted number can be told apart
+from a number.  It would also accept a complete value followed by other text,
+so texts are parsed inside an array that ends with a known element.  Every
+helper returns a Column and runs inside whole-stage code generation.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # ISO-8601 date-time: date, literal T, time, optional fraction up to
 # microseconds, optional zone (Z or +hh:mm / -hh:mm).
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 
 # Epoch seconds accepted for integer timestamps: years 0001 to 9999.
 _MIN_EPOCH = -62135596800
 _MAX_EPOCH = 253402300799
 
 
+# Closes the array around a parsed text; nothing else may stand between the two.
+END = "end of text"
+
+
 def parse(text: Column) -> Column:
-    """VARIANT of a JSON text, NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of a JSON text, NULL when the text is not one complete JSON value."""
+    closed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))
+    return F.when(F.try_variant_get(closed, "$[1]", "string") == END, F.try_variant_get(closed, "$[0]", "variant"))
+
+
+def parse_struct(text: Column, schema: StructType, options: dict) -> Column:
+    """One complete JSON object as ``schema``, NULL for anything else."""
+    closed = ArrayType(StructType([*schema.fields, StructField(END, StringType())]))
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":"{END}"}}]')), closed, options)
+    return F.when(text_is_object(text) & (F.get(items, F.lit(1))[END] == END), F.get(items, F.lit(0)))
 
 
 def json_type(v: Column) -> Column:
@@ -31,17 +45,13 @@ def json_type(v: Column) -> Column:
 
 
 def text_is_object(text: Column) -> Column:
-    """For text that parses as JSON: it is an object, with nothing after it.
-
-    The first and last non-blank characters must be braces; the parser
-    accepts a complete value followed by other text, which is not JSON.
-    """
-    return F.coalesce(text.rlike(r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$"), F.lit(False))
+    """For text that parses as JSON: it is an object."""
+    return F.coalesce(text.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
 
 
 def text_is_array(text: Column) -> Column:
-    """For text that parses as JSON: it is an array, with nothing after it."""
-    return F.coalesce(text.rlike(r"(?s)^[ \t\n\r]*\[.*\][ \t\n\r]*$"), F.lit(False))
+    """For text that parses as JSON: it is an array."""
+    return F.coalesce(text.rlike(r"^[ \t\n\r]*\["), F.lit(False))
 
 
 def is_object(v: Column) -> Column:

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 # characters plus the information separators U+001C..U+001F.
 WHITE_SPACE = (r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
                r"\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}]")
-_EDGE_SPACE = f"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
+_EDGE_SPACE = f"^{WHITE_SPACE}+|{WHITE_SPACE}+\\z"
 
 # Decimal digits accepted in numbers: ASCII, Extended Arabic-Indic (Persian)
 # U+06F0..U+06F9 and Arabic-Indic U+0660..U+0669.
 PERSIAN_DIGITS = "۰۱۲۳۴۵۶۷۸۹"
 ARABIC_INDIC_DIGITS = "٠١٢٣٤٥٦٧٨٩"
 ASCII_DIGITS = "0123456789"
-DIGITS_ONLY = r"^[0-9\x{06F0}-\x{06F9}\x{0660}-\x{0669}]+$"
+DIGITS_ONLY = r"^[0-9\x{06F0}-\x{06F9}\x{0660}-\x{0669}]+\z"
 
 # Arabic thousands separator U+066C.
 ARABIC_THOUSANDS = "٬"

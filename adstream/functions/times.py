@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Listing time text: year-month-day hour:minute:second, "-", one space and ":"
 # as separators, one- or two-digit fields after the year.
-LISTING_TIME = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$"
+LISTING_TIME = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\z"
 
 DEFAULT_LOOKBACK = dt.timedelta(hours=48)
 

@@ -12,9 +12,11 @@ UTC = "UTC"
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """All dates, hours and windows are computed in UTC."""
+    """All dates, hours and windows are computed in UTC, and a JSON object may
+    repeat a key (the last value counts), as the JSON standard allows."""
     if spark.conf.get("spark.sql.session.timeZone") != UTC:
         spark.conf.set("spark.sql.session.timeZone", UTC)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
