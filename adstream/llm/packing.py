@@ -17,51 +17,62 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from adstream.llm.memo import WORD_START, Memo, slices
+from adstream.llm.token_counts import PRE_TOKENS, byte_characters, is_plain_byte_bpe
 
 SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 ID_BYTES = 4
 # Waiting pieces at which packing starts, and at which it waits for more.
 FULL_POOL, LOW_POOL = 2048, 1024
-# Words that the tokenizer gets at once, and pieces returned at once.
+# Pieces returned at once.
 BATCH = 4096
 
 
 class Encoder:
-    """Token ids of texts as little-endian 32-bit numbers, by the tokenizers library."""
+    """Token ids of texts, as the tokenizers library gives them, as little-endian 32-bit numbers.
+
+    Plain byte-level BPE files, whose ids follow the order of their merges,
+    are read by tiktoken, which gives the same ids for a quarter of the time.
+    """
 
     def __init__(self, tokenizer_json: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core
         file = json.loads(tokenizer_json)
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        split = file["pre_tokenizer"] or {}
-        self.split_words = (split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
-                            and file["normalizer"] is None and not any(" " in t["content"] or t["lstrip"] or t["rstrip"]
-                                                                       for t in file["added_tokens"]))
-        self.memo = Memo(self.encode_words)
+        added = {t["content"]: t["id"] for t in file["added_tokens"]}
+        if is_plain_byte_bpe(file) and not any(" " in t for t in added):
+            byte_of, ids = {c: b for b, c in byte_characters().items()}, file["model"]["vocab"]
+            merged = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in file["model"]["merges"]]
+            if merged == sorted(merged):
+                ranks = {bytes(byte_of[c] for c in token): i for token, i in ids.items() if token not in added}
+                self.words = tiktoken.Encoding("bytes", pat_str=PRE_TOKENS.pattern, mergeable_ranks=ranks,
+                                               special_tokens=added)
+                self.memo = Memo(self.encode_words)
+                return
+        self.words, self.tokenizer = None, Tokenizer.from_str(tokenizer_json)
 
     def encode_words(self, words: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(words), BATCH):
-            for found in self.tokenizer.encode_batch_fast(words[at:at + BATCH], add_special_tokens=False):
-                yield np.array(found.ids, "<u4").tobytes()
+        return (array("I", self.words.encode(w, allowed_special="all")).tobytes() for w in words)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for some in slices(texts):
-            if self.split_words:
+            if self.words:
                 yield from map(b"".join, self.memo.results([WORD_START.split(t) for t in some]))
             else:
-                yield from self.encode_words(some)
+                for found in self.tokenizer.encode_batch(some, add_special_tokens=False):
+                    yield array("I", found.ids).tobytes()
 
 
 @lru_cache(maxsize=1)

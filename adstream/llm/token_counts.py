@@ -33,18 +33,22 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + n) for n, b in enumerate(others)}
 
 
+def is_plain_byte_bpe(file: dict) -> bool:
+    """Whether a tokenizers file has no more than byte-level BPE merges and added tokens."""
+    model, split = file["model"], file["pre_tokenizer"] or {}
+    return (model["type"] == "BPE" and not model.get("ignore_merges") and file["normalizer"] is None
+            and split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
+            and not any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in file["added_tokens"]))
+
+
 class PairMerger:
     """Counts symbols left after all merges of a vocabulary."""
 
     def __init__(self, vocabulary_json: str):
         file = json.loads(vocabulary_json)
-        model, split = file["model"], file["pre_tokenizer"]
-        if (model["type"], split["type"], file["normalizer"]) != ("BPE", "ByteLevel", None) \
-                or split["add_prefix_space"] or not split["use_regex"] or model.get("ignore_merges"):
+        if not is_plain_byte_bpe(file):
             raise ValueError("only plain byte-level BPE vocabularies are supported")
-        if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in file["added_tokens"]):
-            raise ValueError("added tokens that take in their surroundings are not supported")
-        ids = model["vocab"]
+        model, ids = file["model"], file["model"]["vocab"]
         self.size = len(ids)
         self.of_byte = np.array([ids[c] for _, c in sorted(byte_characters().items())], np.int64)
         pairs = [p.split(" ") if isinstance(p, str) else p for p in model["merges"]]
