@@ -47,7 +47,7 @@ def stream_dedupe_messages(spark: SparkSession, tables_dir: str,
     out = output_folder(spark, "stream_dedupe_messages", output_dir)
     _twice(lambda: SE.dedupe_messages(spark, table_path(tables_dir, "event_messages"),
                                       out + "/messages", out + "/checkpoint"))
-    return spark.read.parquet(out + "/messages")
+    return SE.read_deduped(spark, out + "/messages")
 
 
 def stream_views_per_window(spark: SparkSession, tables_dir: str,
@@ -103,7 +103,7 @@ def _new_listings(spark, tables_dir, job, output_dir):
     _twice(lambda: SL.new_listings(spark, pages, out, out + "/checkpoint"))
     # the landed table is complete: polls still waiting for a predecessor
     # that never landed are decided now
-    SL.drain(spark, pages, out)
+    SL.drain(spark, out)
     return out
 
 

@@ -1,177 +1,183 @@
 """Streaming jobs over click and view traffic.
 
-Message identity is (topic, partition, offset) and a redelivered copy repeats
-the broker timestamp, so deduplication keys on the identity with a watermark
-on the broker time: state is kept for ``retention`` and a copy arriving after
-that is older than the watermark and is dropped as late, which is the right
-answer for a copy.
-
-Windowed counts keep no streaming state at all: each micro-batch is
-aggregated on its own and appended as partial counts (or HyperLogLog
-sketches) under its batch id; the table's value is the sum (or sketch union)
-of the partials.  Late rows therefore count in their own window however late
-they arrive, and a replayed batch overwrites its own partials.
+A message is identified by (topic, partition, offset).  The ids of stored
+messages are kept in a table of their own, and each micro-batch stores only
+messages whose ids are not in it, so messages may land in any order, however
+late, and be delivered any number of times.
+
+Windowed counts keep no streaming state either: each micro-batch is aggregated
+on its own and added to a table with one row per window, so late rows count in
+their own window however late they arrive.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BinaryType, DoubleType, IntegerType, LongType, StructField,
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import (BinaryType, DateType, DoubleType, IntegerType, LongType, StructField,
                                StructType, TimestampType)
 
 from adstream.operators import messages as M
-from adstream.session import use_rocksdb_state
 from adstream.sources import schemas
-from adstream.sources.tables import read_stream
-from adstream.streaming.sinks import read_batches, write_batch
+from adstream.sources.sinks import append_jdbc
+from adstream.sources.tables import read_kafka_stream, read_stream
+from adstream.streaming.sinks import (Merge, add_to_merged, merge_batches, once, read_batches, read_merged,
+                                      write_batch)
 
-DEFAULT_RETENTION = "7 days"
 # Files read per micro-batch when a backlog is caught up (None: all available).
 MAX_FILES_PER_TRIGGER = None
 WINDOW = "30 minutes"
 
 
-def dedupe_stream(messages: DataFrame, retention: str | None = DEFAULT_RETENTION) -> DataFrame:
-    """Each (topic, partition, offset) once; ``retention=None`` keeps every id forever."""
-    if retention is None:
-        return messages.dropDuplicates(schemas.MESSAGE_ID)
-    return (messages.withWatermark("timestamp", retention)
-            .dropDuplicatesWithinWatermark(schemas.MESSAGE_ID))
+def run_batches(stream: DataFrame, per_batch: Callable[[DataFrame, int], None], checkpoint: str,
+                available_now: bool = True) -> StreamingQuery:
+    """Start ``per_batch`` on every micro-batch; ``available_now`` waits until all that has landed is done."""
+    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    if not available_now:
+        return writer.start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
 
 
-def _run(writer, available_now: bool):
-    use_rocksdb_state(SparkSession.getActiveSession())
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    q = writer.start()
-    if available_now:
-        q.awaitTermination()
-    return q
+def ids_path(checkpoint: str) -> str:
+    """Where a stream keeps the ids of the messages that it has stored."""
+    return checkpoint.rstrip("/") + "-ids"
 
 
-def ingest_events(spark: SparkSession, messages_path: str, topic: str, table_path: str,
-                  checkpoint: str, retention: str | None = DEFAULT_RETENTION,
-                  available_now: bool = True):
-    """Decode the ``topic`` messages of a landed envelope folder into the event table.
-
-    Every message gives one row, malformed ones included; the file sink with
-    its checkpoint makes the append exactly-once across restarts.  The table
-    is partitioned by ``event_date`` (UTC date of the event; NULL times go to
-    the default partition), so reports over a time window prune by date.
+EVENT_TABLE = StructType([*schemas.AD_EVENT.fields, StructField("event_date", DateType())])
+
+
+def store_events(stream: DataFrame, topic: str, table_path: str, checkpoint: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Decode the ``topic`` messages of a stream of envelopes into the event table.
+
+    Every message gives one row, malformed ones included, exactly once across
+    restarts.  The table is partitioned by ``event_date`` (UTC date of the
+    event; NULL times go to the default partition), so reports over a time
+    window prune by date.
     """
-    stream = read_stream(spark, messages_path, schemas.ENVELOPE, MAX_FILES_PER_TRIGGER)
-    one = dedupe_stream(stream.where(F.col("topic") == topic), retention)
-    rows = M.decode_events(one).withColumn("event_date", F.to_date("timestamp"))
-    writer = (rows.writeStream.format("parquet").option("path", table_path)
-              .partitionBy("event_date")
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _run(writer, available_now)
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = M.decode_events(once(batch, ids_path(checkpoint), batch_id, schemas.MESSAGE_ID))
+        write_batch(rows.withColumn("event_date", F.to_date("timestamp")), table_path, batch_id, ["event_date"])
+    return run_batches(stream.where(F.col("topic") == topic), per_batch, checkpoint, available_now)
+
+
+def ingest_events(spark: SparkSession, messages_path: str, topic: str, table_path: str,
+                  checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Store the events of a folder of landed messages."""
+    return store_events(read_stream(spark, messages_path, schemas.ENVELOPE, MAX_FILES_PER_TRIGGER), topic,
+                        table_path, checkpoint, available_now)
+
+
+def ingest_kafka_events(spark: SparkSession, bootstrap_servers: str, topic: str, table_path: str,
+                        checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Store the events of a broker topic, in the same table layout (needs the Kafka jar)."""
+    return store_events(read_kafka_stream(spark, bootstrap_servers, topic), topic, table_path, checkpoint,
+                        available_now)
 
 
 def read_event_table(spark: SparkSession, table_path: str) -> DataFrame:
     """An ingested event table: ad_id, timestamp, uuid and its partition
     column event_date (used by reports to prune dates)."""
-    return spark.read.parquet(table_path).select("ad_id", "timestamp", "uuid", "event_date")
+    return read_batches(spark, table_path, EVENT_TABLE)
 
 
 def ingest_events_to_jdbc(spark: SparkSession, messages_path: str, topic: str, url: str,
                           table: str, checkpoint: str, properties: dict | None = None,
-                          retention: str | None = DEFAULT_RETENTION, available_now: bool = True):
+                          available_now: bool = True) -> StreamingQuery:
     """Decode the ``topic`` messages and append each micro-batch to a SQL table.
 
     The checkpoint makes a restart resume after the last committed batch, but a
     batch that fails after some rows were inserted is inserted again when it is
     replayed (Spark's JDBC writer cannot delete them): at-least-once.  Use
-    ``ingest_events`` (file sink) where exactly-once matters.
+    ``ingest_events`` where exactly-once matters.
     """
-    from adstream.sources.sinks import append_jdbc
     stream = read_stream(spark, messages_path, schemas.ENVELOPE, MAX_FILES_PER_TRIGGER)
-    rows = M.decode_events(dedupe_stream(stream.where(F.col("topic") == topic), retention))
-    writer = (rows.writeStream
-              .foreachBatch(lambda batch, _: append_jdbc(batch, url, table, properties))
-              .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
-
 
-def ingest_kafka_events(spark: SparkSession, bootstrap_servers: str, topic: str,
-                        table_path: str, checkpoint: str):
-    """The same ingestion reading the broker topic directly (needs the Kafka jar)."""
-    from adstream.sources.tables import read_kafka_stream
-    stream = read_kafka_stream(spark, bootstrap_servers, topic)
-    rows = M.decode_events(dedupe_stream(stream))
-    return (rows.writeStream.format("parquet").option("path", table_path)
-            .option("checkpointLocation", checkpoint).outputMode("append").start())
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = once(batch, ids_path(checkpoint), batch_id, schemas.MESSAGE_ID)
+        append_jdbc(M.decode_events(fresh), url, table, properties)
+    return run_batches(stream.where(F.col("topic") == topic), per_batch, checkpoint, available_now)
 
 
 def dedupe_messages(spark: SparkSession, messages_path: str, out_path: str, checkpoint: str,
-                    retention: str | None = DEFAULT_RETENTION, available_now: bool = True):
+                    available_now: bool = True) -> StreamingQuery:
+    """Pass each landed message on once."""
     stream = read_stream(spark, messages_path, schemas.ENVELOPE, MAX_FILES_PER_TRIGGER)
-    writer = (dedupe_stream(stream, retention).writeStream.format("parquet")
-              .option("path", out_path).option("checkpointLocation", checkpoint)
-              .outputMode("append"))
-    return _run(writer, available_now)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(once(batch, ids_path(checkpoint), batch_id, schemas.MESSAGE_ID), out_path, batch_id)
+    return run_batches(stream, per_batch, checkpoint, available_now)
+
+
+def read_deduped(spark: SparkSession, out_path: str) -> DataFrame:
+    return read_batches(spark, out_path, schemas.ENVELOPE)
 
 
 def _window_start(ts):
     return F.window(ts, WINDOW).start
 
 
-VIEW_PARTIALS = StructType([
+def _counted(events: DataFrame) -> DataFrame:
+    """Rows with an ad and a time, with the start of their window."""
+    return (events.where(F.col("ad_id").isNotNull() & F.col("timestamp").isNotNull())
+            .withColumn("window_start", _window_start("timestamp")))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    """One row per window and ad."""
+    return counts.groupBy("window_start", "ad_id").agg(
+        *[F.sum(c).alias(c) for c in counts.columns if c not in ("window_start", "ad_id")])
+
+
+def _merged_table(stream: DataFrame, per_row: Callable[[DataFrame], DataFrame], schema: StructType, merge: Merge,
+                  table_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Add each micro-batch to a table with one row per key; a run that ends leaves it merged."""
+    query = run_batches(stream, lambda batch, n: add_to_merged(per_row(batch), table_path, n, merge), checkpoint,
+                        available_now)
+    if available_now:
+        merge_batches(stream.sparkSession, table_path, schema, merge)
+    return query
+
+
+VIEW_COUNTS = StructType([
     StructField("window_start", TimestampType()), StructField("ad_id", IntegerType()),
     StructField("views", LongType())])
 
 
 def views_per_window(spark: SparkSession, views_path: str, table_path: str, checkpoint: str,
-                     available_now: bool = True):
-    """Stream the view table into per-batch partial counts per (30-min window, ad)."""
+                     available_now: bool = True) -> StreamingQuery:
+    """Count the view table per (30-minute window, ad) as rows arrive."""
     stream = read_stream(spark, views_path, schemas.AD_EVENT, MAX_FILES_PER_TRIGGER)
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = (batch.where(F.col("ad_id").isNotNull() & F.col("timestamp").isNotNull())
-                  .groupBy(_window_start("timestamp").alias("window_start"), "ad_id")
-                  .agg(F.count(F.lit(1)).alias("views")))
-        write_batch(counts, table_path, batch_id)
-
-    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    return _merged_table(stream, lambda rows: _counted(rows).select("window_start", "ad_id", F.lit(1).cast("long").alias("views")),
+                         VIEW_COUNTS, _summed, table_path, checkpoint, available_now)
 
 
 def read_views_per_window(spark: SparkSession, table_path: str) -> DataFrame:
-    parts = read_batches(spark, table_path, VIEW_PARTIALS)
-    return (parts.groupBy("window_start", "ad_id").agg(F.sum("views").alias("views"))
-            .select("window_start", (F.col("window_start") + F.expr("INTERVAL 30 MINUTES"))
-                    .alias("window_end"), "ad_id", "views"))
+    end = F.col("window_start") + F.expr(f"INTERVAL {WINDOW}")
+    return (read_merged(spark, table_path, VIEW_COUNTS, _summed)
+            .select("window_start", end.alias("window_end"), "ad_id", "views"))
 
 
-CTR_PARTIALS = StructType([
-    StructField("window_start", TimestampType()), StructField("ad_id", IntegerType()),
-    StructField("views", LongType()), StructField("clicks", LongType())])
+CTR_COUNTS = StructType([*VIEW_COUNTS.fields, StructField("clicks", LongType())])
 
 
 def ctr_per_window(spark: SparkSession, views_path: str, clicks_path: str, table_path: str,
-                   checkpoint: str, available_now: bool = True):
-    """Both streams, unioned, into per-batch partial view and click counts."""
-    v = read_stream(spark, views_path, schemas.AD_EVENT, MAX_FILES_PER_TRIGGER).withColumn("is_view", F.lit(True))
-    c = read_stream(spark, clicks_path, schemas.AD_EVENT, MAX_FILES_PER_TRIGGER).withColumn("is_view", F.lit(False))
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = (batch.where(F.col("ad_id").isNotNull() & F.col("timestamp").isNotNull())
-                  .groupBy(_window_start("timestamp").alias("window_start"), "ad_id")
-                  .agg(F.count_if("is_view").alias("views"),
-                       F.count_if(~F.col("is_view")).alias("clicks")))
-        write_batch(counts, table_path, batch_id)
-
-    writer = (v.unionByName(c).writeStream.foreachBatch(per_batch)
-              .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+                   checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Count views and clicks of both streams per (30-minute window, ad)."""
+    views, clicks = (read_stream(spark, path, schemas.AD_EVENT, MAX_FILES_PER_TRIGGER)
+                     .withColumns({"views": F.lit(view).cast("long"), "clicks": F.lit(1 - view).cast("long")})
+                     for path, view in ((views_path, 1), (clicks_path, 0)))
+    return _merged_table(views.unionByName(clicks), lambda rows: _counted(rows).select(*CTR_COUNTS.names), CTR_COUNTS,
+                         _summed, table_path, checkpoint, available_now)
 
 
 def read_ctr_per_window(spark: SparkSession, table_path: str) -> DataFrame:
-    parts = read_batches(spark, table_path, CTR_PARTIALS)
-    total = parts.groupBy("window_start", "ad_id").agg(
-        F.sum("views").alias("views"), F.sum("clicks").alias("clicks"))
-    return (total.where(F.col("views") > 0)
+    return (read_merged(spark, table_path, CTR_COUNTS, _summed).where(F.col("views") > 0)
             .withColumn("ctr", F.col("clicks").cast("double") / F.col("views")))
 
 
@@ -182,23 +188,22 @@ USER_SKETCHES = StructType([
 HLL_LG_K = 14
 
 
+def _united(sketches: DataFrame) -> DataFrame:
+    return sketches.groupBy("hour").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
 def active_users_hourly(spark: SparkSession, views_path: str, table_path: str,
-                        checkpoint: str, available_now: bool = True):
-    """Stream the view table into per-batch HyperLogLog sketches of users per hour."""
+                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep a HyperLogLog sketch of the users of each hour as rows arrive."""
     stream = read_stream(spark, views_path, schemas.AD_EVENT, MAX_FILES_PER_TRIGGER)
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        sk = (batch.where(F.col("uuid").isNotNull() & F.col("timestamp").isNotNull())
-              .groupBy(F.date_trunc("hour", "timestamp").alias("hour"))
-              .agg(F.hll_sketch_agg("uuid", HLL_LG_K).alias("sketch")))
-        write_batch(sk, table_path, batch_id)
-
-    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    def sketches(rows: DataFrame) -> DataFrame:
+        return (rows.where(F.col("uuid").isNotNull() & F.col("timestamp").isNotNull())
+                .groupBy(F.date_trunc("hour", "timestamp").alias("hour"))
+                .agg(F.hll_sketch_agg("uuid", HLL_LG_K).alias("sketch")))
+    return _merged_table(stream, sketches, USER_SKETCHES, _united, table_path, checkpoint, available_now)
 
 
 def read_active_users_hourly(spark: SparkSession, table_path: str) -> DataFrame:
-    parts = read_batches(spark, table_path, USER_SKETCHES)
-    merged = parts.groupBy("hour").agg(F.hll_union_agg("sketch").alias("sketch"))
-    return merged.select("hour", F.hll_sketch_estimate("sketch").cast(DoubleType())
-                         .alias("users_approx"))
+    return read_merged(spark, table_path, USER_SKETCHES, _united).select(
+        "hour", F.hll_sketch_estimate("sketch").cast(DoubleType()).alias("users_approx"))

@@ -3,301 +3,218 @@
 ``load_listings``   listing messages -> stored listing table (+ quarantine).
 ``upsert_current``  listing messages -> current-listings table keyed by code.
 ``new_listings``    landed pages -> new ads per poll -> listings, rejects and
-                    one message per poll, with per-poll state.
-
-New-ad detection compares poll s of a feed with poll s - 1.  Pages land out
-of order and some polls never land, so the state is keyed by
-(feed_id, poll_seq): each landed page is sent to its own key (as the
-"current" page) and to the key of the next poll (as its "previous" page).
-A key emits once both have arrived, or when the event-time watermark passes
-the current page without its predecessor (which then never landed: all its
-ads are new).  Keys hold at most one page, so no feed concentrates in one
-task, and state is removed after emission once the watermark has passed.
-At the end of a finite input, ``drain`` emits pages still waiting for a
-predecessor that never landed.
+                    one message per poll.
+
+New-ad detection compares poll s of a feed with poll s - 1.  Pages land in any
+order, so every landed poll is stored with its ads.  A poll is decided in the
+micro-batch that completes the pair, whichever of the two lands last.  Polls
+whose predecessor has not landed are left open; ``drain`` treats all their ads
+as new.  If a predecessor lands after that, the stream decides the poll and its
+result takes the place of the drained one.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
-                               TimestampType)
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import (ArrayType, BooleanType, DateType, IntegerType, LongType, StringType, StructField,
+                               StructType, TimestampType)
 
 from adstream.operators import listings as L
 from adstream.operators import pages as G
 from adstream.sources import schemas
-from adstream.sources.sinks import publish_to_folder
-from adstream.sources.tables import read_stream
+from adstream.sources.tables import read_kafka_stream, read_stream
 from adstream.streaming import events as SE
-from adstream.streaming.events import DEFAULT_RETENTION, _run, dedupe_stream
-from adstream.streaming.sinks import read_batches, write_batch
-
-# The per-poll state function runs in executors' Python workers; ship it by
-# value so workers need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from adstream.streaming.events import ids_path, run_batches
+from adstream.streaming.sinks import (add_to_merged, merge_batches, once, read_batches, read_merged,
+                                      write_batch)
 
 LISTING_PARTITION = "listing_date"
-CURRENT_BUCKETS = 64
+LISTING_TABLE = StructType([*schemas.STORED_LISTING.fields, StructField(LISTING_PARTITION, DateType())])
 
 
 def _stored(listings: DataFrame) -> DataFrame:
     return listings.select(*L.STORED_COLUMNS)
 
 
-def load_listings(spark: SparkSession, messages_path: str, table_path: str,
-                  quarantine_path: str, checkpoint: str,
-                  retention: str | None = DEFAULT_RETENTION, available_now: bool = True):
-    """Unpack listing messages into the listing table, partitioned by date of time.
+def store_listings(stream: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
+                   available_now: bool = True) -> StreamingQuery:
+    """Unpack a stream of listing messages into the listing table, partitioned by date of time.
 
     Messages that are not a JSON array go to the quarantine table with their
     raw value.  Both writes are idempotent per micro-batch.
     """
-    stream = dedupe_stream(read_stream(spark, messages_path, schemas.ENVELOPE, SE.MAX_FILES_PER_TRIGGER), retention)
-
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        rejects = batch.select(*schemas.MESSAGE_ID, "value",
-                               L.message_reject_reason(F.col("value")).alias("reason")) \
-            .where(F.col("reason").isNotNull())
-        rows = _stored(L.unpack(batch, [])).withColumn(LISTING_PARTITION, F.to_date("time"))
+        fresh = once(batch, ids_path(checkpoint), batch_id, schemas.MESSAGE_ID).persist()
+        rejects = fresh.select(*schemas.MESSAGE_ID, "value", L.message_reject_reason(F.col("value")).alias("reason"))
+        rows = _stored(L.unpack(fresh, [])).withColumn(LISTING_PARTITION, F.to_date("time"))
         write_batch(rows, table_path, batch_id, [LISTING_PARTITION])
-        write_batch(rejects, quarantine_path, batch_id)
-        batch.unpersist()
+        write_batch(rejects.where(F.col("reason").isNotNull()), quarantine_path, batch_id)
+        fresh.unpersist()
+    return run_batches(stream, per_batch, checkpoint, available_now)
+
+
+def load_listings(spark: SparkSession, messages_path: str, table_path: str,
+                  quarantine_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Store the listings of a folder of landed messages."""
+    stream = read_stream(spark, messages_path, schemas.ENVELOPE, SE.MAX_FILES_PER_TRIGGER)
+    return store_listings(stream, table_path, quarantine_path, checkpoint, available_now)
+
 
-    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+def load_kafka_listings(spark: SparkSession, bootstrap_servers: str, topic: str, table_path: str,
+                        quarantine_path: str, checkpoint: str, starting_offsets: str = "latest",
+                        available_now: bool = False) -> StreamingQuery:
+    """Store the listings of a broker topic, from its end unless told otherwise (needs the Kafka jar)."""
+    stream = read_kafka_stream(spark, bootstrap_servers, topic, starting_offsets)
+    return store_listings(stream, table_path, quarantine_path, checkpoint, available_now)
 
 
 def read_listing_table(spark: SparkSession, table_path: str) -> DataFrame:
-    schema = StructType(schemas.STORED_LISTING.fields
-                        + [StructField(LISTING_PARTITION, StringType())])
-    return read_batches(spark, table_path, schema).select(*L.STORED_COLUMNS)
+    return read_batches(spark, table_path, LISTING_TABLE).select(*L.STORED_COLUMNS)
 
 
 def upsert_current(spark: SparkSession, messages_path: str, table_path: str,
-                   checkpoint: str, buckets: int = CURRENT_BUCKETS, available_now: bool = True):
-    """Merge each micro-batch of listings into a current-listings table by code.
-
-    The table is partitioned into ``buckets`` by a hash of the code; a batch
-    rewrites only the buckets it touches, each as the latest row per code of
-    (old rows + new rows).  The choice is a total order and merging a row
-    twice changes nothing, so arrival order, redeliveries and replays do not
-    change the result and no deduplication state is needed.
+                   checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Merge listings into a current-listings table by code as messages arrive.
+
+    A micro-batch writes only its own listings; the table is merged now and
+    then and at the end of a run.  The latest listing is chosen by a total
+    order and merging a row twice changes nothing, so arrival order,
+    redeliveries and replays do not change the result.
     """
     stream = read_stream(spark, messages_path, schemas.ENVELOPE, SE.MAX_FILES_PER_TRIGGER)
-    bucket = F.pmod(F.xxhash64("code"), F.lit(buckets)).cast("int")
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        new = _stored(L.unpack(batch, [])).where(F.col("code").isNotNull()) \
-            .withColumn("bucket", bucket)
-        touched = new.select("bucket").distinct()
-        try:
-            old = spark.read.parquet(table_path)
-            old = old.join(F.broadcast(touched), "bucket", "left_semi").select(*new.columns)
-            both = old.unionByName(new)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-            both = new
-        merged = L.latest_per_code(both).withColumn("bucket", bucket).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(table_path))
-
-    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    query = run_batches(stream, lambda batch, n: add_to_merged(_stored(L.unpack(batch, [])), table_path, n,
+                                                               L.latest_per_code), checkpoint, available_now)
+    if available_now:
+        merge_batches(spark, table_path, schemas.STORED_LISTING, L.latest_per_code)
+    return query
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    try:
-        return spark.read.parquet(table_path).select(*L.STORED_COLUMNS)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], schemas.STORED_LISTING)
-        raise
+    return read_merged(spark, table_path, schemas.STORED_LISTING, L.latest_per_code)
 
 
 # ---------------------------------------------------------------- new listings
 
-AD_STRUCT = StructType([
-    StructField("pos", IntegerType()), StructField("type", StringType()),
-    StructField("code", StringType()), StructField("title", StringType()),
-    StructField("year", StringType()), StructField("price", StringType()),
-    StructField("mileage", StringType())])
-
-NEW_AD_SCHEMA = StructType([
-    StructField("feed_id", StringType()), StructField("poll_seq", LongType()),
-    StructField("fetched_at", TimestampType()), StructField("pos", IntegerType()),
-    StructField("type", StringType()), StructField("code", StringType()),
-    StructField("title", StringType()), StructField("year", StringType()),
-    StructField("price", StringType()), StructField("mileage", StringType())])
-
-# One row per decided poll: a marker row (pos -1, empty text) plus one row
-# per new ad.
-DECISION_SCHEMA = NEW_AD_SCHEMA
-MARKER_POS = -1
-
-STATE_SCHEMA = StructType([
-    StructField("cur_json", StringType()), StructField("cur_at_ms", LongType()),
-    StructField("prev_codes", StringType()), StructField("prev_at_ms", LongType()),
-    StructField("done", LongType())])
-
-# How long the codes of poll s wait for poll s + 1 to land, in event time.
-DEFAULT_MAX_POLL_GAP_MS = 24 * 3600 * 1000
-
-
-def _page_roles(pages: DataFrame) -> DataFrame:
-    """Each landed page twice: as the current page of its own poll and as the
-    previous page of the next poll (codes only)."""
-    items = G.page_items(pages)
-    structs = F.transform("items", lambda x, i: F.struct(
-        i.cast("int").alias("pos"), *G.ad_fields(x)))
-    kept = F.filter(structs, lambda a: ~G.is_banner(a["type"]))
-    with_ads = items.select(*schemas.POLL_ID, "fetched_at",
-                            F.coalesce(kept, F.array().cast(f"array<{AD_STRUCT.simpleString()}>"))
-                            .alias("ads"))
-    codes = F.array_distinct(F.filter(F.transform("ads", lambda a: a["code"]),
-                                      lambda c: c.isNotNull()))
-    # both roles from one parsed page: no second read or parse of the body
-    roles = F.array(
-        F.struct(F.col("poll_seq").alias("target"), F.lit("cur").alias("role"),
-                 F.to_json("ads").alias("payload")),
-        F.struct((F.col("poll_seq") + 1).alias("target"), F.lit("prev").alias("role"),
-                 F.to_json(codes).alias("payload")))
-    return (with_ads.select("feed_id", "fetched_at", F.explode(roles).alias("r"))
-            .select("feed_id", "r.target", "fetched_at", "r.role", "r.payload"))
-
-
-def _ms(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1_000_000)
-
-
-def _decider(max_poll_gap_ms: int):
-    def decide(key, frames, state):
-        """State machine of one (feed_id, poll_seq): emit the poll's new ads once."""
-        feed_id, target = key
-        if state.exists:
-            cur_json, cur_at, prev_codes, prev_at, done = state.get
-        else:
-            cur_json, cur_at, prev_codes, prev_at, done = None, None, None, None, 0
-        timed_out = state.hasTimedOut
-        if not timed_out:
-            for pdf in frames:
-                for role, payload, at in zip(pdf["role"], pdf["payload"], pdf["fetched_at"]):
-                    if role == "cur" and cur_at is None:
-                        cur_json, cur_at = payload, _ms(at)
-                    elif role == "prev" and prev_at is None:
-                        prev_codes, prev_at = payload, _ms(at)
-        ready = prev_at is not None or int(target) <= 1 or timed_out
-        out = []
-        if not done and cur_at is not None and ready:
-            seen = set(json.loads(prev_codes)) if prev_codes else set()
-            fetched = pd.Timestamp(cur_at, unit="ms", tz="UTC")
-            out.append((feed_id, int(target), fetched, MARKER_POS) + ("",) * 6)
-            for ad in json.loads(cur_json):
-                if ad.get("code") is None or ad["code"] not in seen:
-                    out.append((feed_id, int(target), fetched, ad.get("pos"), ad.get("type"),
-                                ad.get("code"), ad.get("title"), ad.get("year"),
-                                ad.get("price"), ad.get("mileage")))
-            done = 1
-        if timed_out:
-            state.remove()
-        else:
-            if done:
-                state.update((None, cur_at, None, prev_at, 1))
-                anchor = cur_at
-            elif cur_at is not None:
-                state.update((cur_json, cur_at, prev_codes, prev_at, 0))
-                anchor = cur_at
-            else:
-                state.update((None, None, prev_codes, prev_at, 0))
-                anchor = prev_at + max_poll_gap_ms
-            state.setTimeoutTimestamp(max(anchor, state.getCurrentWatermarkMs()) + 1)
-        if out:
-            yield pd.DataFrame(out, columns=[f.name for f in DECISION_SCHEMA.fields])
-    return decide
-
-
-def new_ads_stream(pages: DataFrame, lateness: str = "1 hour",
-                   max_poll_gap_ms: int = DEFAULT_MAX_POLL_GAP_MS) -> DataFrame:
-    """Streaming new ads per poll, plus one marker row (pos -1) per decided poll.
-
-    ``lateness`` bounds how late a page may land; ``max_poll_gap_ms`` how long
-    a poll's codes wait for the next poll of its feed.
-    """
-    roles = _page_roles(pages).withWatermark("fetched_at", lateness)
-    return roles.groupBy("feed_id", "target").applyInPandasWithState(
-        _decider(max_poll_gap_ms), DECISION_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+AD = StructType([StructField("pos", IntegerType()),
+                 *[StructField(c, StringType()) for c in ("type", "code", "title", "year", "price", "mileage")]])
+POLL = StructType([StructField("feed_id", StringType()), StructField("poll_seq", LongType())])
+LANDED = StructType([*POLL.fields, StructField("fetched_at", TimestampType()), StructField("ads", ArrayType(AD))])
+MESSAGE = StructType([*POLL.fields, StructField("key", StringType()), StructField("value", StringType())])
+POLL_LISTING = StructType([*POLL.fields, *LISTING_TABLE.fields])
+DRAINED = StructType([StructField("drained", BooleanType())])
+
 
+def polls_with_ads(pages: DataFrame) -> DataFrame:
+    """Each landed page with its ads (banners left out); an unreadable page has none."""
+    ads = F.transform("items", lambda x, i: F.struct(i.cast("int").alias("pos"), *G.ad_fields(x)))
+    kept = F.coalesce(F.filter(ads, lambda a: ~G.is_banner(a["type"])), F.array().cast(ArrayType(AD)))
+    return G.page_items(pages).select(*schemas.POLL_ID, "fetched_at", kept.alias("ads"))
 
-def _publish_batch(decisions: DataFrame, out_dir: str, batch_id: int) -> None:
-    decisions = decisions.persist()
-    new_ads = decisions.where(F.col("pos") != MARKER_POS)
+
+def _new_ads(polls: DataFrame) -> DataFrame:
+    """Ads of polls (with ``seen``, the codes of the poll before) that are new."""
+    unseen = F.filter("ads", lambda a: a["code"].isNull() | ~F.array_contains("seen", a["code"]))
+    return polls.select(*schemas.POLL_ID, "fetched_at", F.explode(unseen).alias("ad")).select(
+        *schemas.POLL_ID, "fetched_at", "ad.*")
+
+
+def _codes(ads: str) -> Column:
+    return F.filter(F.transform(ads, lambda a: a["code"]), lambda c: c.isNotNull())
+
+
+def decide(fresh: DataFrame, landed: DataFrame) -> DataFrame:
+    """Polls that ``fresh`` pages complete, with the codes ``seen`` on the poll before.
+
+    ``landed`` holds the polls of earlier batches.  A poll is complete once
+    its predecessor has landed too; a feed's first poll has none.
+    """
+    keys = schemas.POLL_ID
+    around = fresh.select("feed_id", F.explode(F.array(F.col("poll_seq") - 1, F.col("poll_seq") + 1)).alias("poll_seq"))
+    polls = (fresh.withColumn("fresh", F.lit(True))
+             .unionByName(landed.join(around.distinct(), keys, "left_semi").withColumn("fresh", F.lit(False))))
+    before = polls.select("feed_id", (F.col("poll_seq") + 1).alias("poll_seq"), _codes("ads").alias("seen"),
+                          F.col("fresh").alias("fresh_before"))
+    first = F.col("poll_seq") <= 1
+    return (polls.join(before, keys, "left")
+            .where(F.when(first, F.col("fresh")).otherwise(F.col("fresh") | F.col("fresh_before"))
+                   & (first | F.col("seen").isNotNull()))
+            .withColumn("seen", F.coalesce("seen", F.array().cast("array<string>"))))
+
+
+def _publish(new_ads: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Write rejects, one message per poll, and listings."""
+    new_ads = G.with_reason(new_ads).persist()
     listings, rejects = G.split_listings(new_ads)
     write_batch(rejects, out_dir + "/quarantine", batch_id)
     write_batch(G.pack_messages(listings), out_dir + "/messages", batch_id)
-    write_batch(_stored(listings).withColumn(LISTING_PARTITION, F.to_date("time")),
+    write_batch(listings.select(*schemas.POLL_ID, *L.STORED_COLUMNS).withColumn(LISTING_PARTITION, F.to_date("time")),
                 out_dir + "/listings", batch_id, [LISTING_PARTITION])
-    # written last: a poll counts as decided only once its outputs exist
-    write_batch(decisions.where(F.col("pos") == MARKER_POS).select(*schemas.POLL_ID),
-                out_dir + "/decided", batch_id)
-    decisions.unpersist()
+    new_ads.unpersist()
 
 
 def new_listings(spark: SparkSession, pages_path: str, out_dir: str, checkpoint: str,
-                 lateness: str = "1 hour", available_now: bool = True):
+                 available_now: bool = True) -> StreamingQuery:
     """Landed pages -> new ads -> listings, rejects and one message per poll.
 
-    Writes under ``out_dir``: ``messages`` (key, value per poll),
-    ``listings`` (the stored listing table), ``quarantine`` (rejected ads)
-    and ``decided`` (polls already decided).
+    Writes under ``out_dir``: ``messages`` (key, value per poll), ``listings``,
+    ``quarantine`` (rejected ads), ``landed`` (polls with their ads) and
+    ``decided`` (the polls among them that are done).
     """
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        polls = once(batch, ids_path(checkpoint), batch_id, schemas.POLL_ID)
+        write_batch(polls_with_ads(polls), out_dir + "/landed", batch_id)
+        fresh = read_batches(spark, out_dir + "/landed", LANDED, after=batch_id - 1, before=batch_id + 1)
+        low, high = fresh.agg(F.min("poll_seq"), F.max("poll_seq")).first()
+        if low is None:
+            return
+        earlier = read_batches(spark, out_dir + "/landed", LANDED, before=batch_id).where(
+            F.col("poll_seq").between(low - 1, high + 1))
+        decided = decide(fresh, earlier).persist()
+        _publish(_new_ads(decided), out_dir, batch_id)
+        write_batch(decided.select(*schemas.POLL_ID), out_dir + "/decided", batch_id)
+        decided.unpersist()
     pages = read_stream(spark, pages_path, schemas.SEARCH_PAGE, SE.MAX_FILES_PER_TRIGGER)
-    decisions = new_ads_stream(pages, lateness)
-    writer = (decisions.writeStream
-              .foreachBatch(lambda df, bid: _publish_batch(df, out_dir, bid))
-              .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return run_batches(pages, per_batch, checkpoint, available_now)
 
 
-def drain(spark: SparkSession, pages_path: str, out_dir: str) -> None:
-    """End of a finite input: decide the polls still waiting for a predecessor.
+def drain(spark: SparkSession, out_dir: str) -> None:
+    """Publish the polls that still wait for a predecessor, all their ads as new.
 
-    A landed poll that has no decision was waiting for poll s - 1, which
-    therefore never landed, so all of its ads are new.  Run only when no more
-    pages will land (a backfill); it writes under a batch id of its own.
+    For the end of a finite input.  Each call writes a complete set of its own
+    under ``drained``, and readers use the newest, less what the stream has
+    decided since.
     """
-    pages = spark.read.schema(schemas.SEARCH_PAGE).parquet(pages_path)
-    decided = read_batches(spark, out_dir + "/decided",
-                           StructType([StructField("feed_id", StringType()),
-                                       StructField("poll_seq", LongType())]))
-    waiting = pages.join(decided, list(schemas.POLL_ID), "left_anti")
-    new_ads = G.page_ads(waiting)
-    polls = waiting.select(*schemas.POLL_ID, "fetched_at").dropDuplicates(schemas.POLL_ID)
-    marker_rows = polls.select(*schemas.POLL_ID, "fetched_at",
-                               F.lit(MARKER_POS).alias("pos"),
-                               *[F.lit("").alias(f.name) for f in NEW_AD_SCHEMA.fields[4:]])
-    decisions = marker_rows.unionByName(new_ads.select(*[f.name for f in NEW_AD_SCHEMA.fields]))
-    # materialised first: the batch writes to the ``decided`` table it was derived from
-    _publish_batch(decisions.checkpoint(), out_dir, -1)
+    landed, decided = read_batches(spark, out_dir + "/landed", LANDED), read_batches(spark, out_dir + "/decided", POLL)
+    waiting = landed.join(decided, schemas.POLL_ID, "left_anti").withColumn("seen", F.array().cast("array<string>"))
+    run = _drained_sets(spark, out_dir)
+    _publish(_new_ads(waiting), f"{out_dir}/drained/{run}", 0)
+    # written last: a set counts once it is complete
+    write_batch(spark.createDataFrame([(True,)], DRAINED), f"{out_dir}/drained/{run}/done", 0)
 
 
-def read_messages(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = StructType([StructField("feed_id", StringType()), StructField("poll_seq", LongType()),
-                         StructField("key", StringType()), StructField("value", StringType())])
-    return read_batches(spark, out_dir + "/messages", schema)
+def _drained_sets(spark: SparkSession, out_dir: str) -> int:
+    """How many complete sets there are."""
+    run = 0
+    while not read_batches(spark, f"{out_dir}/drained/{run}/done", DRAINED).isEmpty():
+        run += 1
+    return run
 
 
-def read_new_listings(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_listing_table(spark, out_dir + "/listings")
+def _read_published(spark: SparkSession, out_dir: str, table: str, schema: StructType) -> DataFrame:
+    published = read_batches(spark, f"{out_dir}/{table}", schema)
+    if run := _drained_sets(spark, out_dir):
+        decided = read_batches(spark, out_dir + "/decided", POLL)
+        extra = read_batches(spark, f"{out_dir}/drained/{run - 1}/{table}", schema)
+        published = published.unionByName(extra.join(decided, schemas.POLL_ID, "left_anti"))
+    return published
 
 
-def publish_messages(messages: DataFrame, path: str) -> None:
-    publish_to_folder(messages.select("key", "value"), path)
+def read_messages(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One message per poll with accepted new listings."""
+    return _read_published(spark, out_dir, "messages", MESSAGE)
+
+
+def read_new_listings(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _read_published(spark, out_dir, "listings", POLL_LISTING).select(*L.STORED_COLUMNS)

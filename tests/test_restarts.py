@@ -1,16 +1,19 @@
 """Streams fed in several landings with restarts in between, and reruns of
 batch jobs that write: results must equal one batch pass over all input."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from adstream.operators import listings as L
 from adstream.operators import messages as M
+from adstream.operators import pages as G
 from adstream.plans import events, listings
 from adstream.sources import tables as T
 from adstream.streaming import events as SE
 from adstream.streaming import listings as SL
+from adstream.streaming import sinks as S
 from tests.conftest import data_dir, spark_rows
 
 
@@ -23,12 +26,12 @@ def _land_in_parts(df, folder, parts, run):
     run()
 
 
-def test_ingest_any_landing_order_without_retention(spark):
+def test_ingest_any_landing_order(spark):
     work = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
     messages = T.event_messages(spark, data_dir("sf0.01"))
     src = work + "/messages"
     _land_in_parts(messages, src, 3, lambda: SE.ingest_events(
-        spark, src, "click", work + "/clicks", work + "/checkpoint", retention=None))
+        spark, src, "click", work + "/clicks", work + "/checkpoint"))
     got = SE.read_event_table(spark, work + "/clicks").drop("event_date")
     expected = M.events_of_topic(M.decode_ad_events(messages), "click")
     assert spark_rows(got) == spark_rows(expected)
@@ -76,12 +79,54 @@ def test_upsert_current_with_restarts(spark):
     msgs = T.listing_messages(spark, data_dir("sf0.01"))
     src = work + "/messages"
     _land_in_parts(msgs, src, 3, lambda: SL.upsert_current(
-        spark, src, work + "/current", work + "/checkpoint", buckets=8))
+        spark, src, work + "/current", work + "/checkpoint"))
     got = SL.read_current(spark, work + "/current")
     expected = L.latest_per_code(L.unpack(T.distinct_messages(msgs), []))
     assert spark_rows(got) == spark_rows(expected)
 
 
+def test_messages_that_land_weeks_late_are_kept(spark):
+    work = tempfile.mkdtemp(prefix="late-", dir="/tmp")
+    messages = T.event_messages(spark, data_dir("sf0.01"))
+    src, days = work + "/messages", [d[0] for d in messages.select(F.to_date("timestamp")).distinct().collect()]
+    days.sort(reverse=True)  # the newest messages land first
+    for part in (days[:10], days[20:], days[10:20], days[:3]):
+        messages.where(F.to_date("timestamp").isin(part)).coalesce(1).write.mode("append").parquet(src)
+        SE.dedupe_messages(spark, src, work + "/out", work + "/checkpoint")
+    assert spark_rows(SE.read_deduped(spark, work + "/out")) == spark_rows(T.distinct_messages(messages))
+
+
+def test_new_listings_of_pages_in_any_order(spark):
+    """Pages land out of order with a restart and a drain after each landing."""
+    work = tempfile.mkdtemp(prefix="pages-", dir="/tmp")
+    pages = T.search_pages(spark, data_dir("sf0.01"))
+    src = work + "/pages"
+    listed = lambda p: G.normalize_listings(G.new_page_ads(G.page_ads(p)))
+    for n, piece in enumerate(pages.randomSplit([1.0, 1.0, 1.0], seed=5)):
+        piece.coalesce(1).write.mode("append").parquet(src)
+        SL.new_listings(spark, src, work + "/out", work + "/checkpoint")
+        SL.drain(spark, work + "/out")
+        if n != 1:
+            expected = listed(spark.read.parquet(src))
+            assert spark_rows(SL.read_messages(spark, work + "/out")) == spark_rows(G.pack_messages(expected))
+            assert spark_rows(SL.read_new_listings(spark, work + "/out")) == spark_rows(expected.select(*L.STORED_COLUMNS))
+
+
+def test_a_failed_merge_leaves_the_table_complete(spark):
+    table = tempfile.mkdtemp(prefix="merged-", dir="/tmp")
+    schema = spark.createDataFrame([], "k string, n long").schema
+    merge = lambda df: df.groupBy("k").agg(F.sum("n").alias("n"))
+    add = lambda rows, batch: S.add_to_merged(spark.createDataFrame(rows, schema), table, batch, merge)
+    add([("a", 1), ("b", 2)], 0)
+    S.merge_batches(spark, table, schema, merge)
+    add([("a", 5)], 1)
+    add([("a", 5)], 1)  # replayed
+    os.makedirs(f"{table}/merged/1-broken")  # a merge that stopped before it was complete
+    assert sorted(map(tuple, S.read_merged(spark, table, schema, merge).collect())) == [("a", 6), ("b", 2)]
+    S.merge_batches(spark, table, schema, merge)
+    assert sorted(map(tuple, S.read_merged(spark, table, schema, merge).collect())) == [("a", 6), ("b", 2)]
+
+
 def test_archive_rerun_replaces_partitions(spark):
     out = tempfile.mkdtemp(prefix="archive-", dir="/tmp")
     first = events.archive_events_by_day(spark, data_dir("sf0.01"), output_dir=out).count()
