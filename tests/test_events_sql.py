@@ -73,11 +73,11 @@ def test_uuid_case_variants_match_sql(spark, duck01):
     assert_same(df, duck01, load("uuid_case_variants"))
 
 
-@pytest.mark.parametrize("heavy", [2, 3, 6])
-def test_coview_pairs_with_heavy_groups_match_sql(spark, duck01, heavy):
+@pytest.mark.parametrize("block", [2, 6])
+def test_coview_pairs_in_blocks_match_sql(spark, duck01, block):
     from adstream.operators import coview
     from adstream.sources import tables as T
     views = T.ad_views(spark, data_dir("sf0.01"))
-    assert_same(coview.coview_pairs(views, 2, heavy), duck01, load("coview_pairs"))
-    clusters = coview.coview_clusters(views, 3, heavy)
+    assert_same(coview.coview_pairs(views, 2, block), duck01, load("coview_pairs"))
+    clusters = coview.coview_clusters(views, 3, block)
     assert_same(clusters, duck01, load("coview_clusters"))

@@ -6,9 +6,11 @@ import duckdb
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from adstream.operators import coview as V
 from adstream.operators import events as E
 from adstream.operators import listings as L
 from adstream.operators import users as U
+from adstream.operators.components import connected_components
 from adstream.plans.sql import load
 from tests.conftest import assert_same
 
@@ -60,3 +62,22 @@ def test_hot_code_price_history(spark):
     con.execute("CREATE VIEW ad_listings AS SELECT * FROM ad_listings_pdf")
     assert_same(L.listing_price_history(rows), con, load("listing_price_history"))
     assert_same(L.price_drops(rows), con, load("price_drops"))
+
+
+def test_many_users_on_the_same_large_set_of_ads(spark):
+    users, ads = 40, 60
+    views = spark.range(users * ads).select(
+        (F.col("id") % ads).cast("int").alias("ad_id"), F.timestamp_seconds(F.lit(1_709_251_200)).alias("timestamp"),
+        F.concat(F.lit("u"), (F.col("id") / ads).cast("int")).alias("uuid"))
+    alone = views.limit(1).select(F.lit(999).alias("ad_id"), "timestamp", "uuid")  # one viewer: in no pair
+    for block in (7, 1000):
+        pairs = V.coview_pairs(views.unionByName(alone), 2, block)
+        assert pairs.agg(F.count("*"), F.min("users"), F.max("users")).first() == (ads * (ads - 1) // 2, users, users)
+
+
+def test_components_of_a_long_chain(spark):
+    n = 300
+    order = [i * 7 % n for i in range(n)]
+    chain = spark.createDataFrame(list(zip(order, order[1:])) + [(1000, 1000), (2000, 2001), (None, 3)], "src long, dst long")
+    found = {r.v: r.component for r in connected_components(chain).collect()}
+    assert found == dict.fromkeys(range(n), 0) | {1000: 1000, 2000: 2000, 2001: 2000}
