@@ -109,64 +109,63 @@ def click_model_log_loss(views: DataFrame, clicks: DataFrame, split: dt.datetime
 # Model years below this are solar-calendar years; 621 years separate the two.
 SOLAR_YEAR_LIMIT = 1500
 SOLAR_TO_GREGORIAN = 621
+# Stands in for a missing year; ``no_year`` then carries the difference.
+USUAL_YEAR = 2015.0
 
 
 def listing_features(listings: DataFrame) -> DataFrame:
-    """Numeric features of stored listings: Gregorian model year, mileage, price."""
+    """Features of stored listings: make, make and model, Gregorian model year,
+    mileage and price.  A missing make or year is a case of its own."""
     year = ascii_digits(strip(F.col("year"))).try_cast("int")
     greg = F.when(year < SOLAR_YEAR_LIMIT, year + SOLAR_TO_GREGORIAN).otherwise(year)
-    km = ascii_digits(F.translate(F.col("mileage"), ",٬", "")).substr(1, 18)
+    km = ascii_digits(F.translate(F.col("mileage"), ",٬", ""))
     km_num = F.regexp_extract(km, r"^([0-9]+)", 1).try_cast("double")
     return listings.select(
         "code", "car_brand", "car_name", "year", "mileage", "price",
-        greg.cast("double").alias("model_year"),
+        F.concat_ws("|", F.lit("make"), "car_brand").alias("make"),
+        F.concat_ws("|", F.lit("model"), F.coalesce("car_brand", F.lit("")), "car_name").alias("make_model"),
+        F.coalesce(greg.cast("double"), F.lit(USUAL_YEAR)).alias("model_year"), greg.isNull().cast("double").alias("no_year"),
         F.log1p(F.coalesce(km_num, F.lit(0.0))).alias("log_km"),
         numeric_price(F.col("price")).alias("value"))
 
 
-REG_GRID = [0.001, 0.01, 0.1, 1.0, 10.0]
+REG_GRID = [0.001, 0.1, 10.0, 1000.0]
 
 
 def fit_price_model(listings: DataFrame, reg_grid: list[float] | None = None, seed: int = 7):
     """A ridge model of log(price) on make, make+model, model year and mileage.
 
     Training uses one row per code (its latest listing), so re-listings of
-    one car cannot sit on both sides of the validation split.  The ridge
-    strength is chosen on a held-out fifth of the codes, so where these
-    features carry no price signal the model falls back to the mean.
+    one car cannot sit on both sides of a validation split.  The ridge
+    strength is chosen by cross-validation, so where these features carry no
+    price signal the model falls back to the mean.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.evaluation import RegressionEvaluator
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.regression import LinearRegression
-    from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
-    feats = (listing_features(latest_per_code(listings))
-             .where(F.col("value").isNotNull() & F.col("model_year").isNotNull()
-                    & F.col("car_brand").isNotNull())
-             .withColumn("make_model", F.concat_ws("|", "car_brand", F.coalesce("car_name", F.lit(""))))
+    feats = (listing_features(latest_per_code(listings)).where(F.col("value").isNotNull())
              .withColumn("label", F.log(F.col("value").cast("double"))))
     stages = [
-        StringIndexer(inputCols=["car_brand", "make_model"], outputCols=["brand_i", "model_i"],
+        StringIndexer(inputCols=["make", "make_model"], outputCols=["brand_i", "model_i"],
                       handleInvalid="keep"),
         OneHotEncoder(inputCols=["brand_i", "model_i"], outputCols=["brand_v", "model_v"],
                       handleInvalid="keep"),
-        VectorAssembler(inputCols=["brand_v", "model_v", "model_year", "log_km"],
+        VectorAssembler(inputCols=["brand_v", "model_v", "model_year", "no_year", "log_km"],
                         outputCol="features"),
     ]
     lr = LinearRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0)
     grid = ParamGridBuilder().addGrid(lr.regParam, reg_grid or REG_GRID).build()
-    tvs = TrainValidationSplit(estimator=Pipeline(stages=stages + [lr]), estimatorParamMaps=grid,
-                               evaluator=RegressionEvaluator(metricName="mae"),
-                               trainRatio=0.8, seed=seed)
-    return tvs.fit(feats).bestModel
+    folds = CrossValidator(estimator=Pipeline(stages=stages + [lr]), estimatorParamMaps=grid,
+                           evaluator=RegressionEvaluator(metricName="rmse"), numFolds=4, seed=seed)
+    return folds.fit(feats).bestModel
 
 
 def score_listings(model, listings: DataFrame) -> DataFrame:
-    feats = (listing_features(listings)
-             .where(F.col("model_year").isNotNull() & F.col("car_brand").isNotNull())
-             .withColumn("make_model", F.concat_ws("|", "car_brand", F.coalesce("car_name", F.lit("")))))
-    pred = model.transform(feats)
+    """Every listing with a fair price."""
+    pred = model.transform(listing_features(listings))
     return pred.select("code", "car_brand", "car_name", "year", "mileage", "price",
                        F.round(F.exp("prediction")).cast("long").alias("fair_price"))
 
@@ -180,21 +179,25 @@ def listing_price_model(listings: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- views forecast
 
 
-def views_forecast(views: DataFrame, forecast_date=None, history_days: int = 14,
-                   alpha: float = 0.3) -> DataFrame:
+def views_forecast(views: DataFrame, forecast_date=None, history_days: int = 28,
+                   alpha: float = 0.05) -> DataFrame:
     """Next-day views per ad: an exponentially weighted level of daily views.
 
     Hourly counts are summed to days; each ad's last ``history_days`` days
     before ``forecast_date`` (missing days count 0) are weighted
     alpha * (1 - alpha)^k, k = days back - 1, and normalised.  Without a date
-    the forecast is for the day after the latest day in the history.
+    the forecast is for the day after the last busy day: one with at least a
+    tenth of the site's median daily views, so that stray times in the future
+    do not move it.
     """
     kept = views.where(F.col("ad_id").isNotNull() & F.col("timestamp").isNotNull())
     hourly = kept.groupBy("ad_id", F.date_trunc("hour", "timestamp").alias("hour")) \
         .agg(F.count(F.lit(1)).alias("n"))
     daily = hourly.groupBy("ad_id", F.to_date("hour").alias("d")).agg(F.sum("n").alias("n"))
     if forecast_date is None:
-        target = F.date_add(daily.select(F.max("d")).scalar(), 1)
+        site = daily.groupBy("d").agg(F.sum("n").alias("n"))
+        usual = site.select(F.percentile_approx("n", 0.5)).scalar()
+        target = F.date_add(site.where(F.col("n") * 10 >= usual).select(F.max("d")).scalar(), 1)
     else:
         target = F.to_date(F.lit(str(forecast_date)[:10]))
     recent = daily.select("ad_id", "n", F.date_diff(target, F.col("d")).alias("back")) \
