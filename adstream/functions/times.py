@@ -55,7 +55,3 @@ def listing_time(text: Column) -> Column:
     """Listing time text as a UTC timestamp, NULL for any other form."""
     return F.when(text.rlike(LISTING_TIME),
                   F.try_to_timestamp(text, F.lit("yyyy-M-d H:m:s")))
-
-
-def utc_date(ts: Column) -> Column:
-    return F.to_date(ts)

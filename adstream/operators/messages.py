@@ -60,19 +60,19 @@ def reject_reason(value: Column, v: Column, obj: Column) -> Column:
 
 
 def with_reject_reason(messages: DataFrame, keep: list[str]) -> DataFrame:
-    p = parsed(messages, keep + ["value"])
+    p = parsed(messages, list(dict.fromkeys([*keep, "value"])))
     return p.select(*keep, reject_reason(F.col("value"), F.col("_v"), F.col("_obj")).alias("reason"))
 
 
 def malformed_event_messages(messages: DataFrame) -> DataFrame:
-    """Distinct messages that do not decode, with the first reason.
+    """Distinct messages that do not decode, with their value and the first reason.
 
     The reason depends only on the payload and copies are identical, so it is
     computed per delivery and the failing rows alone are deduplicated: only
     malformed messages reach the shuffle.
     """
-    checked = with_reject_reason(messages, MESSAGE_ID)
-    return checked.where(F.col("reason").isNotNull()).distinct()
+    checked = with_reject_reason(messages, [*MESSAGE_ID, "value"])
+    return checked.where(F.col("reason").isNotNull()).dropDuplicates(MESSAGE_ID)
 
 
 def dedupe_redelivered(messages: DataFrame) -> DataFrame:

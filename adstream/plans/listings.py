@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from adstream.operators import listings as L
 from adstream.plans._io import output_folder
 from adstream.sources import tables as T
-from adstream.sources.sinks import replace_atomically, write_quarantine
+from adstream.sources.schemas import MESSAGE_ID
+from adstream.sources.sinks import append_new, replace_atomically
 
 
 def unpack_listing_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,7 +23,7 @@ def listing_message_rejects(spark: SparkSession, tables_dir: str,
     """Rejected listing messages with reason and raw value, in a quarantine table."""
     rejects = L.listing_message_rejects(T.listing_messages(spark, tables_dir), with_value=True)
     path = output_folder(spark, "listing_message_rejects", output_dir) + "/quarantine"
-    write_quarantine(rejects, path)
+    append_new(rejects, path, MESSAGE_ID)
     return spark.read.parquet(path).select("topic", "partition", "offset", "reason")
 
 

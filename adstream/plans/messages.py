@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adstream.functions.times import DEFAULT_LOOKBACK, cutoff
 from adstream.operators import ctr as C
 from adstream.operators import messages as M
 from adstream.plans._io import output_folder
 from adstream.sources import tables as T
-from adstream.sources.sinks import write_quarantine
+from adstream.sources.schemas import MESSAGE_ID
+from adstream.sources.sinks import append_new
 
 
 def decode_ad_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,11 +23,13 @@ def decode_ad_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def malformed_event_messages(spark: SparkSession, tables_dir: str,
                              output_dir: str | None = None) -> DataFrame:
-    """Quarantine list of undecodable messages, written to ``<output>/quarantine``."""
+    """Quarantine list of undecodable messages, written to ``<output>/quarantine`` with
+    their value, so that they can be replayed.
+    """
     rejects = M.malformed_event_messages(T.event_messages(spark, tables_dir))
     path = output_folder(spark, "malformed_event_messages", output_dir) + "/quarantine"
-    write_quarantine(rejects, path)
-    return spark.read.parquet(path)
+    append_new(rejects, path, MESSAGE_ID)
+    return spark.read.parquet(path).select(*MESSAGE_ID, "reason")
 
 
 def dedupe_redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,10 +54,11 @@ def live_ctr_from_messages(spark: SparkSession, tables_dir: str, as_of=None,
                            lookback=DEFAULT_LOOKBACK) -> DataFrame:
     """The trailing CTR report straight from landed messages.
 
-    Messages are decoded once; the decoded rows feed both sides of the report.
+    Messages are decoded and filtered by event time before redeliveries are
+    removed, so only ids and ads of the reported window are shuffled.
     """
-    decoded = M.decode_ad_events(T.event_messages(spark, tables_dir))
     start = cutoff(as_of, lookback)
-    views = C.since(M.events_of_topic(decoded, "view"), start)
-    clicks = C.since(M.events_of_topic(decoded, "click"), start)
+    recent = C.since(M.decode_events(T.event_messages(spark, tables_dir), MESSAGE_ID), start)
+    once = recent.select("topic", "partition", "offset", "ad_id", "timestamp").distinct()
+    views, clicks = (once.where(F.col("topic") == topic) for topic in ("view", "click"))
     return C.order_report(C.ctr(views, clicks), "CTR")

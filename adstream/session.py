@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -48,15 +47,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{root}/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str | None:
-    """The OS path of a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
-
-
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
@@ -18,13 +19,12 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
        .format(fmt).save(path))
 
 
-def append(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    df.write.mode("append").format(fmt).save(path)
-
-
-def write_quarantine(rejects: DataFrame, path: str) -> None:
-    """Rejected input rows with their reason, kept for inspection and replay."""
-    rejects.write.mode("append").parquet(path)
+def append_new(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows whose ``keys`` are not stored yet, so a rerun adds nothing."""
+    fs, folder, _ = _hadoop_fs(df.sparkSession, path)
+    if fs.exists(folder):
+        df = df.join(df.sparkSession.read.parquet(path).select(*keys), keys, "left_anti")
+    df.write.mode("append").parquet(path)
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -41,8 +41,9 @@ def replace_atomically(spark: SparkSession, df: DataFrame, path: str) -> str:
     The new rows are written to a staging folder beside the table first
     (reading the old table stays valid while they are written); then the old
     folder is renamed aside and the staging folder renamed into place, two
-    metadata operations.  The old version is kept as
-    ``<path>.previous-<id>`` for rollback; removing it is left to the owner.
+    metadata operations.  If the second one fails the old table is put back.
+    The old version is kept as ``<path>.previous-<id>`` for rollback; removing
+    it is left to the owner.
     """
     run = uuid.uuid4().hex
     base = path.rstrip("/")
@@ -50,9 +51,14 @@ def replace_atomically(spark: SparkSession, df: DataFrame, path: str) -> str:
     df.write.mode("errorifexists").parquet(staging)
     fs, target, jvm = _hadoop_fs(spark, base)
     previous = f"{base}.previous-{run}"
-    if fs.exists(target):
-        fs.rename(target, jvm.org.apache.hadoop.fs.Path(previous))
-    fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target)
+    old, new = jvm.org.apache.hadoop.fs.Path(previous), jvm.org.apache.hadoop.fs.Path(staging)
+    had_table = fs.exists(target)
+    if had_table and not fs.rename(target, old):
+        raise OSError(f"the table at {base} cannot be moved aside")
+    if not fs.rename(new, target):
+        if had_table:
+            fs.rename(old, target)
+        raise OSError(f"the new table cannot be moved to {base}")
     return previous
 
 
@@ -69,9 +75,20 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = N
     df.write.jdbc(url, table, mode="append", properties=options)
 
 
-def publish_to_folder(messages: DataFrame, path: str) -> None:
-    """Publish key/value messages to a folder in the broker envelope layout."""
-    messages.write.mode("append").parquet(path)
+def publish_to_folder(messages: DataFrame, path: str, keys: list[str], topic: str = "listings") -> None:
+    """Publish key/value messages to a folder in the broker envelope layout.
+
+    ``keys`` identify a message; one that was published before is left out.
+    Offsets continue after the highest one in the folder.
+    """
+    fs, folder, _ = _hadoop_fs(messages.sparkSession, path)
+    last = (messages.sparkSession.read.parquet(path).agg(F.max("offset")).first()[0] if fs.exists(folder) else None)
+    start = 0 if last is None else last + 1
+    append_new(messages.select(
+        *keys, F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+        F.lit(topic).alias("topic"), F.lit(0).alias("partition"),
+        (F.monotonically_increasing_id() + start).alias("offset"), F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType")), path, keys)
 
 
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:

@@ -125,7 +125,3 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 def distinct_polls(pages: DataFrame) -> DataFrame:
     """One row per poll: a page that landed twice is two identical rows."""
     return pages.distinct()
-
-
-def with_kind(df: DataFrame, kind: str) -> DataFrame:
-    return df.select(F.lit(kind).alias("kind"), *df.columns)

@@ -102,6 +102,8 @@ AD = StructType([StructField("pos", IntegerType()),
 POLL = StructType([StructField("feed_id", StringType()), StructField("poll_seq", LongType())])
 LANDED = StructType([*POLL.fields, StructField("fetched_at", TimestampType()), StructField("ads", ArrayType(AD))])
 MESSAGE = StructType([*POLL.fields, StructField("key", StringType()), StructField("value", StringType())])
+REJECT = StructType([*POLL.fields, StructField("pos", IntegerType()), StructField("code", StringType()),
+                     StructField("reason", StringType())])
 POLL_LISTING = StructType([*POLL.fields, *LISTING_TABLE.fields])
 DRAINED = StructType([StructField("drained", BooleanType())])
 
@@ -218,3 +220,8 @@ def read_messages(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_new_listings(spark: SparkSession, out_dir: str) -> DataFrame:
     return _read_published(spark, out_dir, "listings", POLL_LISTING).select(*L.STORED_COLUMNS)
+
+
+def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """New ads that could not be normalised, with the first field that failed."""
+    return _read_published(spark, out_dir, "quarantine", REJECT)

@@ -234,9 +234,9 @@ def test_new_ads_stream_out_of_order_with_restart(spark):
     order = [[FX4[3], FX4[0]], [FX4[1], FX4[2], FX4[1]], [FX4[5], FX4[4], FX4[6]]]
     for i, polls in enumerate(order):
         _pages(spark, polls).coalesce(1).write.mode("append").parquet(src)
-        SL.new_listings(spark, src, out, f"{work}/checkpoint", lateness="1 hour")
-        SL.new_listings(spark, src, out, f"{work}/checkpoint", lateness="1 hour")
-    SL.drain(spark, src, out)
+        SL.new_listings(spark, src, out, f"{work}/checkpoint")
+        SL.new_listings(spark, src, out, f"{work}/checkpoint")
+    SL.drain(spark, out)
     listings = SL.read_new_listings(spark, out)
     messages = {r["poll_seq"]: [x["code"] for x in json.loads(r["value"])]
                 for r in SL.read_messages(spark, out).collect()}
@@ -244,8 +244,7 @@ def test_new_ads_stream_out_of_order_with_restart(spark):
     want = {k: v for k, v in want.items() if v}
     assert messages == want
     assert listings.count() == sum(len(v) for v in want.values())
-    rejects = spark.read.parquet(f"{out}/quarantine")
-    assert [r["reason"] for r in rejects.collect()] == ["code"]
+    assert [r["reason"] for r in SL.read_rejects(spark, out).collect()] == ["code"]
 
 
 # ---------------------------------------------------------------- message round trip
@@ -290,29 +289,23 @@ def test_unpack_odd_messages(spark):
                        5: "not_json_array"}
 
 
-def test_missing_predecessor_decided_by_watermark(spark):
-    # polls 20 s apart; poll 3 never lands, so poll 4 must be decided as all new
-    # once the watermark (latest fetch time - lateness) passes it
+def test_missing_predecessor_is_settled_by_a_drain_until_it_lands(spark):
     work = tempfile.mkdtemp(prefix="gap-", dir="/tmp")
     src, out = f"{work}/pages", f"{work}/out"
 
-    def polls(seqs):
+    def land(*seqs):
         rows = [("g", s, T(2024, 1, 3, 10, 0) + dt.timedelta(seconds=20 * s),
                  _body([["ad", f"c{s}"], ["ad", "same"]])) for s in seqs]
-        return spark.createDataFrame(rows, schemas.SEARCH_PAGE)
-
-    polls([1, 2, 4, 5]).coalesce(1).write.mode("append").parquet(src)
-    SL.new_listings(spark, src, out, f"{work}/checkpoint", lateness="1 minute")
-    polls(range(6, 20)).coalesce(1).write.mode("append").parquet(src)
-    SL.new_listings(spark, src, out, f"{work}/checkpoint", lateness="1 minute")
-    decided = {r["poll_seq"]: r["batch_id"] for r in spark.read.parquet(f"{out}/decided").collect()}
-    assert 4 in decided and decided[4] >= 0
-    messages = {r["poll_seq"]: [x["code"] for x in json.loads(r["value"])]
+        spark.createDataFrame(rows, schemas.SEARCH_PAGE).coalesce(1).write.mode("append").parquet(src)
+        SL.new_listings(spark, src, out, f"{work}/checkpoint")
+        return {r["poll_seq"]: [x["code"] for x in json.loads(r["value"])]
                 for r in SL.read_messages(spark, out).collect()}
-    assert messages[1] == ["c1", "same"]
-    assert messages[2] == ["c2"]
-    assert messages[4] == ["c4", "same"]
-    assert messages[5] == ["c5"]
+
+    decided = {1: ["c1", "same"], 2: ["c2"], 5: ["c5"]}
+    assert land(1, 2, 4, 5) == decided
+    SL.drain(spark, out)
+    assert land(6) == decided | {4: ["c4", "same"], 6: ["c6"]}
+    assert land(3) == decided | {3: ["c3"], 4: ["c4"], 6: ["c6"]}
 
 
 def test_trailing_text_is_not_json(spark):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from adstream.operators import listings as L
 from adstream.operators import messages as M
 from adstream.operators import pages as G
-from adstream.plans import events, listings
+from adstream.plans import events, listings, messages, pages
 from adstream.sources import tables as T
 from adstream.streaming import events as SE
 from adstream.streaming import listings as SL
@@ -28,22 +28,22 @@ def _land_in_parts(df, folder, parts, run):
 
 def test_ingest_any_landing_order(spark):
     work = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
-    messages = T.event_messages(spark, data_dir("sf0.01"))
+    landed = T.event_messages(spark, data_dir("sf0.01"))
     src = work + "/messages"
-    _land_in_parts(messages, src, 3, lambda: SE.ingest_events(
+    _land_in_parts(landed, src, 3, lambda: SE.ingest_events(
         spark, src, "click", work + "/clicks", work + "/checkpoint"))
     got = SE.read_event_table(spark, work + "/clicks").drop("event_date")
-    expected = M.events_of_topic(M.decode_ad_events(messages), "click")
+    expected = M.events_of_topic(M.decode_ad_events(landed), "click")
     assert spark_rows(got) == spark_rows(expected)
 
 
 def test_ingest_broker_order_with_late_redeliveries(spark):
     work = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
-    messages = T.event_messages(spark, data_dir("sf0.01"))
+    landed = T.event_messages(spark, data_dir("sf0.01"))
     src = work + "/messages"
-    mid = messages.select(F.percentile_approx("timestamp", 0.5)).first()[0]
-    early = messages.where(F.col("timestamp") < F.lit(mid))
-    late = messages.where(F.col("timestamp") >= F.lit(mid))
+    mid = landed.select(F.percentile_approx("timestamp", 0.5)).first()[0]
+    early = landed.where(F.col("timestamp") < F.lit(mid))
+    late = landed.where(F.col("timestamp") >= F.lit(mid))
     # copies of early messages delivered again after the later ones
     again = early.where(F.col("offset") % 5 == 0)
 
@@ -55,7 +55,7 @@ def test_ingest_broker_order_with_late_redeliveries(spark):
         run()
     run()
     got = SE.read_event_table(spark, work + "/views").drop("event_date")
-    expected = M.events_of_topic(M.decode_ad_events(messages), "view")
+    expected = M.events_of_topic(M.decode_ad_events(landed), "view")
     assert spark_rows(got) == spark_rows(expected)
 
 
@@ -87,22 +87,22 @@ def test_upsert_current_with_restarts(spark):
 
 def test_messages_that_land_weeks_late_are_kept(spark):
     work = tempfile.mkdtemp(prefix="late-", dir="/tmp")
-    messages = T.event_messages(spark, data_dir("sf0.01"))
-    src, days = work + "/messages", [d[0] for d in messages.select(F.to_date("timestamp")).distinct().collect()]
+    landed = T.event_messages(spark, data_dir("sf0.01"))
+    src, days = work + "/messages", [d[0] for d in landed.select(F.to_date("timestamp")).distinct().collect()]
     days.sort(reverse=True)  # the newest messages land first
     for part in (days[:10], days[20:], days[10:20], days[:3]):
-        messages.where(F.to_date("timestamp").isin(part)).coalesce(1).write.mode("append").parquet(src)
+        landed.where(F.to_date("timestamp").isin(part)).coalesce(1).write.mode("append").parquet(src)
         SE.dedupe_messages(spark, src, work + "/out", work + "/checkpoint")
-    assert spark_rows(SE.read_deduped(spark, work + "/out")) == spark_rows(T.distinct_messages(messages))
+    assert spark_rows(SE.read_deduped(spark, work + "/out")) == spark_rows(T.distinct_messages(landed))
 
 
 def test_new_listings_of_pages_in_any_order(spark):
     """Pages land out of order with a restart and a drain after each landing."""
     work = tempfile.mkdtemp(prefix="pages-", dir="/tmp")
-    pages = T.search_pages(spark, data_dir("sf0.01"))
+    landed = T.search_pages(spark, data_dir("sf0.01"))
     src = work + "/pages"
     listed = lambda p: G.normalize_listings(G.new_page_ads(G.page_ads(p)))
-    for n, piece in enumerate(pages.randomSplit([1.0, 1.0, 1.0], seed=5)):
+    for n, piece in enumerate(landed.randomSplit([1.0, 1.0, 1.0], seed=5)):
         piece.coalesce(1).write.mode("append").parquet(src)
         SL.new_listings(spark, src, work + "/out", work + "/checkpoint")
         SL.drain(spark, work + "/out")
@@ -145,3 +145,17 @@ def test_dedupe_listing_table_in_place(spark):
     # running it again changes nothing
     again = listings.dedupe_stored_listings(spark, data_dir("sf0.01"), table_path=table)
     assert again.count() == src.distinct().count()
+
+
+def test_second_run_into_one_folder_adds_nothing_and_published_messages_load(spark):
+    out, d = tempfile.mkdtemp(prefix="rerun-", dir="/tmp"), data_dir("sf0.01")
+    for job in (messages.malformed_event_messages, pages.listing_rejects, pages.new_listing_messages,
+                listings.listing_message_rejects):
+        folder = f"{out}/{job.__name__}"
+        first = spark_rows(job(spark, d, output_dir=folder))
+        assert spark_rows(job(spark, d, output_dir=folder)) == first
+    kept = spark.read.parquet(f"{out}/malformed_event_messages/quarantine")
+    assert kept.where("value is null and reason != 'no_value'").count() == 0
+    SL.load_listings(spark, f"{out}/new_listing_messages/messages", out + "/table", out + "/bad", out + "/checkpoint")
+    expected = pages.normalize_listings(spark, d).select(*L.STORED_COLUMNS)
+    assert spark_rows(SL.read_listing_table(spark, out + "/table")) == spark_rows(expected)
