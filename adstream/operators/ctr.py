@@ -196,3 +196,28 @@ def hourly_ctr_profile(views: DataFrame, clicks: DataFrame) -> DataFrame:
            .agg(F.count_if(F.col("is_view")).alias("views"),
                 F.count_if(~F.col("is_view")).alias("clicks")))
     return per.withColumn("ctr", F.try_divide(F.col("clicks").cast("double"), F.col("views")))
+
+
+def restatements(decoded: DataFrame) -> DataFrame:
+    """Daily 48-hour figures that late events changed after they were reported.
+
+    ``decoded`` holds one event per message with ``arrived``, its broker time.
+    A report is made at every midnight over the 48 hours before it, so each
+    event belongs to the reports of the next two midnights.
+    """
+    events = decoded.where(F.col("ad_id").isNotNull() & F.col("timestamp").isNotNull()
+                           & F.col("topic").isin("view", "click"))
+    day = F.date_trunc("day", "timestamp")
+    in_reports = events.select("topic", "ad_id", "arrived", F.explode(F.array(
+        *[day + F.expr(f"INTERVAL {n} DAYS") for n in (1, 2)])).alias("report_time"))
+    view, known = F.col("topic") == "view", F.col("arrived") < F.col("report_time")
+    counts = in_reports.groupBy("report_time", "ad_id").agg(
+        F.count_if(view & known).alias("views_reported"), F.count_if(~view & known).alias("clicks_reported"),
+        F.count_if(view).alias("views_final"), F.count_if(~view).alias("clicks_final"))
+    changed = ((F.col("views_reported") != F.col("views_final")) | (F.col("clicks_reported") != F.col("clicks_final")))
+
+    def share(kind: str) -> Column:
+        return F.try_divide(F.col(f"clicks_{kind}").cast("double"), F.col(f"views_{kind}")).alias(f"ctr_{kind}")
+    return counts.where(changed).select(
+        "report_time", "ad_id", "views_reported", "clicks_reported", share("reported"),
+        "views_final", "clicks_final", share("final"))

@@ -162,3 +162,9 @@ def hourly_ctr_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Site-wide views, clicks and CTR by UTC hour of day."""
     views, clicks = _tables(spark, tables_dir)
     return C.hourly_ctr_profile(views, clicks)
+
+
+def ctr_report_at(spark: SparkSession, tables_dir: str, as_of="2024-03-31 00:00:00",
+                  lookback=DEFAULT_LOOKBACK) -> DataFrame:
+    """The click-through report for a given time instead of now, for historical tables."""
+    return C.ctr_report(*_tables(spark, tables_dir), as_of, lookback)

@@ -134,3 +134,10 @@ def uuid_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User tokens seen in more than one letter case, with their rows per table."""
     views, clicks = _tables(spark, tables_dir)
     return E.uuid_case_variants(views, clicks)
+
+
+def recommended_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to ten ads for each user that they have not viewed, by how often others viewed them
+    together with the ads that the user did view.
+    """
+    return V.recommended_ads(T.ad_views(spark, tables_dir))

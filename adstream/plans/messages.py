@@ -62,3 +62,11 @@ def live_ctr_from_messages(spark: SparkSession, tables_dir: str, as_of=None,
     once = recent.select("topic", "partition", "offset", "ad_id", "timestamp").distinct()
     views, clicks = (once.where(F.col("topic") == topic) for topic in ("view", "click"))
     return C.order_report(C.ctr(views, clicks), "CTR")
+
+
+def ctr_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ads whose daily 48-hour figures changed after they were reported, because events arrived
+    late.
+    """
+    landed = T.event_messages(spark, tables_dir).withColumn("arrived", F.col("timestamp"))
+    return C.restatements(M.decode_events(landed, [*MESSAGE_ID, "arrived"]).distinct())
