@@ -168,3 +168,25 @@ def ctr_report_at(spark: SparkSession, tables_dir: str, as_of="2024-03-31 00:00:
                   lookback=DEFAULT_LOOKBACK) -> DataFrame:
     """The click-through report for a given time instead of now, for historical tables."""
     return C.ctr_report(*_tables(spark, tables_dir), as_of, lookback)
+
+
+def _from_database(spark, url, as_of, lookback, driver, num_partitions):
+    """Both event tables since the cutoff, read in parallel ranges of the event time."""
+    start, end = cutoff(as_of, lookback), to_utc(as_of)
+    properties = {"driver": driver} if driver else None
+    return [C.since(T.read_jdbc(spark, url, table, properties=properties, partition_column="timestamp",
+                                lower_bound=start, upper_bound=end, num_partitions=num_partitions), start)
+            for table in ("ad_views", "ad_clicks")]
+
+
+def ctr_report_from_database(spark: SparkSession, url: str, as_of=None, lookback=DEFAULT_LOOKBACK,
+                             driver: str | None = None, num_partitions: int = 8) -> DataFrame:
+    """The click-through report over the tables of a SQL database, given by its JDBC URL."""
+    return C.order_report(C.ctr(*_from_database(spark, url, as_of, lookback, driver, num_partitions)), "CTR")
+
+
+def unique_ctr_report_from_database(spark: SparkSession, url: str, as_of=None, lookback=DEFAULT_LOOKBACK,
+                                    driver: str | None = None, num_partitions: int = 8) -> DataFrame:
+    """The distinct-user report over the tables of a SQL database, given by its JDBC URL."""
+    events = _from_database(spark, url, as_of, lookback, driver, num_partitions)
+    return C.order_report(C.unique_ctr(*events), "CTR_unique_uuid")

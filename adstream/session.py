@@ -47,19 +47,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{root}/{job}/{uuid.uuid4().hex}"
 
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (off-heap, spills to local disk and is
-    checkpointed incrementally) unless the session already chose a provider.
-    A stream restarted from a checkpoint keeps the provider it started with."""
-    current = spark.conf.get(_STATE_PROVIDER, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(_STATE_PROVIDER, ROCKSDB_PROVIDER)
-
-
 def scale_settings(input_bytes: int, total_cores: int,
                    target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
     """Session settings for a run over ``input_bytes`` on ``total_cores`` cores.
@@ -81,6 +68,4 @@ def scale_settings(input_bytes: int, total_cores: int,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
         "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
-        _STATE_PROVIDER: ROCKSDB_PROVIDER,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }

@@ -3,6 +3,7 @@
 import tempfile
 
 from adstream.operators import ctr as C
+from adstream.plans import ctr
 from adstream.sources import tables as T
 from adstream.sources.sinks import append_jdbc
 from tests.conftest import data_dir
@@ -34,6 +35,10 @@ def test_ctr_over_jdbc_equals_parquet(spark):
     expected = C.ctr_report(views, clicks, AS_OF)
     assert sorted(map(tuple, report.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
     assert report.count() > 0
+    jobs = [(ctr.ctr_report_from_database, C.ctr_report), (ctr.unique_ctr_report_from_database, C.unique_ctr_report)]
+    for job, plain in jobs:
+        found = job(spark, url, as_of=AS_OF, driver=props["driver"])
+        assert found.collect() == plain(views, clicks, AS_OF).collect()
 
 
 def test_stream_into_jdbc_table(spark):
