@@ -124,7 +124,7 @@ def fit(docs: DataFrame, per_language: int = 600) -> LanguageModel:
     chosen = (docs.where("lang is not null and text is not null").select("doc_id", "lang")
               .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id")))
               .where(F.col("n") <= per_language).select("doc_id").distinct())
-    texts = docs.where("lang is not null and text is not null").join(chosen, "doc_id", "left_semi")
+    texts = docs.where("lang is not null and text is not null").join(F.broadcast(chosen), "doc_id", "left_semi")
 
     def draw(batch: pa.RecordBatch) -> dict:
         drawn = [np.random.default_rng(len(t)).choice(subwords(t), DRAWN).astype(np.int32).tobytes()
