@@ -76,6 +76,8 @@ PARAGRAPH = r"(?<=[.!?:;])[ \t\r]*\n|\n(?=\s*\p{Lu})|\n[ \t\r]*\n"
 BUCKETS = 1 << 16
 COPIES = 40  # of each notice, with up to three in ten words missing
 CONFIRMED = 0.8
+# Bounds of the confidence asked for; one odd paragraph must not shut out notices, which are compared anyway.
+LEAST_CONFIDENCE, MOST_CONFIDENCE = 0.5, 0.9
 
 
 def _words(text: Column) -> Column:
@@ -155,7 +157,7 @@ def fit(docs: DataFrame, background: int = 1000, max_mistaken: float = 0.001) ->
     spark = docs.sparkSession
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(background).distinct()
     checkpoint_root(spark)
-    ordinary = (paragraphs(docs.join(chosen, "doc_id", "left_semi")).where(similarity(F.col("text")) < CONFIRMED)
+    ordinary = (paragraphs(docs.join(F.broadcast(chosen), "doc_id", "left_semi")).where(similarity(F.col("text")) < CONFIRMED)
                 .select(F.lit(0.0).alias("label"), _words(F.col("text")).alias("words"),
                         (F.pmod(F.xxhash64("text"), F.lit(2)) == 0).alias("trained")).checkpoint())
     examples = _worn_notices(spark).unionByName(ordinary.where("trained").drop("trained"))
@@ -164,7 +166,7 @@ def fit(docs: DataFrame, background: int = 1000, max_mistaken: float = 0.001) ->
     known = 1 - F.get(vector_to_array("probability"), F.lit(0))
     mistaken = (classifier.transform(_hashed(ordinary.where("not trained"), F.col("words")))
                 .agg(F.percentile_approx(known, 1 - max_mistaken, 10_000)).first()[0])
-    return LicenceModel(classifier, max(0.5, mistaken or 0.0))
+    return LicenceModel(classifier, min(max(LEAST_CONFIDENCE, mistaken or 0.0), MOST_CONFIDENCE))
 
 
 def scan(docs: DataFrame, model: LicenceModel) -> DataFrame:

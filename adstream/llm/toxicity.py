@@ -105,7 +105,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_toxic: int = 2000, max_unlabelle
 
     def parts(ids: DataFrame, most: int) -> list[np.ndarray]:
         chosen = ids.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).distinct()
-        texts = docs.where("text is not null").join(chosen, "doc_id", "left_semi").select("text")
+        texts = docs.where("text is not null").join(F.broadcast(chosen), "doc_id", "left_semi").select("text")
         rows = map_batches(texts, lambda batch: {"parts": [text_parts(t).tobytes() for t in batch.column(0).to_pylist()]},
                            "parts binary").collect()
         return [np.frombuffer(r.parts, np.int32) for r in rows]

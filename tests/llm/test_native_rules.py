@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from adstream.llm import licenses, quality, sketches
 
@@ -81,7 +82,7 @@ def test_licence_notices(spark, make_docs, odd_rows):
 def test_pairs_of_notices_are_split_like_paragraphs(spark):
     for notices in licenses.NOTICES.values():
         for notice in notices:
-            row = spark.createDataFrame([(notice,)], "text string").select(licenses.similarity(licenses.F.col("text")))
+            row = spark.createDataFrame([(notice,)], "text string").select(licenses.similarity(F.col("text")))
             assert row.first()[0] == 1.0
 
 
@@ -110,15 +111,14 @@ def test_fingerprints_of_edited_texts(spark, make_docs, odd_rows):
 
 
 def test_sketches_merge(spark):
-    f = sketches.F
-    parts = spark.range(40).select((f.col("id") % 3).alias("part"), f.concat_ws(" ", f.transform(
-        f.sequence(f.lit(0), f.lit(60)), lambda i: (i * 13 + f.col("id") * 7) % 1009)).alias("text"))
-    merged = sketches.merge_groups(parts.select("part", sketches.sketch(f.col("text")).alias("sketch")), ["part"])
+    parts = spark.range(40).select((F.col("id") % 3).alias("part"), F.concat_ws(" ", F.transform(
+        F.sequence(F.lit(0), F.lit(60)), lambda i: (i * 13 + F.col("id") * 7) % 1009)).alias("text"))
+    merged = sketches.merge_groups(parts.select("part", sketches.sketch(F.col("text")).alias("sketch")), ["part"])
     for row in merged.collect():
-        texts = parts.where(f.col("part") == row.part).select(sketches.sketch(f.col("text"), 10 ** 6)).collect()
+        texts = parts.where(F.col("part") == row.part).select(sketches.sketch(F.col("text"), 10 ** 6)).collect()
         assert row.sketch == sorted({h for t in texts for h in t[0]})[:sketches.SIZE]
     whole = spark.createDataFrame([(" ".join(map(str, range(3000))),)], "text string")
-    estimate = whole.select(sketches.distinct_shingles(sketches.sketch(f.col("text")))).first()[0]
+    estimate = whole.select(sketches.distinct_shingles(sketches.sketch(F.col("text")))).first()[0]
     assert estimate == pytest.approx(2996, rel=0.3)
 
 
