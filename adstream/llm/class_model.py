@@ -167,12 +167,30 @@ class ClassModel:
     item_share: np.ndarray
 
 
+def common_words(counts: DataFrame) -> tuple[list[bytes], np.ndarray]:
+    """END and at most ``COMMON`` words, the most frequent first, with their counts.
+
+    Words are first numbered by the size of their count, in steps of a few per
+    cent, so that only the chosen ones and a few hundred sums reach the driver.
+    """
+    words, size = counts.where(F.col("word") != END), F.floor(16 * F.log2("count"))
+    sums = sorted(map(tuple, words.groupBy(size).count().collect()), reverse=True)
+    taken, least = 0, None
+    for level, n in sums:
+        taken += n
+        if taken > COMMON:
+            break
+        least = level
+    chosen = words.where(size >= least if least is not None else F.lit(False)).select("word", "count").toArrow()
+    found = sorted(zip(chosen["count"].to_pylist(), chosen["word"].to_pylist()), key=lambda x: (-x[0], x[1]))
+    ends = counts.where(F.col("word") == END).agg(F.sum("count")).first()[0] or 0
+    return [END, *(w for _, w in found)], np.array([ends, *(n for n, _ in found)], np.int64)
+
+
 def fit(docs: DataFrame, counts: DataFrame) -> ClassModel:
     """Train on ``docs``, whose words were counted before."""
-    top = counts.where(F.col("word") != END).orderBy(F.desc("count"), "word").limit(COMMON).collect()
+    words, known = common_words(counts)
     totals = counts.groupBy("ending").agg(F.sum("count"), F.count(F.lit(1))).collect()
-    ends = counts.where(F.col("word") == END).agg(F.sum("count")).first()[0] or 0
-    words, known = [END, *(bytes(r.word) for r in top)], np.array([ends, *(r["count"] for r in top)], np.int64)
     frequent = min(FREQUENT, len(words))
     tokens, types = np.zeros(ENDINGS), np.zeros(ENDINGS)
     for e, n, v in totals:
