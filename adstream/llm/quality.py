@@ -1,20 +1,25 @@
 """Quality rules whose thresholds carry a guarantee.
 
 A document is measured by simple ratios (symbols per word, repeated phrases,
-repeated lines, exclamation marks).  Cutoffs for them are learned from
-labelled documents: for every stratum and ratio, each cutoff of a fixed grid
-is tested against the hypothesis that it rejects more than the allowed share
-of good documents, by the exact binomial tail.  The error level is divided by
-the number of tests, and the allowed share by the number of ratios, so with
-the stated confidence no stratum loses more than ``max_false_rejection`` of
-its good documents to the learned rules, whichever cutoffs are chosen.  Of the
-cutoffs that pass, the one that best separates bad from good is used; where
-none passes (too few labels, or a new stratum), the ratio rejects nothing.
+repeated lines, exclamation marks) and rejected if any is over its cutoff.
+The cutoffs of each stratum are learned from labelled documents.  The bad ones
+alone set a path from no cutoff at all to ever stricter ones, so it does not
+depend on the good ones.  Along it, each rule as a whole is tested against the
+hypothesis that it rejects more than the allowed share of good documents, by
+the exact binomial tail, up to the first rule that fails.  Tests in such a
+fixed order need no correction for their number; only the number of strata
+divides the error level.  So with the stated confidence no stratum loses more
+than ``max_false_rejection`` of its good documents to the learned rules,
+whichever is chosen.  Of the rules that pass, the one that best separates bad
+from good is used; where none passes (too few labels, or a new stratum), the
+ratios reject nothing.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,36 +96,63 @@ def binomial_tail(k: int, n: int, rate: float) -> float:
                         + i * math.log(rate) + (n - i) * math.log1p(-rate)) for i in range(k + 1))
 
 
+def _path(bad: Counter[tuple[int, ...]]) -> Iterator[tuple[int, ...]]:
+    """Ever stricter rules, each a place in ``CUTOFFS`` for every ratio.
+
+    Each step tightens the ratio that catches the most further bad documents
+    for each place it moves; the path ends when no ratio catches any more.
+    """
+    rule = (len(CUTOFFS),) * len(RATIOS)  # no cutoff
+    while True:
+        bad = Counter({levels: n for levels, n in bad.items() if not _rejects(rule, levels)})
+        best, step = 0.0, rule
+        for ratio, place in enumerate(rule):
+            at_level: Counter[int] = Counter()
+            for levels, n in bad.items():
+                at_level[levels[ratio]] += n
+            caught = 0
+            for to in range(place - 1, -1, -1):
+                caught += at_level[to + 1]
+                if caught / (place - to) > best:
+                    best, step = caught / (place - to), (*rule[:ratio], to, *rule[ratio + 1:])
+        if step == rule:
+            return
+        rule = step
+        yield rule
+
+
+def _rejects(rule: tuple[int, ...], levels: tuple[int, ...]) -> bool:
+    return any(level > place for level, place in zip(levels, rule))
+
+
 def fit_cutoffs(labelled: DataFrame, max_false_rejection: float = 0.04,
                 error: float = 0.05) -> Cutoffs:
     """Learn cutoffs from rows (stratum, measures, good).
 
-    Only counts per stratum, ratio and cutoff reach the driver.  Rows that the
-    base rules reject, and rows without a label, play no part.
+    Only counts per stratum and combination of levels reach the driver; a
+    ratio's level is the number of ``CUTOFFS`` it is over.  Rows that the base
+    rules reject, and rows without a label, play no part.
     """
     m = F.col("measures")
     rows = labelled.where(~base_failed(m) & F.col("good").isNotNull())
-    over = [F.count_if(ratio > cutoff).alias(f"{name} {n}")
-            for name, ratio in _ratios(m).items() for n, cutoff in enumerate(CUTOFFS)]
-    counts: dict[tuple[str, bool], dict] = {
-        (r["stratum"], r["good"]): r.asDict()
-        for r in rows.groupBy("stratum", "good").agg(F.count(F.lit(1)).alias("rows"), *over).collect()}
-    strata = {s for s, _ in counts}
-    level = error / max(1, len(strata) * len(RATIOS) * len(CUTOFFS))
-    found: Cutoffs = {}
-    for stratum in strata:
-        good, bad = counts.get((stratum, True)), counts.get((stratum, False))
-        if not good or not bad:
-            continue
-        for name in RATIOS:
-            def gain(n: int) -> float:
-                return bad[f"{name} {n}"] / bad["rows"] - good[f"{name} {n}"] / good["rows"]
-            safe = [n for n in range(len(CUTOFFS))
-                    if binomial_tail(good[f"{name} {n}"], good["rows"], max_false_rejection / len(RATIOS)) <= level]
-            best = max(safe, key=lambda n: (gain(n), n), default=None)
-            if best is not None and gain(best) > 0:
-                found.setdefault(stratum, {})[name] = CUTOFFS[best]
-    return found
+    levels = [sum(((ratio > cutoff).cast("int") for cutoff in CUTOFFS), F.lit(0)).alias(name)
+              for name, ratio in _ratios(m).items()]
+    counts: dict[str, dict[bool, Counter[tuple[int, ...]]]] = {}
+    for stratum, good, *found, n in rows.groupBy("stratum", "good", *levels).count().collect():
+        counts.setdefault(stratum, {True: Counter(), False: Counter()})[good][tuple(found)] += n
+    chosen: Cutoffs = {}
+    for stratum, by_label in counts.items():
+        good, bad = by_label[True], by_label[False]
+        best = 0.0
+        for rule in _path(bad) if good else ():
+            lost, caught = (sum(n for x, n in c.items() if _rejects(rule, x)) for c in (good, bad))
+            if binomial_tail(lost, good.total(), max_false_rejection) > error / len(counts):
+                break
+            gain = caught / bad.total() - lost / good.total()
+            if gain > best:
+                best = gain
+                chosen[stratum] = {name: CUTOFFS[place] for name, place in zip(RATIOS, rule) if place < len(CUTOFFS)}
+    return chosen
 
 
 def keeps(m: Column, stratum: Column, cutoffs: Cutoffs) -> Column:

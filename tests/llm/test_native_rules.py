@@ -61,6 +61,14 @@ def test_too_few_labels_give_no_cutoff(spark, make_docs, labels):
     assert quality.keep_good(docs, labels([(n, int(n % 2 == 0), 0) for n in range(40)])).count() == 40
 
 
+def test_some_hundred_labels_teach_cutoffs_in_each_of_four_languages(spark, make_docs, labels):
+    chance = random.Random(12)
+    bad = {n for n in range(640) if n // 4 % 5 == 0}
+    docs = make_docs([(n, clean(chance).replace(" ", "### " if n in bad else " "), "abcd"[n % 4]) for n in range(640)])
+    kept = quality.keep_good(docs, labels([(n, int(n not in bad), 0) for n in range(640)]))
+    assert {r.doc_id for r in kept.collect()} == set(range(640)) - bad
+
+
 def test_binomial_tail():
     assert quality.binomial_tail(0, 10, 0.1) == pytest.approx(0.9 ** 10)
     assert quality.binomial_tail(10, 10, 0.3) == pytest.approx(1)
