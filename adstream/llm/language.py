@@ -5,8 +5,13 @@ four bytes of the lower-case text, hashed into a fixed number of buckets.  A
 linear softmax over that average gives the language.  Embeddings and softmax
 are trained together by stochastic gradient descent on a bounded number of
 documents per language.  Part of them is held back to calibrate the
-probabilities (one temperature) and the confidence below which a prediction
-is rejected.
+probabilities (one temperature).
+
+Texts in a language that was not learned should be rejected.  Models that learn
+all but some of the languages show how confident a prediction for such a text
+can be.  The confidence asked for rejects all of these texts, or as many as it
+can while losing at most a stated share of the held-back documents that are
+recognised correctly.
 """
 
 from __future__ import annotations
@@ -28,6 +33,8 @@ LENGTHS = (2, 3, 4)
 DRAWN = 512
 # Bytes whose subwords are held in memory at once.
 CHUNK = 1 << 20
+# Parts of the languages that are left out in turn; up to so many languages are left out one by one.
+LEFT_OUT = 5
 LETTER = regex.compile(r"\p{L}")
 
 
@@ -77,12 +84,10 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def train(examples: list[tuple[str, np.ndarray]], dimensions: int = 16, epochs: int = 30,
-          rate: float = 2.0, max_rejected: float = 0.001, seed: int = 7) -> LanguageModel:
-    """Fit on (language, drawn subwords); every fifth example calibrates."""
+def _learn(examples: list[tuple[str, np.ndarray]], dimensions: int, epochs: int, rate: float,
+           seed: int) -> tuple[LanguageModel, np.ndarray]:
+    """A model without rejection, and the confidence of its right predictions for held-back examples."""
     languages = sorted({lang for lang, _ in examples})
-    if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0))
     rng = np.random.default_rng(seed)
     y = np.array([languages.index(lang) for lang, _ in examples])
     x = np.stack([found for _, found in examples])
@@ -101,16 +106,33 @@ def train(examples: list[tuple[str, np.ndarray]], dimensions: int = 16, epochs:
             for d in range(dimensions):
                 embeddings[:, d] -= np.bincount(x[batch].ravel(), np.repeat(to_embeddings[:, d], DRAWN), BUCKETS)
     model = LanguageModel(languages, (embeddings @ layer).astype(np.float32), bias.astype(np.float64))
-    if held.any():
-        logits, right = model.weights[x[held]].mean(axis=1) + bias, y[held]
-
-        def loss(temperature: float) -> float:
-            return -np.log(softmax(logits / temperature)[np.arange(len(right)), right] + 1e-12).mean()
-        model.temperature = min(np.geomspace(0.2, 5, 30), key=loss)
-        p = softmax(logits / model.temperature)
-        sure = p.max(axis=1)[p.argmax(axis=1) == right]
-        if len(sure):
-            model.min_confidence = min(0.5, float(np.quantile(sure, max_rejected)))
+    if not held.any():
+        return model, np.zeros(0)
+    logits, right = model.weights[x[held]].mean(axis=1) + bias, y[held]
+
+    def loss(temperature: float) -> float:
+        return -np.log(softmax(logits / temperature)[np.arange(len(right)), right] + 1e-12).mean()
+    model.temperature = min(np.geomspace(0.2, 5, 30), key=loss)
+    p = softmax(logits / model.temperature)
+    return model, p.max(axis=1)[p.argmax(axis=1) == right]
+
+
+def train(examples: list[tuple[str, np.ndarray]], dimensions: int = 16, epochs: int = 30,
+          rate: float = 2.0, max_rejected: float = 0.001, seed: int = 7) -> LanguageModel:
+    """Fit on (language, drawn subwords); every fifth example calibrates."""
+    if not examples:
+        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0))
+    model, sure = _learn(examples, dimensions, epochs, rate, seed)
+    if len(sure) and len(model.languages) > 1:
+        highest = 0.0  # confidence in a text of a language left out
+        for part in range(min(LEFT_OUT, len(model.languages))):
+            left_out = set(model.languages[part::LEFT_OUT])
+            others, _ = _learn([e for e in examples if e[0] not in left_out], dimensions, epochs, rate, seed)
+            for lang, found in examples:
+                if lang in left_out:
+                    logits = others.weights[found].mean(axis=0) + others.bias
+                    highest = max(highest, float(softmax(logits / others.temperature).max()))
+        model.min_confidence = min(float(np.nextafter(highest, 2)), float(np.quantile(sure, max_rejected, method="lower")))
     return model
 
 

@@ -33,6 +33,12 @@ def test_languages_of_unseen_texts(spark, make_docs, texts, odd_rows):
     assert kept.count() >= 297 and kept.where("text is null").count() == 0 and "row" in kept.columns
 
 
+def test_texts_in_a_language_that_was_not_learned_are_rejected(spark, make_docs, texts):
+    model = language.fit(make_docs([t for t in texts if t[2] != "cc"]))
+    assert language.keep_recognised(make_docs([t for t in texts if t[2] == "cc"]), model).count() <= 5
+    assert language.keep_recognised(make_docs([t for t in texts if t[2] != "cc"]), model).count() >= 190
+
+
 def test_language_without_examples(spark, make_docs):
     model = language.fit(make_docs([]))
     assert [tuple(r) for r in language.predict(make_docs([(1, "text")]), model).collect()] == [(1, "und", 0.0, False)]
