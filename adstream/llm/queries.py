@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstream.llm import (class_model, language, licenses, near_duplicates, packing, pieces, quality,
-                          sketches, token_counts, toxicity)
+                          sharding, sketches, token_counts, toxicity)
 from adstream.llm.texts import documents
+from adstream.session import run_folder
 
 
 def _tokenizer(name: str) -> str:
@@ -78,3 +79,10 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
     return near_duplicates.near_duplicate_groups(documents(spark, tables_dir))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in 40 shards of near-equal bytes."""
+    placed = sharding.shard(documents(spark, tables_dir), shards=40, map_folder=run_folder(spark, "shard_map"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                         F.col("position").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
