@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adstream.operators import listings as L
+from adstream.operators import similar
 from adstream.plans._io import output_folder
 from adstream.sources import tables as T
 from adstream.sources.schemas import MESSAGE_ID
@@ -79,3 +80,8 @@ def listing_time_on_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     last price.
     """
     return L.listing_time_on_market(T.ad_listings(spark, tables_dir))
+
+
+def similar_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each current listing, the five others of its make and model closest in price."""
+    return similar.similar_listings(T.ad_listings(spark, tables_dir))
