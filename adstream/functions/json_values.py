@@ -29,14 +29,15 @@ END = "end of text"
 def parse(text: Column) -> Column:
     """VARIANT of a JSON text, NULL when the text is not one complete JSON value."""
     closed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))
-    return F.when(F.try_variant_get(closed, "$[1]", "string") == END, F.try_variant_get(closed, "$[0]", "variant"))
+    one_value = (F.try_variant_get(closed, "$[1]", "string") == END) & F.try_variant_get(closed, "$[2]", "variant").isNull()
+    return F.when(one_value, F.try_variant_get(closed, "$[0]", "variant"))
 
 
 def parse_struct(text: Column, schema: StructType, options: dict) -> Column:
     """One complete JSON object as ``schema``, NULL for anything else."""
     closed = ArrayType(StructType([*schema.fields, StructField(END, StringType())]))
     items = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":"{END}"}}]')), closed, options)
-    return F.when(text_is_object(text) & (F.get(items, F.lit(1))[END] == END), F.get(items, F.lit(0)))
+    return F.when(text_is_object(text) & (F.size(items) == 2) & (F.get(items, F.lit(1))[END] == END), F.get(items, F.lit(0)))
 
 
 def json_type(v: Column) -> Column:

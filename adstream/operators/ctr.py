@@ -67,7 +67,11 @@ def order_report(report: DataFrame, ratio_col: str) -> DataFrame:
 
 def ctr(views: DataFrame, clicks: DataFrame) -> DataFrame:
     """views, clicks and clicks/views per viewed ad (inputs already filtered)."""
-    tagged = _tagged(views, clicks, ["ad_id"])
+    return ctr_of_events(_tagged(views, clicks, ["ad_id"]))
+
+
+def ctr_of_events(tagged: DataFrame) -> DataFrame:
+    """The same from one table of events with ``is_view``; it holds no clicks with a NULL ad."""
     per_ad = tagged.groupBy("ad_id").agg(
         F.count_if(F.col("is_view")).alias("count_view"),
         F.count_if(~F.col("is_view")).alias("clicks"))

@@ -23,12 +23,18 @@ def payload(value: Column) -> Column:
 
 def parsed(messages: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns plus the parsed payload ``_v`` and ``_obj`` (it is a
-    JSON object).  Parsed once here so later expressions only read fields."""
+    JSON object).
+
+    Later expressions only read fields.  The one-element ``inline`` keeps it
+    so: the optimiser would copy the parse into every use within a filter, but
+    moves no filter on its output below it.
+    """
     text = F.col("value").cast("string")
     return (messages.select(*keep, text.alias("_text"))
             .select(*keep, J.parse(F.col("_text")).alias("_v"),
                     J.text_is_object(F.col("_text")).alias("_starts_obj"))
-            .select(*keep, "_v", (F.col("_v").isNotNull() & F.col("_starts_obj")).alias("_obj")))
+            .select(*keep, F.inline(F.array(F.struct(
+                "_v", (F.col("_v").isNotNull() & F.col("_starts_obj")).alias("_obj"))))))
 
 
 def event_fields(v: Column, obj: Column) -> list[Column]:

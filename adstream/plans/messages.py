@@ -60,8 +60,9 @@ def live_ctr_from_messages(spark: SparkSession, tables_dir: str, as_of=None,
     start = cutoff(as_of, lookback)
     recent = C.since(M.decode_events(T.event_messages(spark, tables_dir), MESSAGE_ID), start)
     once = recent.select("topic", "partition", "offset", "ad_id", "timestamp").distinct()
-    views, clicks = (once.where(F.col("topic") == topic) for topic in ("view", "click"))
-    return C.order_report(C.ctr(views, clicks), "CTR")
+    is_view = F.col("topic") == "view"
+    counted = once.where(is_view | ((F.col("topic") == "click") & F.col("ad_id").isNotNull()))
+    return C.order_report(C.ctr_of_events(counted.select("ad_id", is_view.alias("is_view"))), "CTR")
 
 
 def ctr_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
 TABLES = ["ad_views", "ad_clicks", "event_messages", "search_pages", "listing_messages",
-          "ad_listings"]
+          "ad_listings", "listing_ads"]
 
 
 def data_dir(sf: str) -> str:
@@ -38,6 +38,7 @@ def spark():
          .config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.checkpoint.dir", work + "/checkpoints")
+         .config("spark.sql.maxMetadataStringLength", "100000")  # plans are read by tests
          .config("spark.sql.warehouse.dir", work + "/warehouse")
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")

@@ -3,7 +3,10 @@ batch plans, and the number of shuffles of the main reports."""
 
 import pytest
 
+from adstream.functions.json_values import END
+from adstream.operators import messages as M
 from adstream.plans import ctr, events, listings, messages, pages
+from adstream.sources import tables as T
 from tests.conftest import data_dir
 
 AS_OF = "2024-03-31 00:00:00"
@@ -61,3 +64,13 @@ def test_message_dedupe_is_a_hash_aggregate(spark):
 def test_pages_are_parsed_once_for_new_ads(spark):
     plan = _plan(pages.new_page_ads(spark, data_dir("sf0.01")))
     assert plan.count("FileScan parquet") == 1
+
+
+@pytest.mark.parametrize("job", [
+    lambda s, d: messages.late_event_messages(s, d), lambda s, d: messages.ctr_restatements(s, d),
+    lambda s, d: messages.live_ctr_from_messages(s, d, as_of=AS_OF),
+    lambda s, d: M.malformed_event_messages(T.event_messages(s, d))])
+def test_messages_are_parsed_once_under_filters(spark, job):
+    plan = job(spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    parsing = [line for line in plan.splitlines() if END in line]
+    assert len(parsing) == 1 and "Project" in parsing[0]

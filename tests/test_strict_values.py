@@ -15,7 +15,8 @@ EVENT = '{"ad_id": 1, "timestamp": "2024-03-01T10:00:00", "uuid": "u"}'
 
 @pytest.mark.parametrize("value, reason", [
     (EVENT, None), (f" {EVENT}\n", None), (f"{EVENT}{EVENT}", "not_json"), (f"{EVENT} junk }}", "not_json"),
-    (f"{EVENT},{EVENT}", "not_json"), (f"[{EVENT}]", "not_json"), ("", "not_json"), (None, "no_value"),
+    (f"{EVENT},{EVENT}", "not_json"), (f'{EVENT},"end of text"', "not_json"), (f'{EVENT},"end of text",null', "not_json"),
+    (f"[{EVENT}]", "not_json"), ("", "not_json"), (None, "no_value"),
     (EVENT.replace('"uuid"', '"ad_id": 2, "uuid"'), None), (EVENT.replace("10:00:00", r"10:00:00\n"), "timestamp")])
 def test_event_messages(spark, value, reason):
     ensure_utc(spark)
@@ -39,7 +40,7 @@ PAGE = '{"data": {"ads": [{"type": "ad", "detail": {"code": "a"}}]}}'
 
 @pytest.mark.parametrize("body, readable", [
     (PAGE, True), (f"\n{PAGE} ", True), (PAGE + PAGE, False), (PAGE + " junk }", False), (f"[{PAGE}]", False),
-    (PAGE[:-1], False), ("<html>", False), ("", False), (None, False)])
+    (PAGE[:-1], False), (PAGE + ',{"end of text":"end of text"}', False), ("<html>", False), ("", False), (None, False)])
 def test_search_pages(spark, body, readable):
     df = spark.createDataFrame([("f", 1, None, body)], schemas.SEARCH_PAGE)
     items = G.page_items(df).first()["items"]
