@@ -122,3 +122,26 @@ def store_new_listings(spark: SparkSession, tables_dir: str,
     """
     out = _new_listings(spark, tables_dir, "store_new_listings", output_dir)
     return SL.read_new_listings(spark, out)
+
+
+def publish_and_load_listings(spark: SparkSession, tables_dir: str,
+                              output_dir: str | None = None) -> DataFrame:
+    """New listings sent through the topic: one job publishes them after the messages that are there
+    already, another starts at the topic's end and stores what comes after.
+    """
+    out = output_folder(spark, "publish_and_load_listings", output_dir)
+    topic = [table_path(tables_dir, "listing_messages"), out + "/topic"]
+
+    def load():
+        SL.load_topic_from_end(spark, topic, out + "/listings", out + "/quarantine", out + "/loader")
+
+    def publish():
+        SL.publish_new_listings(spark, table_path(tables_dir, "search_pages"), topic, out + "/publisher",
+                                out + "/publisher_checkpoint")
+    load()  # from here on the loader knows where the topic ended
+    _twice(publish)
+    # the landed table is complete: polls still waiting for a predecessor
+    # that never landed are published now
+    SL.ListingTopic(spark, topic, out + "/publisher").drain()
+    _twice(load)
+    return SL.read_listing_table(spark, out + "/listings")

@@ -46,10 +46,25 @@ def ad_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ad_listings")
 
 
+def _hadoop(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop(spark, path)
+    return fs.exists(p)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that streams will read before anything has landed in it."""
+    fs, p = _hadoop(spark, path)
+    if not fs.exists(p):
+        fs.mkdirs(p)
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _hadoop(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
@@ -65,8 +80,9 @@ def read_stream(spark: SparkSession, path: str, schema,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed table read as a stream of new files, with a fixed schema.
 
-    ``path`` is a folder that receives new Parquet files, or a single file
-    (read through its folder with a file-name filter).
+    ``path`` is a folder that receives new Parquet files, also in folders
+    within it, or a single file (read through its folder with a file-name
+    filter).
     """
     ensure_utc(spark)
     reader = spark.readStream.schema(schema)
@@ -75,7 +91,7 @@ def read_stream(spark: SparkSession, path: str, schema,
     if _is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder or "/")
-    return reader.parquet(path)
+    return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, *,

@@ -1,9 +1,9 @@
 """Streaming jobs over click and view traffic.
 
-A message is identified by (topic, partition, offset).  The ids of stored
-messages are kept in a table of their own, and each micro-batch stores only
-messages whose ids are not in it, so messages may land in any order, however
-late, and be delivered any number of times.
+A message is identified by (topic, partition, offset).  The ranges of offsets
+that were stored are kept, and each micro-batch stores only messages outside
+them, so messages may land in any order, however late, and be delivered any
+number of times.
 
 Windowed counts keep no streaming state either: each micro-batch is aggregated
 on its own and added to a table with one row per window, so late rows count in
@@ -24,8 +24,9 @@ from adstream.operators import messages as M
 from adstream.sources import schemas
 from adstream.sources.sinks import append_jdbc
 from adstream.sources.tables import read_kafka_stream, read_stream
-from adstream.streaming.sinks import (Merge, add_to_merged, merge_batches, once, read_batches, read_merged,
-                                      write_batch)
+from adstream.streaming.seen import Seen
+from adstream.streaming.segments import Merge, Segments
+from adstream.streaming.sinks import read_batches, write_batch
 
 # Files read per micro-batch when a backlog is caught up (None: all available).
 MAX_FILES_PER_TRIGGER = None
@@ -43,9 +44,17 @@ def run_batches(stream: DataFrame, per_batch: Callable[[DataFrame, int], None],
     return query
 
 
-def ids_path(checkpoint: str) -> str:
-    """Where a stream keeps the ids of the messages that it has stored."""
-    return checkpoint.rstrip("/") + "-ids"
+def run_once(stream: DataFrame, per_batch: Callable[[DataFrame, int], None], checkpoint: str,
+             available_now: bool = True) -> StreamingQuery:
+    """Start ``per_batch`` on the messages of every micro-batch that no earlier one had, each once."""
+    seen = Seen(stream.sparkSession, checkpoint.rstrip("/") + "-seen", stream.schema, schemas.MESSAGE_ID)
+
+    def fresh_only(batch: DataFrame, batch_id: int) -> None:
+        fresh = seen.fresh(batch, batch_id).persist()
+        per_batch(fresh, batch_id)
+        seen.add(fresh, batch_id)
+        fresh.unpersist()
+    return run_batches(stream, fresh_only, checkpoint, available_now)
 
 
 EVENT_TABLE = StructType([*schemas.AD_EVENT.fields, StructField("event_date", DateType())])
@@ -60,10 +69,10 @@ def store_events(stream: DataFrame, topic: str, table_path: str, checkpoint: str
     event; NULL times go to the default partition), so reports over a time
     window prune by date.
     """
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = M.decode_events(once(batch, ids_path(checkpoint), batch_id, schemas.MESSAGE_ID))
+    def per_batch(fresh: DataFrame, batch_id: int) -> None:
+        rows = M.decode_events(fresh)
         write_batch(rows.withColumn("event_date", F.to_date("timestamp")), table_path, batch_id, ["event_date"])
-    return run_batches(stream.where(F.col("topic") == topic), per_batch, checkpoint, available_now)
+    return run_once(stream.where(F.col("topic") == topic), per_batch, checkpoint, available_now)
 
 
 def ingest_events(spark: SparkSession, messages_path: str, topic: str, table_path: str,
@@ -98,20 +107,16 @@ def ingest_events_to_jdbc(spark: SparkSession, messages_path: str, topic: str, u
     """
     stream = read_stream(spark, messages_path, schemas.ENVELOPE, MAX_FILES_PER_TRIGGER)
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = once(batch, ids_path(checkpoint), batch_id, schemas.MESSAGE_ID)
+    def per_batch(fresh: DataFrame, batch_id: int) -> None:
         append_jdbc(M.decode_events(fresh), url, table, properties)
-    return run_batches(stream.where(F.col("topic") == topic), per_batch, checkpoint, available_now)
+    return run_once(stream.where(F.col("topic") == topic), per_batch, checkpoint, available_now)
 
 
 def dedupe_messages(spark: SparkSession, messages_path: str, out_path: str, checkpoint: str,
                     available_now: bool = True) -> StreamingQuery:
     """Pass each landed message on once."""
     stream = read_stream(spark, messages_path, schemas.ENVELOPE, MAX_FILES_PER_TRIGGER)
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(once(batch, ids_path(checkpoint), batch_id, schemas.MESSAGE_ID), out_path, batch_id)
-    return run_batches(stream, per_batch, checkpoint, available_now)
+    return run_once(stream, lambda fresh, batch_id: write_batch(fresh, out_path, batch_id), checkpoint, available_now)
 
 
 def read_deduped(spark: SparkSession, out_path: str) -> DataFrame:
@@ -136,12 +141,9 @@ def _summed(counts: DataFrame) -> DataFrame:
 
 def _merged_table(stream: DataFrame, per_row: Callable[[DataFrame], DataFrame], schema: StructType, merge: Merge,
                   table_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    """Add each micro-batch to a table with one row per key; a run that ends leaves it merged."""
-    query = run_batches(stream, lambda batch, n: add_to_merged(per_row(batch), table_path, n, merge), checkpoint,
-                        available_now)
-    if available_now:
-        merge_batches(stream.sparkSession, table_path, schema, merge)
-    return query
+    """Add each micro-batch to a table with one row per key."""
+    table = Segments(stream.sparkSession, table_path, schema, merge)
+    return run_batches(stream, lambda batch, n: table.add(per_row(batch), n), checkpoint, available_now)
 
 
 VIEW_COUNTS = StructType([
@@ -159,7 +161,7 @@ def views_per_window(spark: SparkSession, views_path: str, table_path: str, chec
 
 def read_views_per_window(spark: SparkSession, table_path: str) -> DataFrame:
     end = F.col("window_start") + F.expr(f"INTERVAL {WINDOW}")
-    return (read_merged(spark, table_path, VIEW_COUNTS, _summed)
+    return (Segments(spark, table_path, VIEW_COUNTS, _summed).read()
             .select("window_start", end.alias("window_end"), "ad_id", "views"))
 
 
@@ -177,7 +179,7 @@ def ctr_per_window(spark: SparkSession, views_path: str, clicks_path: str, table
 
 
 def read_ctr_per_window(spark: SparkSession, table_path: str) -> DataFrame:
-    return (read_merged(spark, table_path, CTR_COUNTS, _summed).where(F.col("views") > 0)
+    return (Segments(spark, table_path, CTR_COUNTS, _summed).read().where(F.col("views") > 0)
             .withColumn("ctr", F.col("clicks").cast("double") / F.col("views")))
 
 
@@ -205,5 +207,5 @@ def active_users_hourly(spark: SparkSession, views_path: str, table_path: str,
 
 
 def read_active_users_hourly(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_merged(spark, table_path, USER_SKETCHES, _united).select(
+    return Segments(spark, table_path, USER_SKETCHES, _united).read().select(
         "hour", F.hll_sketch_estimate("sketch").cast(DoubleType()).alias("users_approx"))

@@ -6,15 +6,21 @@
                     one message per poll.
 
 New-ad detection compares poll s of a feed with poll s - 1.  Pages land in any
-order, so every landed poll is stored with its ads.  A poll is decided in the
-micro-batch that completes the pair, whichever of the two lands last.  Polls
-whose predecessor has not landed are left open; ``drain`` treats all their ads
-as new.  If a predecessor lands after that, the stream decides the poll and its
-result takes the place of the drained one.
+order, and a poll is decided in the micro-batch that completes the pair,
+whichever of the two lands last.  A poll's ads are kept only until both its
+neighbours have landed, so a batch reads the edges of each feed, not its past.
+Polls whose predecessor has not landed are left open; ``drain`` treats all
+their ads as new.  If a predecessor lands after that, the stream decides the
+poll and its result takes the place of the drained one.
+
+The messages can also be published to a topic, which takes nothing back: there
+a poll that was published as drained stays as it is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,11 +30,14 @@ from pyspark.sql.types import (ArrayType, BooleanType, DateType, IntegerType, Lo
 from adstream.operators import listings as L
 from adstream.operators import pages as G
 from adstream.sources import schemas
-from adstream.sources.tables import read_kafka_stream, read_stream
+from adstream.sources.tables import folder_exists, read_kafka_stream, read_stream
+from adstream.sources.versions import latest_version, read_version, write_version
 from adstream.streaming import events as SE
-from adstream.streaming.events import ids_path, run_batches
-from adstream.streaming.sinks import (add_to_merged, merge_batches, once, read_batches, read_merged,
-                                      write_batch)
+from adstream.streaming import topics
+from adstream.streaming.events import run_batches, run_once
+from adstream.streaming.seen import Seen
+from adstream.streaming.segments import Segments
+from adstream.streaming.sinks import read_batches, write_batch
 
 LISTING_PARTITION = "listing_date"
 LISTING_TABLE = StructType([*schemas.STORED_LISTING.fields, StructField(LISTING_PARTITION, DateType())])
@@ -45,14 +54,12 @@ def store_listings(stream: DataFrame, table_path: str, quarantine_path: str, che
     Messages that are not a JSON array go to the quarantine table with their
     raw value.  Both writes are idempotent per micro-batch.
     """
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = once(batch, ids_path(checkpoint), batch_id, schemas.MESSAGE_ID).persist()
+    def per_batch(fresh: DataFrame, batch_id: int) -> None:
         rejects = fresh.select(*schemas.MESSAGE_ID, "value", L.message_reject_reason(F.col("value")).alias("reason"))
         rows = _stored(L.unpack(fresh, [])).withColumn(LISTING_PARTITION, F.to_date("time"))
         write_batch(rows, table_path, batch_id, [LISTING_PARTITION])
         write_batch(rejects.where(F.col("reason").isNotNull()), quarantine_path, batch_id)
-        fresh.unpersist()
-    return run_batches(stream, per_batch, checkpoint, available_now)
+    return run_once(stream, per_batch, checkpoint, available_now)
 
 
 def load_listings(spark: SparkSession, messages_path: str, table_path: str,
@@ -78,21 +85,17 @@ def upsert_current(spark: SparkSession, messages_path: str, table_path: str,
                    checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Merge listings into a current-listings table by code as messages arrive.
 
-    A micro-batch writes only its own listings; the table is merged now and
-    then and at the end of a run.  The latest listing is chosen by a total
-    order and merging a row twice changes nothing, so arrival order,
-    redeliveries and replays do not change the result.
+    The latest listing is chosen by a total order and merging a row twice
+    changes nothing, so arrival order, redeliveries and replays do not change
+    the result.
     """
     stream = read_stream(spark, messages_path, schemas.ENVELOPE, SE.MAX_FILES_PER_TRIGGER)
-    query = run_batches(stream, lambda batch, n: add_to_merged(_stored(L.unpack(batch, [])), table_path, n,
-                                                               L.latest_per_code), checkpoint, available_now)
-    if available_now:
-        merge_batches(spark, table_path, schemas.STORED_LISTING, L.latest_per_code)
-    return query
+    table = Segments(spark, table_path, schemas.STORED_LISTING, L.latest_per_code)
+    return run_batches(stream, lambda batch, n: table.add(_stored(L.unpack(batch, [])), n), checkpoint, available_now)
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_merged(spark, table_path, schemas.STORED_LISTING, L.latest_per_code)
+    return Segments(spark, table_path, schemas.STORED_LISTING, L.latest_per_code).read()
 
 
 # ---------------------------------------------------------------- new listings
@@ -106,6 +109,7 @@ REJECT = StructType([*POLL.fields, StructField("pos", IntegerType()), StructFiel
                      StructField("reason", StringType())])
 POLL_LISTING = StructType([*POLL.fields, *LISTING_TABLE.fields])
 DRAINED = StructType([StructField("drained", BooleanType())])
+DRAINED_MESSAGE = StructType([*MESSAGE.fields, StructField("after_batch", LongType())])
 
 
 def polls_with_ads(pages: DataFrame) -> DataFrame:
@@ -145,6 +149,35 @@ def decide(fresh: DataFrame, landed: DataFrame) -> DataFrame:
             .withColumn("seen", F.coalesce("seen", F.array().cast("array<string>"))))
 
 
+class _Polls:
+    """What a stream of landed pages keeps under ``out_dir``: which polls landed, and the ads that open ones still need."""
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.seen = Seen(spark, out_dir + "/seen", LANDED, schemas.POLL_ID)
+        self.open = Segments(spark, out_dir + "/open", LANDED, lambda polls: polls)
+
+    def add(self, fresh: DataFrame, batch_id: int) -> None:
+        """Keep fresh polls, and drop those whose neighbours have both landed."""
+        self.seen.add(fresh, batch_id)
+
+        def still_needed(polls: DataFrame) -> DataFrame:
+            for offset, name in ((-1, "has_previous"), (1, "has_next")):
+                polls = self.seen.with_neighbour(polls, offset, name, batch_id + 1)
+            return polls.where(~F.col("has_next") | (~F.col("has_previous") & (F.col("poll_seq") > 1))).select(LANDED.names)
+        self.open.merge = still_needed
+        self.open.add(fresh, batch_id)
+
+    def without_previous(self, rows: DataFrame) -> DataFrame:
+        """Rows of polls whose predecessor has not landed, but should have."""
+        marked = self.seen.with_neighbour(rows, -1, "has_previous", self.seen.segments.last_batch() + 1)
+        return marked.where(~F.col("has_previous") & (F.col("poll_seq") > 1)).drop("has_previous")
+
+    def waiting(self) -> DataFrame:
+        """Polls that are not decided because their predecessor has not landed."""
+        polls = self.open.before(self.open.last_batch() + 1)
+        return self.without_previous(polls).withColumn("seen", F.array().cast("array<string>"))
+
+
 def _publish(new_ads: DataFrame, out_dir: str, batch_id: int) -> None:
     """Write rejects, one message per poll, and listings."""
     new_ads = G.with_reason(new_ads).persist()
@@ -156,27 +189,25 @@ def _publish(new_ads: DataFrame, out_dir: str, batch_id: int) -> None:
     new_ads.unpersist()
 
 
-def new_listings(spark: SparkSession, pages_path: str, out_dir: str, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
+def new_listings(spark: SparkSession, pages_path: str, out_dir: str, checkpoint: str, available_now: bool = True,
+                 publish: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Landed pages -> new ads -> listings, rejects and one message per poll.
 
-    Writes under ``out_dir``: ``messages`` (key, value per poll), ``listings``,
-    ``quarantine`` (rejected ads), ``landed`` (polls with their ads) and
-    ``decided`` (the polls among them that are done).
+    Writes under ``out_dir``: ``messages`` (key, value per poll), ``listings``
+    and ``quarantine`` (rejected ads), and keeps ``seen`` and ``open`` polls
+    there.  ``publish`` also gets each batch's messages.
     """
+    polls = _Polls(spark, out_dir)
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        polls = once(batch, ids_path(checkpoint), batch_id, schemas.POLL_ID)
-        write_batch(polls_with_ads(polls), out_dir + "/landed", batch_id)
-        fresh = read_batches(spark, out_dir + "/landed", LANDED, after=batch_id - 1, before=batch_id + 1)
-        low, high = fresh.agg(F.min("poll_seq"), F.max("poll_seq")).first()
-        if low is None:
-            return
-        earlier = read_batches(spark, out_dir + "/landed", LANDED, before=batch_id).where(
-            F.col("poll_seq").between(low - 1, high + 1))
-        decided = decide(fresh, earlier).persist()
+        fresh = polls_with_ads(polls.seen.fresh(batch, batch_id)).persist()
+        decided = decide(fresh, polls.open.before(batch_id)).persist()
         _publish(_new_ads(decided), out_dir, batch_id)
-        write_batch(decided.select(*schemas.POLL_ID), out_dir + "/decided", batch_id)
+        if publish:
+            publish(read_batches(spark, out_dir + "/messages", MESSAGE, after=batch_id - 1, before=batch_id + 1), batch_id)
+        polls.add(fresh, batch_id)
         decided.unpersist()
+        fresh.unpersist()
     pages = read_stream(spark, pages_path, schemas.SEARCH_PAGE, SE.MAX_FILES_PER_TRIGGER)
     return run_batches(pages, per_batch, checkpoint, available_now)
 
@@ -188,10 +219,8 @@ def drain(spark: SparkSession, out_dir: str) -> None:
     under ``drained``, and readers use the newest, less what the stream has
     decided since.
     """
-    landed, decided = read_batches(spark, out_dir + "/landed", LANDED), read_batches(spark, out_dir + "/decided", POLL)
-    waiting = landed.join(decided, schemas.POLL_ID, "left_anti").withColumn("seen", F.array().cast("array<string>"))
     run = _drained_sets(spark, out_dir)
-    _publish(_new_ads(waiting), f"{out_dir}/drained/{run}", 0)
+    _publish(_new_ads(_Polls(spark, out_dir).waiting()), f"{out_dir}/drained/{run}", 0)
     # written last: a set counts once it is complete
     write_batch(spark.createDataFrame([(True,)], DRAINED), f"{out_dir}/drained/{run}/done", 0)
 
@@ -207,12 +236,67 @@ def _drained_sets(spark: SparkSession, out_dir: str) -> int:
 def _read_published(spark: SparkSession, out_dir: str, table: str, schema: StructType) -> DataFrame:
     published = read_batches(spark, f"{out_dir}/{table}", schema)
     if run := _drained_sets(spark, out_dir):
-        decided = read_batches(spark, out_dir + "/decided", POLL)
         extra = read_batches(spark, f"{out_dir}/drained/{run - 1}/{table}", schema)
-        published = published.unionByName(extra.join(decided, schemas.POLL_ID, "left_anti"))
+        published = published.unionByName(_Polls(spark, out_dir).without_previous(extra))
     return published
 
 
+class ListingTopic:
+    """Publishes the message of each poll to a topic, in order and once.
+
+    ``folders`` hold the topic's messages; new ones go to the last of them.
+    """
+
+    def __init__(self, spark: SparkSession, folders: list[str], out_dir: str, topic: str = "listings"):
+        self.spark, self.folder, self.topic, self.out_dir = spark, folders[-1], topic, out_dir
+        self.start = topics.stored_ends(spark, folders, out_dir + "/topic_start").get((topic, 0), 0)
+
+    def _drained(self) -> DataFrame:
+        """Messages of polls that were published without their predecessor, and after which batch."""
+        path = self.out_dir + "/published_when_drained"
+        if latest_version(self.spark, path) is None:
+            return self.spark.createDataFrame([], DRAINED_MESSAGE)
+        return read_version(self.spark, path)
+
+    def publish(self, messages: DataFrame, batch_id: int) -> None:
+        """Add a batch's messages, but for polls that were published when drained."""
+        new = messages.join(self._drained(), schemas.POLL_ID, "left_anti")
+        topics.publish(new, self.folder, f"batch-{batch_id}", self.topic, self.start + batch_id * topics.BATCH_OFFSETS,
+                       schemas.POLL_ID)
+
+    def drain(self) -> None:
+        """Publish the polls that still wait for a predecessor, all their ads as new; for the end of a finite input.
+
+        What is to be published is stored first, so a run that breaks off is
+        completed by the next one with the same offsets.
+        """
+        polls, drained = _Polls(self.spark, self.out_dir), self._drained()
+        new = (G.pack_messages(G.normalize_listings(_new_ads(polls.waiting()))).join(drained, schemas.POLL_ID, "left_anti")
+               .withColumn("after_batch", F.lit(polls.open.last_batch()).cast("long")))
+        if not new.isEmpty():
+            write_version(drained.unionByName(new), self.out_dir + "/published_when_drained")
+        last = self._drained().agg(F.max("after_batch")).first()[0]
+        name = f"drained-{last}"
+        if last is not None and not folder_exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
+            first_offset = self.start + last * topics.BATCH_OFFSETS + topics.BATCH_OFFSETS // 2
+            topics.publish(self._drained().where(F.col("after_batch") == last), self.folder, name, self.topic, first_offset,
+                           schemas.POLL_ID)
+
+
+def publish_new_listings(spark: SparkSession, pages_path: str, topic_folders: list[str], out_dir: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Landed pages -> one message per poll with new listings, added to a topic."""
+    topic = ListingTopic(spark, topic_folders, out_dir)
+    return new_listings(spark, pages_path, out_dir, checkpoint, available_now, topic.publish)
+
+
+def load_topic_from_end(spark: SparkSession, topic_folders: list[str], table_path: str, quarantine_path: str,
+                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Store the listings of messages that are published after the loader's first start; a restart continues."""
+    stream = topics.read_from_end(spark, topic_folders, checkpoint.rstrip("/") + "-start", SE.MAX_FILES_PER_TRIGGER)
+    return store_listings(stream, table_path, quarantine_path, checkpoint, available_now)
+
+
 def read_messages(spark: SparkSession, out_dir: str) -> DataFrame:
     """One message per poll with accepted new listings."""
     return _read_published(spark, out_dir, "messages", MESSAGE)

@@ -1,25 +1,18 @@
 """Writing micro-batches so that a replay or a restart changes nothing.
 
 Every batch writes under its own ``batch_id``; a replayed batch replaces its
-own rows.  Tables that hold one row per key are stored as batches plus merged
-versions: a merged version holds everything up to its batch, counts once it
-is complete, and is never changed afterwards.
+own rows.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-BATCH = "batch_id"
-# Batches after which a running stream merges its table.
-MERGE_EVERY = 50
+from adstream.sources.tables import folder_exists
 
-Merge = Callable[[DataFrame], DataFrame]
+BATCH = "batch_id"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int,
@@ -35,16 +28,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int,
      .partitionBy(*parts).parquet(path))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_batches(spark: SparkSession, path: str, schema: StructType, after: int | None = None,
                  before: int | None = None) -> DataFrame:
     """The rows written by ``write_batch``, without the batch id, of batches
     ``after`` one and ``before`` another; empty until the first batch lands."""
-    if not _exists(spark, path):
+    if not folder_exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(StructType([*schema.fields, StructField(BATCH, LongType())])).parquet(path)
     if after is not None:
@@ -52,63 +40,3 @@ def read_batches(spark: SparkSession, path: str, schema: StructType, after: int
     if before is not None:
         df = df.where(F.col(BATCH) < before)
     return df.select(*[f.name for f in schema.fields])
-
-
-def once(batch: DataFrame, ids_path: str, batch_id: int, keys: list[str]) -> DataFrame:
-    """The rows whose ``keys`` no earlier batch had, each once, however late they land.
-
-    The keys of every batch are kept at ``ids_path``.  Only the range of the
-    last key (an increasing number) that this batch touches is read back.
-    """
-    number, spark = keys[-1], batch.sparkSession
-    low, high = batch.agg(F.min(number), F.max(number)).first()
-    ids = StructType([batch.schema[k] for k in keys])
-    known = read_batches(spark, ids_path, ids, before=batch_id)
-    if low is not None:
-        known = known.where(F.col(number).between(low, high))
-    fresh = batch.dropDuplicates(keys).join(known, keys, "left_anti").select(batch.columns)
-    write_batch(fresh.select(*keys), ids_path, batch_id)
-    return fresh
-
-
-def _latest_version(spark: SparkSession, path: str) -> tuple[int, str | None]:
-    """The last batch in the newest complete merged version, and its folder."""
-    jvm, best = spark.sparkContext._jvm, (-1, None)
-    root = jvm.org.apache.hadoop.fs.Path(f"{path}/merged")
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(root):
-        for status in fs.listStatus(root):
-            folder = status.getPath()
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
-                best = max(best, (int(folder.getName().split("-")[0]), folder.toString()))
-    return best
-
-
-def add_to_merged(df: DataFrame, path: str, batch_id: int, merge: Merge) -> None:
-    """Add one micro-batch to a table with one row per key."""
-    write_batch(merge(df), f"{path}/batches", batch_id)
-    if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
-        merge_batches(df.sparkSession, path, df.schema, merge)
-
-
-def read_merged(spark: SparkSession, path: str, schema: StructType, merge: Merge) -> DataFrame:
-    """One row per key: the newest merged version and the batches after it."""
-    last, folder = _latest_version(spark, path)
-    later = read_batches(spark, f"{path}/batches", schema, after=last)
-    if folder is None:
-        return merge(later)
-    version = spark.read.schema(schema).parquet(folder)
-    return version if later.isEmpty() else merge(version.unionByName(later))
-
-
-def merge_batches(spark: SparkSession, path: str, schema: StructType, merge: Merge) -> None:
-    """Store everything up to the last batch as a new merged version.
-
-    A write that fails leaves the version before it in use.
-    """
-    if not _exists(spark, f"{path}/batches"):
-        return
-    last = spark.read.parquet(f"{path}/batches").agg(F.max(BATCH)).first()[0]
-    if last is not None and last > _latest_version(spark, path)[0]:
-        merged = read_merged(spark, path, schema, merge)
-        merged.write.parquet(f"{path}/merged/{last}-{uuid.uuid4().hex}")

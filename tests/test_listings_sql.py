@@ -11,7 +11,7 @@ from tests.conftest import assert_same, data_dir
 
 LISTING_JOBS = ["unpack_listing_messages", "listing_message_rejects", "current_listings",
                 "listing_price_history", "price_drops", "price_stats_by_model",
-                "dedupe_stored_listings", "listing_counts_rollup"]
+                "dedupe_stored_listings", "listing_counts_rollup", "similar_listings"]
 PAGE_JOBS = ["page_ads", "new_page_ads", "normalize_listings", "listing_rejects",
              "feed_poll_health", "page_tenure", "price_changes_on_page", "new_listings_per_hour",
              "brand_share_new_listings"]
@@ -32,7 +32,7 @@ def test_page_jobs_match_sql(spark, duck01, name):
 
 
 @pytest.mark.parametrize("name", ["load_listing_messages", "upsert_current_listings",
-                                  "store_new_listings"])
+                                  "store_new_listings", "publish_and_load_listings"])
 def test_listing_streams_match_sql(spark, duck01, name):
     assert_same(getattr(streams, name)(spark, data_dir("sf0.01")), duck01, load(name))
 

@@ -13,7 +13,7 @@ from adstream.plans import events, listings, messages, pages
 from adstream.sources import tables as T
 from adstream.streaming import events as SE
 from adstream.streaming import listings as SL
-from adstream.streaming import sinks as S
+from adstream.streaming.segments import Segments
 from tests.conftest import data_dir, spark_rows
 
 
@@ -112,19 +112,21 @@ def test_new_listings_of_pages_in_any_order(spark):
             assert spark_rows(SL.read_new_listings(spark, work + "/out")) == spark_rows(expected.select(*L.STORED_COLUMNS))
 
 
-def test_a_failed_merge_leaves_the_table_complete(spark):
+def test_merged_batches_survive_replays_and_broken_writes(spark):
     table = tempfile.mkdtemp(prefix="merged-", dir="/tmp")
     schema = spark.createDataFrame([], "k string, n long").schema
     merge = lambda df: df.groupBy("k").agg(F.sum("n").alias("n"))
-    add = lambda rows, batch: S.add_to_merged(spark.createDataFrame(rows, schema), table, batch, merge)
+    segments = lambda: Segments(spark, table, schema, merge)
+    add = lambda rows, batch: segments().add(spark.createDataFrame(rows, schema), batch)
+    read = lambda: sorted(map(tuple, segments().read().collect()))
     add([("a", 1), ("b", 2)], 0)
-    S.merge_batches(spark, table, schema, merge)
     add([("a", 5)], 1)
     add([("a", 5)], 1)  # replayed
-    os.makedirs(f"{table}/merged/1-broken")  # a merge that stopped before it was complete
-    assert sorted(map(tuple, S.read_merged(spark, table, schema, merge).collect())) == [("a", 6), ("b", 2)]
-    S.merge_batches(spark, table, schema, merge)
-    assert sorted(map(tuple, S.read_merged(spark, table, schema, merge).collect())) == [("a", 6), ("b", 2)]
+    os.makedirs(f"{table}/2")  # a write that stopped before it was complete
+    assert read() == [("a", 6), ("b", 2)]
+    add([("c", 1)], 2)
+    add([("a", 1)], 3)
+    assert read() == [("a", 7), ("b", 2), ("c", 1)]
 
 
 def test_archive_rerun_replaces_partitions(spark):
