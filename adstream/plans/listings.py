@@ -9,7 +9,8 @@ from adstream.operators import similar
 from adstream.plans._io import output_folder
 from adstream.sources import tables as T
 from adstream.sources.schemas import MESSAGE_ID
-from adstream.sources.sinks import append_new, replace_atomically
+from adstream.sources.sinks import append_new
+from adstream.sources.versions import read_version, write_version
 
 
 def unpack_listing_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,17 +63,17 @@ def dedupe_stored_listings(spark: SparkSession, tables_dir: str,
                            table_path: str | None = None) -> DataFrame:
     """Remove exact duplicate rows of a stored listing table, in place.
 
-    ``table_path`` is the table to rewrite.  Without it the job works on a
-    copy of ``<tables_dir>/ad_listings.parquet`` under its output folder, so
-    the source table is left untouched.  The rewrite goes through a staging
-    folder and a rename (see ``replace_atomically``).
+    ``table_path`` is a table kept as versions (``adstream.sources.versions``).
+    The deduplicated rows become its next version, which replaces the last one
+    at the moment it is complete; a run that breaks off leaves the table as it
+    was.  Without ``table_path`` the job works on a copy of
+    ``<tables_dir>/ad_listings.parquet`` under its output folder.
     """
     if table_path is None:
         table_path = output_folder(spark, "dedupe_stored_listings", None) + "/ad_listings"
-        T.ad_listings(spark, tables_dir).write.parquet(table_path)
-    current = spark.read.parquet(table_path)
-    replace_atomically(spark, L.dedupe_listings(current), table_path)
-    return spark.read.parquet(table_path)
+        write_version(T.ad_listings(spark, tables_dir), table_path)
+    write_version(L.dedupe_listings(read_version(spark, table_path)), table_path)
+    return read_version(spark, table_path)
 
 
 def listing_time_on_market(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from adstream.plans._io import output_folder
 from adstream.sources.tables import table_path
 from adstream.streaming import events as SE
 from adstream.streaming import listings as SL
+from adstream.streaming.compaction import remove_replaced
 
 
 def _twice(run):
@@ -145,3 +146,16 @@ def publish_and_load_listings(spark: SparkSession, tables_dir: str,
     SL.ListingTopic(spark, topic, out + "/publisher").drain()
     _twice(load)
     return SL.read_listing_table(spark, out + "/listings")
+
+
+def compact_listing_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                          max_files_per_trigger: int = 1) -> DataFrame:
+    """The listing table loaded in small batches, then the many files of each date merged into few;
+    returns the rows and files of each date.
+    """
+    out = output_folder(spark, "compact_listing_table", output_dir)
+    SL.load_listings(spark, table_path(tables_dir, "listing_messages"), out + "/listings", out + "/quarantine",
+                     out + "/checkpoint", max_files_per_trigger=max_files_per_trigger)
+    merged = SL.merge_listing_files(spark, out + "/listings")
+    remove_replaced(spark, out + "/listings", keep_seconds=0)  # nobody reads the new table yet
+    return merged

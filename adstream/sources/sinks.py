@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adstream.sources.tables import folder_exists
+
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
                       fmt: str = "parquet") -> None:
@@ -21,47 +21,11 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
 
 def append_new(df: DataFrame, path: str, keys: list[str]) -> None:
     """Append the rows whose ``keys`` are not stored yet, so a rerun adds nothing."""
-    fs, folder, _ = _hadoop_fs(df.sparkSession, path)
-    if fs.exists(folder):
+    if folder_exists(df.sparkSession, path):
         df = df.join(df.sparkSession.read.parquet(path).select(*keys), keys, "left_anti")
     df.write.mode("append").parquet(path)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p, jvm
-
-
-def replace_atomically(spark: SparkSession, df: DataFrame, path: str) -> str:
-    """Write ``df`` in place of the table at ``path``; return where the old
-    version was kept.
-
-    The new rows are written to a staging folder beside the table first
-    (reading the old table stays valid while they are written); then the old
-    folder is renamed aside and the staging folder renamed into place, two
-    metadata operations.  If the second one fails the old table is put back.
-    The old version is kept as ``<path>.previous-<id>`` for rollback; removing
-    it is left to the owner.
-    """
-    run = uuid.uuid4().hex
-    base = path.rstrip("/")
-    staging = f"{base}.__staging-{run}"
-    df.write.mode("errorifexists").parquet(staging)
-    fs, target, jvm = _hadoop_fs(spark, base)
-    previous = f"{base}.previous-{run}"
-    old, new = jvm.org.apache.hadoop.fs.Path(previous), jvm.org.apache.hadoop.fs.Path(staging)
-    had_table = fs.exists(target)
-    if had_table and not fs.rename(target, old):
-        raise OSError(f"the table at {base} cannot be moved aside")
-    if not fs.rename(new, target):
-        if had_table:
-            fs.rename(old, target)
-        raise OSError(f"the new table cannot be moved to {base}")
-    return previous
-
-
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
                 batch_size: int = 10000) -> None:
     """Append rows to a SQL table over JDBC (one insert batch per ``batch_size``).
@@ -81,8 +45,8 @@ def publish_to_folder(messages: DataFrame, path: str, keys: list[str], topic: st
     ``keys`` identify a message; one that was published before is left out.
     Offsets continue after the highest one in the folder.
     """
-    fs, folder, _ = _hadoop_fs(messages.sparkSession, path)
-    last = (messages.sparkSession.read.parquet(path).agg(F.max("offset")).first()[0] if fs.exists(folder) else None)
+    last = (messages.sparkSession.read.parquet(path).agg(F.max("offset")).first()[0]
+            if folder_exists(messages.sparkSession, path) else None)
     start = 0 if last is None else last + 1
     append_new(messages.select(
         *keys, F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),

@@ -46,25 +46,26 @@ def ad_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ad_listings")
 
 
-def _hadoop(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """A path's file system, and the path as Hadoop's class."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def folder_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop(spark, path)
+    fs, p = hadoop_path(spark, path)
     return fs.exists(p)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that streams will read before anything has landed in it."""
-    fs, p = _hadoop(spark, path)
+    fs, p = hadoop_path(spark, path)
     if not fs.exists(p):
         fs.mkdirs(p)
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop(spark, path)
+    fs, p = hadoop_path(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 

@@ -11,17 +11,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adstream.sources.tables import folder_exists, hadoop_path
+
 
 def _complete(spark: SparkSession, folder: str) -> dict[int, str]:
     """The folder of each complete version; of two writes of one version, the first by name."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = {}
+    (fs, root), found = hadoop_path(spark, folder), {}
     if fs.exists(root):
         for path in sorted(str(status.getPath()) for status in fs.listStatus(root)):
             number = path.rsplit("/", 1)[1].split("-")[0]
-            if number.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+            if number.isdigit() and folder_exists(spark, f"{path}/_SUCCESS"):
                 found.setdefault(int(number), path)
     return found
 
@@ -45,3 +44,10 @@ def read_version(spark: SparkSession, folder: str, number: int | None = None) ->
     if not complete:
         raise FileNotFoundError(f"no complete version of a table in {folder}")
     return spark.read.parquet(complete[max(complete) if number is None else number])
+
+
+def seconds_since(spark: SparkSession, folder: str, now: float) -> float:
+    """How long ago the newest version was completed, ``now`` being in seconds since 1970."""
+    complete = _complete(spark, folder)
+    fs, done = hadoop_path(spark, f"{complete[max(complete)]}/_SUCCESS")
+    return now - fs.getFileStatus(done).getModificationTime() / 1000

@@ -34,6 +34,7 @@ from adstream.sources.tables import folder_exists, read_kafka_stream, read_strea
 from adstream.sources.versions import latest_version, read_version, write_version
 from adstream.streaming import events as SE
 from adstream.streaming import topics
+from adstream.streaming.compaction import merge_days, merged_days, read_days
 from adstream.streaming.events import run_batches, run_once
 from adstream.streaming.seen import Seen
 from adstream.streaming.segments import Segments
@@ -62,10 +63,10 @@ def store_listings(stream: DataFrame, table_path: str, quarantine_path: str, che
     return run_once(stream, per_batch, checkpoint, available_now)
 
 
-def load_listings(spark: SparkSession, messages_path: str, table_path: str,
-                  quarantine_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def load_listings(spark: SparkSession, messages_path: str, table_path: str, quarantine_path: str, checkpoint: str,
+                  available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Store the listings of a folder of landed messages."""
-    stream = read_stream(spark, messages_path, schemas.ENVELOPE, SE.MAX_FILES_PER_TRIGGER)
+    stream = read_stream(spark, messages_path, schemas.ENVELOPE, max_files_per_trigger or SE.MAX_FILES_PER_TRIGGER)
     return store_listings(stream, table_path, quarantine_path, checkpoint, available_now)
 
 
@@ -78,7 +79,13 @@ def load_kafka_listings(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 
 def read_listing_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_batches(spark, table_path, LISTING_TABLE).select(*L.STORED_COLUMNS)
+    return read_days(spark, table_path, LISTING_TABLE).select(*L.STORED_COLUMNS)
+
+
+def merge_listing_files(spark: SparkSession, table_path: str, loading: bool = False) -> DataFrame:
+    """Merge the small files of the listing table; returns the rows and files of each date."""
+    merge_days(spark, table_path, LISTING_TABLE, LISTING_PARTITION, loading)
+    return merged_days(spark, table_path).select(F.col("day").alias(LISTING_PARTITION), "rows", "files")
 
 
 def upsert_current(spark: SparkSession, messages_path: str, table_path: str,

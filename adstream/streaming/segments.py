@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from adstream.sources.tables import folder_exists, hadoop_path
+
 Merge = Callable[[DataFrame], DataFrame]
 # Seconds for which readers may go on using a segment that a later one covers.
 KEEP_SECONDS = 3600
@@ -42,15 +44,9 @@ class Segments:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, merge: Merge, keep_seconds: float = KEEP_SECONDS):
         self.spark, self.path, self.schema, self.merge, self.keep_seconds = spark, path, schema, merge, keep_seconds
         self._written, self._covered = set(), []
-        self._jvm = spark.sparkContext._jvm
-        self._root = self._jvm.org.apache.hadoop.fs.Path(path)
-        self._fs = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _file(self, *parts: object):
-        return self._jvm.org.apache.hadoop.fs.Path("/".join(map(str, (self.path, *parts))))
 
     def _complete(self, segment: int) -> bool:
-        return self._fs.exists(self._file(segment, "_SUCCESS"))
+        return folder_exists(self.spark, f"{self.path}/{segment}/_SUCCESS")
 
     def _read(self, segments: list[int]) -> DataFrame:
         if not segments:
@@ -59,7 +55,7 @@ class Segments:
 
     def segments_before(self, batch_id: int) -> list[int]:
         """The segments to read for everything before a batch."""
-        return covering(batch_id, self._complete) if self._fs.exists(self._root) else []
+        return covering(batch_id, self._complete) if folder_exists(self.spark, self.path) else []
 
     def before(self, batch_id: int) -> DataFrame:
         """The rows of all earlier batches; those of different segments are not merged with each other."""
@@ -83,14 +79,16 @@ class Segments:
         for since, n in [c for c in self._covered if c[0] < due and c[1] not in needed]:
             self._covered.remove((since, n))
             if n in self._written:
-                self._fs.delete(self._file(n), True)
+                fs, folder = hadoop_path(self.spark, f"{self.path}/{n}")
+                fs.delete(folder, True)
                 self._written.discard(n)
 
     def last_batch(self) -> int:
         """The newest complete batch, -1 before the first."""
-        if not self._fs.exists(self._root):
+        if not folder_exists(self.spark, self.path):
             return -1
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._root))
+        fs, root = hadoop_path(self.spark, self.path)
+        names = (status.getPath().getName() for status in fs.listStatus(root))
         return next((n for n in sorted((int(name) for name in names if name.isdigit()), reverse=True) if self._complete(n)), -1)
 
     def read(self) -> DataFrame:

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from adstream.sources.tables import folder_exists
+from adstream.sources.tables import folder_exists, hadoop_path
 
 BATCH = "batch_id"
+# Batches that this process wrote, by table.
+_written: dict[str, set[int]] = {}
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int,
@@ -26,6 +28,19 @@ def write_batch(df: DataFrame, path: str, batch_id: int,
     (df.withColumn(BATCH, F.lit(int(batch_id)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(path))
+    written_here(path).add(batch_id)
+
+
+def written_here(path: str) -> set[int]:
+    """The batches of a table that this process wrote and has not removed."""
+    return _written.setdefault(path, set())
+
+
+def newest_batch(spark: SparkSession, path: str) -> int:
+    """The highest batch in a table partitioned by one column and the batch, -1 before the first."""
+    fs, found = hadoop_path(spark, f"{path}/*/{BATCH}=*")
+    names = [status.getPath().getName() for status in fs.globStatus(found) or []]
+    return max((int(name.split("=")[1]) for name in names), default=-1)
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType, after: int | None = None,

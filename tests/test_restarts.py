@@ -11,6 +11,7 @@ from adstream.operators import messages as M
 from adstream.operators import pages as G
 from adstream.plans import events, listings, messages, pages
 from adstream.sources import tables as T
+from adstream.sources.versions import read_version, write_version
 from adstream.streaming import events as SE
 from adstream.streaming import listings as SL
 from adstream.streaming.segments import Segments
@@ -140,10 +141,12 @@ def test_archive_rerun_replaces_partitions(spark):
 def test_dedupe_listing_table_in_place(spark):
     table = tempfile.mkdtemp(prefix="listings-", dir="/tmp") + "/ad_listings"
     src = T.ad_listings(spark, data_dir("sf0.01"))
-    src.write.parquet(table)
+    write_version(src, table)
+    os.makedirs(f"{table}/1-broken")  # a run that stopped before its version was complete
+    assert read_version(spark, table).count() == src.count()
     out = listings.dedupe_stored_listings(spark, data_dir("sf0.01"), table_path=table)
     assert spark_rows(out) == spark_rows(src.distinct())
-    assert spark.read.parquet(table).count() == src.distinct().count()
+    assert read_version(spark, table).count() == src.distinct().count()
     # running it again changes nothing
     again = listings.dedupe_stored_listings(spark, data_dir("sf0.01"), table_path=table)
     assert again.count() == src.distinct().count()
