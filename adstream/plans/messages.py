@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from adstream.functions.times import DEFAULT_LOOKBACK, cutoff
 from adstream.operators import ctr as C
 from adstream.operators import messages as M
+from adstream.operators import repairs as R
 from adstream.plans._io import output_folder
 from adstream.sources import tables as T
 from adstream.sources.schemas import MESSAGE_ID
 from adstream.sources.sinks import append_new
+from adstream.sources.versions import write_version
 
 
 def decode_ad_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,3 +73,22 @@ def ctr_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     landed = T.event_messages(spark, tables_dir).withColumn("arrived", F.col("timestamp"))
     return C.restatements(M.decode_events(landed, [*MESSAGE_ID, "arrived"]).distinct())
+
+
+def replay_repaired_events(spark: SparkSession, tables_dir: str, as_of=None, lookback=DEFAULT_LOOKBACK,
+                           output_dir: str | None = None) -> DataFrame:
+    """All stored events after quarantined messages were corrected and replayed.
+
+    Writes ``events`` (everything as it first decoded), ``quarantine``,
+    ``repairs`` and both click-through reports over the corrected events.  A
+    second run into the same folder adds nothing.
+    """
+    out, messages = output_folder(spark, "replay_repaired_events", output_dir), T.event_messages(spark, tables_dir)
+    append_new(M.decode_ad_events(messages), out + "/events", MESSAGE_ID)
+    append_new(M.malformed_event_messages(messages), out + "/quarantine", MESSAGE_ID)
+    append_new(R.repaired_events(spark.read.parquet(out + "/quarantine")), out + "/repairs", MESSAGE_ID)
+    events = R.with_repairs(spark.read.parquet(out + "/events"), spark.read.parquet(out + "/repairs"))
+    views, clicks = (M.events_of_topic(events, topic) for topic in ("view", "click"))
+    write_version(C.ctr_report(views, clicks, as_of, lookback), out + "/ctr_report")
+    write_version(C.unique_ctr_report(views, clicks, as_of, lookback), out + "/unique_ctr_report")
+    return events

@@ -14,6 +14,7 @@ from adstream.sources.tables import table_path
 from adstream.streaming import events as SE
 from adstream.streaming import listings as SL
 from adstream.streaming.compaction import remove_replaced
+from adstream.streaming.reports import ScheduledReports, schedule_reports
 
 
 def _twice(run):
@@ -159,3 +160,13 @@ def compact_listing_table(spark: SparkSession, tables_dir: str, output_dir: str
     merged = SL.merge_listing_files(spark, out + "/listings")
     remove_replaced(spark, out + "/listings", keep_seconds=0)  # nobody reads the new table yet
     return merged
+
+
+def scheduled_ctr_reports(spark: SparkSession, tables_dir: str,
+                          output_dir: str | None = None) -> DataFrame:
+    """Both 48-hour click-through reports for every half hour, over the messages that had arrived by
+    then.
+    """
+    out = output_folder(spark, "scheduled_ctr_reports", output_dir)
+    _twice(lambda: schedule_reports(spark, table_path(tables_dir, "event_messages"), out, out + "/checkpoint"))
+    return ScheduledReports(spark, out).read()

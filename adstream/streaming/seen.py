@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from adstream.operators.ranges import join_ranges
 from adstream.streaming.segments import Segments
 
 # Ranges are cut at multiples of this, so that the numbers of one source are checked by many tasks.
@@ -31,13 +32,7 @@ class Seen:
 
     def _joined(self, ranges: DataFrame) -> DataFrame:
         """Ranges that touch as one."""
-        order = Window.partitionBy(*self.source, "block").orderBy("first", "last")
-        so_far = order.rowsBetween(Window.unboundedPreceding, -1)
-        begins = F.coalesce(F.col("first") > F.max("last").over(so_far) + 1, F.lit(True))
-        return (ranges.withColumn("block", _block(F.col("first"))).withColumn("begins", begins.cast("int"))
-                .withColumn("run", F.sum("begins").over(order))
-                .groupBy(*self.source, "block", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-                .drop("block", "run"))
+        return join_ranges(ranges.withColumn("block", _block(F.col("first"))), [*self.source, "block"]).drop("block")
 
     def _ranges(self, batches: int) -> DataFrame:
         return self.segments.before(batches).withColumn("block", _block(F.col("first")))
