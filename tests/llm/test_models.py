@@ -1,6 +1,9 @@
 """Held-out accuracy of the text models, and their results for odd rows."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -79,8 +82,7 @@ def test_class_model_beats_single_words_and_is_a_distribution(spark, make_docs,
     one_word = make_docs([(n, w.decode()) for n, w in enumerate(words)])
     end = class_model.score(make_docs([(0, "")]), counts, model).first().score
     # the chance of each known word as a text's first one: the text's score without that of the end after it
-    after = {w: model.follow[model.classes[n if n < model.frequent else model.frequent + class_model.ending(w)], 0]
-             + model.item_share[0] for n, w in enumerate(model.words)}
+    after = {w: model.follow[model.classes[n], 0] + model.item_share[0] for n, w in enumerate(model.words)}
     scores = class_model.score(one_word, counts, model).collect()
     total = 10 ** end + sum(10 ** (r.score - after[words[r.doc_id]]) for r in scores)
     assert 0.5 < total <= 1 + 1e-9
@@ -101,3 +103,43 @@ def test_class_model_without_training_text(spark, make_docs):
     row, = class_model.score_documents(docs, docs.doc_id < 0).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0)
     assert row.base_score == pytest.approx(0)
+
+
+def test_base_score_is_the_plain_formula(spark, make_docs, texts, odd_rows):
+    rows = texts[:60] + [(100 + n, t) for n, (_, t) in enumerate(odd_rows)]
+    words = {r[0]: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda c: c[0].lower(), r[1] or "")), ""] for r in rows}
+    docs = make_docs(rows)
+    known = Counter(w for i in words if i % 3 for w in words[i])
+    total, types = known.total(), len(known)
+    found = {r.doc_id: r for r in class_model.score_documents(docs, docs.doc_id % 3 != 0).collect()}
+    for i, text in words.items():
+        base = sum(math.log10((known[w] + 0.5) / (total + 0.5 * (types + 1))) for w in text)
+        assert found[i].base_score == pytest.approx(base)
+        assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(text), sum(w in known for w in text), total)
+
+
+def test_words_go_to_the_class_that_fits_best(spark):
+    """A sweep against the same choice in plain numpy, with words that occur in many batches."""
+    chance = np.random.default_rng(3)
+    texts = [np.r_[chance.integers(1, 60, 50), 0].astype(np.int32) for _ in range(40)]
+    encoded = spark.createDataFrame([(t.tobytes(),) for t in texts], "tokens binary").repartition(5)
+    classes = np.r_[0, chance.integers(1, 6, 59)]
+    pairs, around = np.zeros((class_model.CLASSES,) * 2), np.zeros((60, 2, class_model.CLASSES))
+    for text in texts:
+        for before, word in zip(np.r_[0, text[:-1]], text):
+            pairs[classes[before], classes[word]] += 1
+            around[word, 0, classes[before]] += 1
+            around[before, 1, classes[word]] += 1
+    np.testing.assert_array_equal(class_model._class_pairs(encoded, classes), pairs)
+    follow = np.log((pairs + 0.5) / (pairs + 0.5).sum(axis=1, keepdims=True))
+    fit = around[:, 0] @ follow + around[:, 1] @ follow.T - np.outer(around[:, 0].sum(axis=1), np.log(pairs.sum(axis=0) + 0.5))
+    fit[:, 0] = -np.inf
+    expected = np.where((np.arange(60) >= 10) & (np.arange(60) < 50), fit.argmax(axis=1), classes)
+    np.testing.assert_array_equal(class_model.sweep(encoded, classes, pairs, 10, 50), expected)
+
+
+def test_empty_tables(spark, make_docs, labels):
+    none = make_docs([])
+    assert class_model.score_documents(none, none.doc_id > 0).count() == 0
+    assert toxicity.score(none, toxicity.fit(none, labels([]))).count() == 0
+    assert language.predict(none, language.fit(none)).count() == 0
