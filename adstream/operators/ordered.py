@@ -76,3 +76,21 @@ def chunked_first_after(df: DataFrame, keys: list[str], ts: str, is_target: Colu
     return (local.join(carry, part, "left")
             .withColumn(out, F.coalesce(F.col("_local"), F.col("_carry")))
             .drop("_tgt", "_chunk", "_local", "_carry"))
+
+
+def chunked_latest(df: DataFrame, keys: list[str], ts: str, is_source: Column, row: str, out: str,
+                   chunk_seconds: int = HOUR) -> DataFrame:
+    """``out`` = the struct ``row`` of the latest source row of the same key at or before each row.
+
+    A key has at most one source row at any time ``ts``.
+    """
+    df = df.withColumn("_chunk", chunk_of(F.col(ts), chunk_seconds))
+    part = keys + ["_chunk"]
+    source = F.when(is_source, F.struct(F.col(ts).alias("at"), F.col(row).alias("row")))
+    w = Window.partitionBy(*part).orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    local = df.withColumn("_local", F.max_by(source["row"], source["at"]).over(w))
+    summary = df.groupBy(*part).agg(F.max_by(source["row"], source["at"]).alias("_last"))
+    ws = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*part, F.last("_last", ignorenulls=True).over(ws).alias("_carry"))
+    return (local.join(carry, part, "left").withColumn(out, F.coalesce("_local", "_carry"))
+            .drop("_chunk", "_local", "_carry"))

@@ -46,6 +46,10 @@ def ad_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ad_listings")
 
 
+def listing_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "listing_ads")
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """A path's file system, and the path as Hadoop's class."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
