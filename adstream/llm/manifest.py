@@ -95,6 +95,8 @@ def with_proofs(rows: DataFrame, group: str, order: list[str], width: int = WIDT
     checkpoint_root(rows.sparkSession)
     # a null group sorts before every text and joins like one
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
+    # written first, since sorting in ranges looks at the rows twice and would read all texts again
+    rows = rows.checkpoint()
     leaves = number_rows(rows.select(F.struct("*").alias("row"), tree.alias("tree"), F.col("leaf").alias("digest")),
                          ["tree"], [*[f"row.{c}" for c in order], "digest"], size="nodes")
     levels = _levels(leaves, width)
