@@ -21,10 +21,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adstream.llm.texts import map_batches
+from adstream.llm.texts import chosen_ids, map_batches
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
@@ -142,11 +142,8 @@ def fit(docs: DataFrame, per_language: int = 600) -> LanguageModel:
     They are those with the smallest hash of their doc_id, so the choice is
     the same in every run.  Rows without lang or text are not used.
     """
-    order = F.xxhash64("doc_id")
-    chosen = (docs.where("lang is not null and text is not null").select("doc_id", "lang")
-              .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id")))
-              .where(F.col("n") <= per_language).select("doc_id").distinct())
-    texts = docs.where("lang is not null and text is not null").join(F.broadcast(chosen), "doc_id", "left_semi")
+    known = docs.where("lang is not null and text is not null")
+    texts = known.join(F.broadcast(chosen_ids(known, per_language, by="lang")), "doc_id", "left_semi")
 
     def draw(batch: pa.RecordBatch) -> dict:
         drawn = [np.random.default_rng(len(t)).choice(subwords(t), DRAWN).astype(np.int32).tobytes()
@@ -157,7 +154,10 @@ def fit(docs: DataFrame, per_language: int = 600) -> LanguageModel:
 
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """(doc_id, lang_pred, score, accepted) of every row, from its whole text alone."""
+    """(doc_id, lang_pred, score, accepted) of every row, from its whole text alone.
+
+    Null texts and texts without a letter are ``und`` and not accepted.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def of(batch: pa.RecordBatch) -> dict:
@@ -170,7 +170,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_recognised(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose language is recognised, with their columns unchanged."""
+    """The documents whose language is recognised, with their columns unchanged; not those with a null or empty text."""
     shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
 
     def run(batches):

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adstream.llm.expressions import indices, let, windows, words
-from adstream.session import checkpoint_root
+from adstream.session import checkpoint_root, run_folder
 
 SYMBOLS = r"[#*$%&|<>]+"
 RATIOS = ["symbols", "repeated_words", "repeated_lines", "exclamations"]
@@ -195,7 +195,15 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass, with their columns unchanged."""
-    checkpoint_root(docs.sparkSession)
-    cutoffs = fit_cutoffs(_labelled(measured(docs), labels).checkpoint())
-    return docs.where(let(measures(F.col("text")), lambda m: keeps(m, stratum_of(F.col("lang")), cutoffs)))
+    """The documents that pass, with their columns unchanged; none with a null or empty text does.
+
+    Documents that pass the base rules are written with their measures, so each
+    text is measured once.
+    """
+    path = run_folder(docs.sparkSession, "measured_documents")
+    rows = docs.select(F.struct("*").alias("doc"), stratum_of(F.col("lang")).alias("stratum"),
+                       measures(F.col("text")).alias("measures"))
+    rows.where(~base_failed(F.col("measures"))).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    cutoffs = fit_cutoffs(_labelled(rows.select("doc.doc_id", "stratum", "measures"), labels))
+    return rows.where(keeps(F.col("measures"), F.col("stratum"), cutoffs)).select("doc.*")

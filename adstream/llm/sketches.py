@@ -88,6 +88,26 @@ def fingerprint(docs: DataFrame) -> DataFrame:
                        sketch(F.col("text")).alias("sketch"))
 
 
+def _limits(docs: DataFrame, ranges: int) -> list[int]:
+    """Values of doc_id that cut the rows into about ``ranges`` ranges of equal size."""
+    shares = [n / ranges for n in range(1, ranges)]
+    found = docs.agg(F.percentile_approx("doc_id", shares, 10 * ranges)).first()[0] if shares else None
+    return sorted(set(found or []))
+
+
+def _range_of(doc_id: Column, limits: list[int]) -> Column:
+    """How many limits lie below ``doc_id``; -1 without one.  Limits are searched in two steps, by blocks."""
+    width = int(len(limits) ** 0.5) + 1
+    blocks = [limits[at:at + width] for at in range(0, len(limits), width)]
+    if not blocks:
+        return F.when(doc_id.isNull(), -1).otherwise(0)
+
+    def below(values: Column) -> Column:
+        return F.size(F.filter(values, lambda limit: limit < doc_id))
+    whole = F.greatest(below(F.lit([block[0] for block in blocks])) - 1, F.lit(0))
+    return F.when(doc_id.isNull(), -1).otherwise(whole * width + below(F.get(F.array(*map(F.lit, blocks)), whole)))
+
+
 def with_next(docs: DataFrame) -> DataFrame:
     """``fingerprint`` with next_text and next_sketch: those of the row with
     the next higher doc_id; the last row is followed by the first.
@@ -97,10 +117,8 @@ def with_next(docs: DataFrame) -> DataFrame:
     a doc_id come first, rows with equal ones are ordered by their text.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    lowest, highest, rows = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
-    ranges = min(MAX_RANGES, rows // RANGE_ROWS + 1)
-    width = ((highest or 0) - (lowest or 0)) / ranges + 1
-    at = F.coalesce(F.floor((F.col("doc_id").cast("double") - float(lowest or 0)) / width), F.lit(-1))
+    ranges = min(MAX_RANGES, docs.count() // RANGE_ROWS + 1)
+    at = _range_of(F.col("doc_id"), _limits(docs, ranges))
     firsts = (docs.groupBy(at.alias("range")).agg(F.min("doc_id").alias("first"))
               .select("first", F.lag("range").over(Window.orderBy("range")).alias("before"),
                       F.max("range").over(Window.partitionBy()).alias("last"))

@@ -87,11 +87,25 @@ def test_licence_notices(spark, make_docs, odd_rows):
     assert all(r.paragraph == 1 and r.similarity >= 0.8 for r in found)
 
 
+def test_every_notice_is_found_alone_and_after_many_words(spark, make_docs):
+    """Each family's notices on a line of their own, and in one long paragraph after 1,000 other words."""
+    chance = random.Random(13)
+    ordinary = [(n, "\n".join(clean(chance) + "." for _ in range(4))) for n in range(200)]
+    model = licenses.fit(make_docs(ordinary))
+    notices = [(family, notice) for family, texts in licenses.NOTICES.items() for notice in texts]
+    for words in (0, 300, 1000):
+        rows = [(n, " ".join(f"w{chance.randrange(10 ** 6)}" for _ in range(words)) + f" {notice} " + clean(chance) * (words > 0))
+                for n, (_, notice) in enumerate(notices)]
+        found = {(r.doc_id, r.family) for r in licenses.scan(make_docs(rows), model).collect()}
+        missed = [notices[n] for n in range(len(notices)) if (n, notices[n][0]) not in found]
+        assert not missed and len(found) == len(notices)
+    assert licenses.scan(make_docs(ordinary), model).count() == 0
+
+
 def test_pairs_of_notices_are_split_like_paragraphs(spark):
-    for notices in licenses.NOTICES.values():
-        for notice in notices:
-            row = spark.createDataFrame([(notice,)], "text string").select(licenses.similarity(F.col("text")))
-            assert row.first()[0] == 1.0
+    rows = [(notice, n) for n, notices in enumerate(licenses.NOTICES.values()) for notice in notices]
+    found = spark.createDataFrame(rows, "text string, n int").select("n", licenses.similarities(F.col("text")).alias("s"))
+    assert all(r.s[r.n] == 1.0 == max(r.s) for r in found.collect())
 
 
 def shingles(text):
@@ -118,6 +132,14 @@ def test_fingerprints_of_edited_texts(spark, make_docs, odd_rows):
                     assert value == pytest.approx(len(both) / len(either) if either else 1)
 
 
+def test_a_far_off_id_leaves_ranges_even(spark, make_docs):
+    docs = make_docs([(n * n, "x") for n in range(5000)] + [(2 ** 60, "x"), (-2 ** 60, "x"), (None, "x")])
+    limits = sketches._limits(docs, 20)
+    found = docs.select("doc_id", sketches._range_of(F.col("doc_id"), limits).alias("range")).collect()
+    assert all(r.range == (-1 if r.doc_id is None else sum(limit < r.doc_id for limit in limits)) for r in found)
+    assert max(Counter(r.range for r in found).values()) < 400
+
+
 def test_sketches_merge(spark):
     parts = spark.range(40).select((F.col("id") % 3).alias("part"), F.concat_ws(" ", F.transform(
         F.sequence(F.lit(0), F.lit(60)), lambda i: (i * 13 + F.col("id") * 7) % 1009)).alias("text"))
@@ -135,3 +157,4 @@ def test_empty_tables(spark, make_docs, labels):
     assert quality.judge(none, labels([])).count() == 0
     assert quality.keep_good(none, labels([])).count() == 0
     assert sketches.compare_with_edited(none).count() == 0
+    assert licenses.scan(none, licenses.fit(none)).count() == 0
