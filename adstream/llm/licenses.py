@@ -152,6 +152,8 @@ CONFIRMED = 0.8
 # Text that holds more of a notice than this is neither ordinary nor a notice, and nothing is learned from it.
 ORDINARY = 0.3
 LEAST_CONFIDENCE = 0.5
+# Texts without any of these words are ordinary without a comparison.
+TELLING = r"(?i)licen[cs]|copyright|copies|permi|software|program|public|reserved|material"
 # Families are compared if they are at least this likely, relative to the likeliest.
 LIKELY = 0.001
 
@@ -232,7 +234,7 @@ def fit(docs: DataFrame, background: int = 1000, max_mistaken: float = 0.001) ->
     spark = docs.sparkSession
     checkpoint_root(spark)
     ordinary = (windows(docs.join(F.broadcast(chosen_ids(docs, background)), "doc_id", "left_semi"))
-                .where(F.array_max(similarities(F.col("text"))) < ORDINARY)
+                .where(~F.col("text").rlike(TELLING) | (F.array_max(similarities(F.col("text"))) < ORDINARY))
                 .select(_words(F.col("text")).alias("words"), (F.pmod(F.xxhash64("text"), F.lit(2)) == 0).alias("trained"))
                 .checkpoint())
     known = ordinary.where("trained").select("words")
