@@ -188,6 +188,14 @@ def similarities(paragraph: Column) -> Column:
     return let(let(_words(paragraph), _pairs), shares)
 
 
+def _once(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """``rows``, whose other columns than ``keep`` are computed once, however often later steps use them.
+
+    The optimiser would copy them into every use, but not past an ``inline``.
+    """
+    return rows.select(*keep, F.inline(F.array(F.struct(*[c for c in rows.columns if c not in keep]))))
+
+
 @dataclass
 class LicenceModel:
     classifier: LogisticRegressionModel
@@ -196,9 +204,10 @@ class LicenceModel:
     def predict(self, windows: DataFrame) -> DataFrame:
         """``windows`` of a known family, with the ``probabilities`` of ``FAMILIES`` and the ``confidence`` that it is one."""
         quick = self.classifier.copy().setRawPredictionCol("").setProbabilityCol("")
-        known = quick.transform(_hashed(windows, _words(F.col("text")))).where("prediction != 0")
-        full = self.classifier.transform(known.drop("prediction"))
-        return (full.select(*windows.columns, vector_to_array("probability").alias("probabilities"))
+        known = _once(quick.transform(_hashed(windows, _words(F.col("text")))).where("prediction != 0")
+                      .select(*windows.columns, "features"), windows.columns)
+        full = self.classifier.transform(known).select(*windows.columns, vector_to_array("probability").alias("probabilities"))
+        return (_once(full, windows.columns)
                 .withColumn("confidence", 1 - F.get("probabilities", F.lit(0)))
                 .where(F.col("confidence") >= self.min_confidence))
 
@@ -268,8 +277,9 @@ def scan(docs: DataFrame, model: LicenceModel) -> DataFrame:
     likely = F.zip_with("similarities", families, lambda fits, p: F.struct(
         F.when(p >= LIKELY * F.array_max(families), fits).otherwise(0.0).alias("similarity"), p.alias("probability")))
     best = F.array_max(F.transform(likely, lambda f, n: F.struct(f["similarity"], f["probability"], n.alias("family"))))
-    found = (model.predict(windows(docs)).withColumn("similarities", similarities(F.col("text")))
-             .withColumn("best", best)
+    known = model.predict(windows(docs))
+    compared = _once(known.withColumn("similarities", similarities(F.col("text"))), known.columns)
+    found = (_once(compared.withColumn("best", best), compared.columns)
              .where((F.col("best.similarity") >= CONFIRMED) & (F.col("best.similarity") >= F.array_max("similarities")))
              .select("row", "doc_id", "paragraph", F.get(F.array(*map(F.lit, NOTICES)), F.col("best.family")).alias("family"),
                      F.struct("best.similarity", "confidence", "text").alias("notice")))
