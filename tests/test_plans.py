@@ -74,3 +74,8 @@ def test_messages_are_parsed_once_under_filters(spark, job):
     plan = job(spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
     parsing = [line for line in plan.splitlines() if END in line]
     assert len(parsing) == 1 and "Project" in parsing[0]
+
+
+def test_pairs_of_ads_are_not_sent_between_tasks(spark):
+    plan = _plan(events.coview_pairs(spark, data_dir("sf0.01")))
+    assert plan.count("Exchange hashpartitioning") == 3 and "hashpartitioning(ad_a" not in plan
