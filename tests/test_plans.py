@@ -79,3 +79,8 @@ def test_messages_are_parsed_once_under_filters(spark, job):
 def test_pairs_of_ads_are_not_sent_between_tasks(spark):
     plan = _plan(events.coview_pairs(spark, data_dir("sf0.01")))
     assert plan.count("Exchange hashpartitioning") == 3 and "hashpartitioning(ad_a" not in plan
+
+
+def test_related_ads_take_each_pair_once_for_both_ads(spark):
+    plan = _plan(events.related_ads_top10(spark, data_dir("sf0.01")))
+    assert plan.count("FileScan parquet") == 1 and plan.count("Exchange hashpartitioning") == 4
