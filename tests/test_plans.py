@@ -4,7 +4,9 @@ batch plans, and the number of shuffles of the main reports."""
 import pytest
 
 from adstream.functions.json_values import END
+from adstream.operators import coview
 from adstream.operators import messages as M
+from adstream.operators.components import connected_components
 from adstream.plans import ctr, events, listings, messages, pages
 from adstream.sources import tables as T
 from tests.conftest import data_dir
@@ -84,3 +86,10 @@ def test_pairs_of_ads_are_not_sent_between_tasks(spark):
 def test_related_ads_take_each_pair_once_for_both_ads(spark):
     plan = _plan(events.related_ads_top10(spark, data_dir("sf0.01")))
     assert plan.count("FileScan parquet") == 1 and plan.count("Exchange hashpartitioning") == 4
+
+
+def test_clusters_send_no_pairs_before_linking(spark, monkeypatch):
+    linked = []
+    monkeypatch.setattr(coview, "connected_components", lambda links: linked.append(_plan(links)) or connected_components(links))
+    events.coview_clusters(spark, data_dir("sf0.001"))
+    assert linked[0].count("Exchange hashpartitioning") == 3
