@@ -93,3 +93,8 @@ def test_clusters_send_no_pairs_before_linking(spark, monkeypatch):
     monkeypatch.setattr(coview, "connected_components", lambda links: linked.append(_plan(links)) or connected_components(links))
     events.coview_clusters(spark, data_dir("sf0.001"))
     assert linked[0].count("Exchange hashpartitioning") == 3
+
+
+def test_recommendations_form_pairs_once(spark):
+    plan = _plan(events.recommended_ads(spark, data_dir("sf0.01")))
+    assert plan.count("FileScan parquet") <= 3 and plan.count("Exchange hashpartitioning") <= 10
