@@ -28,9 +28,10 @@ from adstream.sources import schemas
 from adstream.sources.tables import folder_exists, read_stream
 from adstream.streaming.events import run_once
 from adstream.streaming.segments import Segments
-from adstream.streaming.sinks import BATCH, write_batch
+from adstream.streaming.sinks import BATCH
 
 STEP = int(dt.timedelta(minutes=30).total_seconds())
+DAY = int(dt.timedelta(days=1).total_seconds())
 LOOKBACK = int(DEFAULT_LOOKBACK.total_seconds())
 USER = ["ad_id", "is_view", "uuid"]
 MEASURES = ["view_rows", "click_rows", "viewers", "clickers"]
@@ -68,14 +69,20 @@ def _changes(ranges: DataFrame, measures: tuple[str, str], sign: int = 1) -> Dat
     return ends.select("ad_id", "at", *[counted.get(m, F.lit(0)).cast("long").alias(m) for m in MEASURES])
 
 
-def _series(changes: DataFrame, due: int) -> DataFrame:
-    """Every ad's counts at each half hour from its first change until ``due``."""
+def _runs(changes: DataFrame, due: int) -> DataFrame:
+    """Every ad's counts from its first change until ``due``, with the half hours ``at`` .. ``until`` that have them."""
     order = Window.partitionBy("ad_id").orderBy("at")
     running = _summed(changes).select(
         "ad_id", "at", F.least(F.lead("at", 1, due + STEP).over(order) - STEP, F.lit(due)).alias("until"),
         *[F.sum(m).over(order).alias(m) for m in MEASURES])
-    return (running.where((F.col("at") <= due) & ((F.col("view_rows") != 0) | (F.col("click_rows") != 0)))
-            .select("ad_id", *MEASURES, F.explode(F.sequence("at", "until", F.lit(STEP).cast("long"))).alias("at")))
+    return running.where((F.col("at") <= due) & ((F.col("view_rows") != 0) | (F.col("click_rows") != 0)))
+
+
+def _half_hours(runs: DataFrame, first: int, last: int) -> DataFrame:
+    """The runs' counts at each half hour from ``first`` to ``last``."""
+    begin, end = F.greatest("at", F.lit(first).cast("long")), F.least("until", F.lit(last).cast("long"))
+    return (runs.where((F.col("at") <= last) & (F.col("until") >= first))
+            .select("ad_id", *MEASURES, F.explode(F.sequence(begin, end, F.lit(STEP).cast("long"))).alias("at")))
 
 
 class ScheduledReports:
@@ -126,8 +133,14 @@ class ScheduledReports:
         if last is not None and folder_exists(self.spark, self.path):
             before = self._counts().where(F.col("at") == start - STEP).withColumn("at", F.lit(start).cast("long"))
             changes = changes.unionByName(before)
-        rows = _series(changes, due).withColumn("report_date", F.to_date(F.timestamp_seconds("at")))
-        write_batch(rows, self.path, batch_id, ["report_date"])
+        runs = _runs(changes, due).sortWithinPartitions("at").persist()
+        # a day at a time: writing all days at once would sort every row of every report by its date
+        days = runs.select(F.explode(F.sequence(F.floor(F.col("at") / DAY) * DAY, "until", F.lit(DAY).cast("long"))).alias("day"))
+        for day, in sorted(days.distinct().collect()):
+            date = dt.datetime.fromtimestamp(day, dt.timezone.utc).date()
+            (_half_hours(runs, day, day + DAY - STEP).write.mode("overwrite")
+             .parquet(f"{self.path}/report_date={date}/{BATCH}={batch_id}"))
+        runs.unpersist()
 
     def read(self) -> DataFrame:
         """One row for each report and viewed ad, by events and by distinct users."""

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import pathlib
 import random
 import tempfile
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from adstream.plans import messages, streams
 from adstream.plans.sql import load
 from adstream.sources import schemas
-from adstream.streaming.reports import ScheduledReports, schedule_reports
+from adstream.streaming.reports import MEASURES, ScheduledReports, schedule_reports
 from tests.conftest import assert_same, data_dir, spark_rows
 
 START = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -63,6 +64,17 @@ def test_reports_match_sql(spark, duck01):
     assert_same(streams.scheduled_ctr_reports(spark, data_dir("sf0.01")), duck01, load("scheduled_ctr_reports"))
 
 
+def test_stored_reports_are_written_without_sorting_them(spark, monkeypatch):
+    """Each write holds one day, so its rows need no sort by date."""
+    written, kind = [], type(spark.range(1))
+    write = kind.write.fget
+    monkeypatch.setattr(kind, "write", property(lambda df: written.append(df.columns) or write(df)))
+    work = tempfile.mkdtemp(prefix="days-", dir="/tmp")
+    schedule_reports(spark, data_dir("sf0.001") + "/event_messages.parquet", work, work + "/checkpoint")
+    days = {p.name for p in pathlib.Path(work, "reports").iterdir() if p.is_dir()}
+    assert written.count(["ad_id", *MEASURES, "at"]) == len(days) > 1
+
+
 def test_a_second_replay_changes_nothing(spark, duck01):
     out = tempfile.mkdtemp(prefix="replay-", dir="/tmp")
     run = lambda: messages.replay_repaired_events(spark, data_dir("sf0.01"), "2024-03-31 00:00:00", output_dir=out)
