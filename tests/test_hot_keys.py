@@ -75,6 +75,17 @@ def test_many_users_on_the_same_large_set_of_ads(spark):
         assert pairs.agg(F.count("*"), F.min("users"), F.max("users")).first() == (ads * (ads - 1) // 2, users, users)
 
 
+def test_no_task_counts_more_pairs_when_users_view_more_ads(spark, monkeypatch):
+    monkeypatch.setattr(V, "PAIRS", 2000, raising=False)
+    users, ads = 10, 400
+    views = spark.range(users * ads).select(
+        (F.col("id") % ads).cast("int").alias("ad_id"), F.timestamp_seconds(F.lit(1_709_251_200)).alias("timestamp"),
+        F.concat(F.lit("u"), (F.col("id") / ads).cast("int")).alias("uuid"))
+    counted = V.coview_pairs(views).groupBy(F.spark_partition_id()).agg(F.sum("users").alias("n"))
+    assert counted.agg(F.sum("n")).first()[0] == users * ads * (ads - 1) // 2
+    assert counted.agg(F.max("n")).first()[0] < 10 * 2000
+
+
 def test_components_of_a_long_chain(spark):
     n = 300
     order = [i * 7 % n for i in range(n)]
