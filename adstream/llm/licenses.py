@@ -203,7 +203,10 @@ class LicenceModel:
 
     def predict(self, windows: DataFrame) -> DataFrame:
         """``windows`` of a known family, with the ``probabilities`` of ``FAMILIES`` and the ``confidence`` that it is one."""
-        quick = self.classifier.copy().setRawPredictionCol("").setProbabilityCol("")
+        # related families share the probability, so together they may reach the confidence while none is the likeliest
+        allowed = len(NOTICES) * (1 - self.min_confidence) / self.min_confidence
+        quick = (self.classifier.copy().setThresholds([max(1.0, allowed)] + [1.0] * len(NOTICES))
+                 .setRawPredictionCol("").setProbabilityCol(""))
         known = _once(quick.transform(_hashed(windows, _words(F.col("text")))).where("prediction != 0")
                       .select(*windows.columns, "features"), windows.columns)
         full = self.classifier.transform(known).select(*windows.columns, vector_to_array("probability").alias("probabilities"))
