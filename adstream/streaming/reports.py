@@ -41,6 +41,11 @@ SPANS = StructType([StructField("ad_id", IntegerType()), StructField("is_view",
                     StructField("first", LongType()), StructField("last", LongType())])
 CHANGES = StructType([StructField("ad_id", IntegerType()), *[StructField(c, LongType()) for c in ("at", *MEASURES)]])
 REPORTED = StructType([StructField("due", LongType())])
+MADE = StructType([StructField("at", LongType()), StructField(BATCH, LongType())])
+
+
+def _date(at: int) -> dt.date:
+    return dt.datetime.fromtimestamp(at, dt.timezone.utc).date()
 
 
 def _half_hour(ts: Column) -> Column:
@@ -51,6 +56,11 @@ def _summed(changes: DataFrame) -> DataFrame:
     return changes.groupBy("ad_id", "at").agg(*[F.sum(m).alias(m) for m in MEASURES])
 
 
+def _newest(reports: DataFrame) -> DataFrame:
+    """Each report's time, and the newest batch that made it."""
+    return reports.groupBy("at").agg(F.max(BATCH).alias(BATCH))
+
+
 def spans(events: DataFrame) -> DataFrame:
     """The ``first`` and ``last`` report, in seconds, that counts each event of topics view and click."""
     is_view = F.col("topic") == "view"
@@ -93,11 +103,15 @@ class ScheduledReports:
         self.users = Segments(spark, out_dir + "/user_spans", SPANS, lambda s: join_ranges(s, USER, STEP))
         self.changes = Segments(spark, out_dir + "/changes", CHANGES, _summed)
         self.reported = Segments(spark, out_dir + "/reported", REPORTED, lambda r: r.agg(F.max("due").alias("due")))
+        self.made = Segments(spark, out_dir + "/made", MADE, _newest)
 
-    def _counts(self) -> DataFrame:
-        """The counts of every report, as the newest batch that made it has them."""
+    def _counts(self, at: int | None = None) -> DataFrame:
+        """The counts of every report, or of the one ``at`` a time, as the newest batch that made it has them."""
         stored = self.spark.read.parquet(self.path)
-        newest = stored.groupBy("at").agg(F.max(BATCH).alias(BATCH))
+        if at is not None:
+            stored = stored.where((F.col("report_date") == _date(at)) & (F.col("at") == at))
+        # one row a half hour; reports of a folder that has no such table yet are looked through
+        newest = self.made.read() if self.made.last_batch() >= 0 else _newest(stored)
         return stored.join(newest, ["at", BATCH]).select("ad_id", "at", *MEASURES)
 
     def add(self, messages: DataFrame, batch_id: int) -> None:
@@ -131,16 +145,19 @@ class ScheduledReports:
         start = min(t for t in (changed, due if last is None else last + STEP) if t is not None)
         changes = self.changes.before(batch_id + 1).where(F.col("at") >= start)
         if last is not None and folder_exists(self.spark, self.path):
-            before = self._counts().where(F.col("at") == start - STEP).withColumn("at", F.lit(start).cast("long"))
+            before = self._counts(start - STEP).withColumn("at", F.lit(start).cast("long"))
             changes = changes.unionByName(before)
         runs = _runs(changes, due).sortWithinPartitions("at").persist()
         # a day at a time: writing all days at once would sort every row of every report by its date
         days = runs.select(F.explode(F.sequence(F.floor(F.col("at") / DAY) * DAY, "until", F.lit(DAY).cast("long"))).alias("day"))
         for day, in sorted(days.distinct().collect()):
-            date = dt.datetime.fromtimestamp(day, dt.timezone.utc).date()
             (_half_hours(runs, day, day + DAY - STEP).write.mode("overwrite")
-             .parquet(f"{self.path}/report_date={date}/{BATCH}={batch_id}"))
+             .parquet(f"{self.path}/report_date={_date(day)}/{BATCH}={batch_id}"))
         runs.unpersist()
+        made = self.spark.range(start, due + 1, STEP).select(F.col("id").alias("at"), F.lit(batch_id).cast("long").alias(BATCH))
+        if last is not None and not self.made.segments_before(batch_id) and folder_exists(self.spark, self.path):
+            made = made.unionByName(_newest(self.spark.read.parquet(self.path)))
+        self.made.add(made, batch_id)
 
     def read(self) -> DataFrame:
         """One row for each report and viewed ad, by events and by distinct users."""

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import pathlib
 import random
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -42,22 +43,49 @@ def _expected(events):
                    clickers if clicks else None, clickers / users if users else 0.0)
 
 
+def _land(spark, work, part, out="/out"):
+    rows = [(None, json.dumps({"ad_id": ad, "timestamp": at and at.strftime("%Y-%m-%dT%H:%M:%SZ"), "uuid": user}).encode(),
+             topic, 0, offset, arrived, 0) for topic, offset, arrived, at, ad, user in part]
+    spark.createDataFrame(rows, schemas.ENVELOPE).coalesce(1).write.mode("append").parquet(work + "/messages")
+    schedule_reports(spark, work + "/messages", work + out, work + "/checkpoint")
+
+
+def _assert_reports(spark, folder, events):
+    found = [(r[0].replace(tzinfo=None), *r[1:]) for r in ScheduledReports(spark, folder).read().collect()]
+    assert sorted(map(repr, found)) == sorted(map(repr, _expected(events)))
+
+
 def test_reports_in_any_landing_order(spark):
     chance = random.Random(7)
     events = list(_made_up_events(chance))
     work = tempfile.mkdtemp(prefix="reports-", dir="/tmp")
-
-    def land(part):
-        rows = [(None, json.dumps({"ad_id": ad, "timestamp": at and at.strftime("%Y-%m-%dT%H:%M:%SZ"), "uuid": user}).encode(),
-                 topic, 0, offset, arrived, 0) for topic, offset, arrived, at, ad, user in part]
-        spark.createDataFrame(rows, schemas.ENVELOPE).coalesce(1).write.mode("append").parquet(work + "/messages")
-        schedule_reports(spark, work + "/messages", work + "/out", work + "/checkpoint")
     ordered = sorted(events, key=lambda e: e[2])
     late = ordered[40:60]  # these land after later ones were reported
     for part in (ordered[:40], ordered[60:200], late + ordered[:5], ordered[200:]):
-        land(part)
-    found = [(r[0].replace(tzinfo=None), *r[1:]) for r in ScheduledReports(spark, work + "/out").read().collect()]
-    assert sorted(map(repr, found)) == sorted(map(repr, _expected(events)))
+        _land(spark, work, part)
+    _assert_reports(spark, work + "/out", events)
+
+
+def test_stored_reports_are_read_once(spark):
+    """Which batch made a report last is known without looking through the reports."""
+    work = tempfile.mkdtemp(prefix="once-", dir="/tmp")
+    _land(spark, work, list(_made_up_events(random.Random(3), 40)))
+    reports = ScheduledReports(spark, work + "/out").read()
+    plan = reports._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(work + "/out/reports") == 1
+
+
+def test_reports_stored_without_the_batches_that_made_them(spark):
+    """A folder of reports that has no table of them yet is read, and continued, as it is."""
+    work = tempfile.mkdtemp(prefix="older-", dir="/tmp")
+    ordered = sorted(_made_up_events(random.Random(5), 120), key=lambda e: e[2])
+    _land(spark, work, ordered[:50])
+    _land(spark, work, ordered[60:90])
+    shutil.copytree(work + "/out", work + "/older", ignore=shutil.ignore_patterns("made"))
+    _assert_reports(spark, work + "/older", ordered[:50] + ordered[60:90])
+    for part in (ordered[50:60], ordered[90:]):
+        _land(spark, work, part, "/older")
+    _assert_reports(spark, work + "/older", ordered)
 
 
 def test_reports_match_sql(spark, duck01):
