stream_new_listing_messages: parse each landed page once and skip state that is not there

Symptom: Finding new listings in landed pages used half of its CPU time for reading JSON, and the first batch was read twice and joined with earlier batches that do not exist.
Evidence: The parse stood inside transform(), where Spark runs it again for each use of its result. Empty tables were made in a way that the optimizer cannot see, so their unions and joins ran.
Fix: The parse keeps a step of its own; tables without rows are marked as such; the range of a batch's numbers is only looked up when earlier batches left ranges to compare with.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 691 -> 546 s, shuffle 0.56 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 3.96 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 1184 -> 922 s, shuffle 3.24 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 35.27 -> 22.87 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 1 GB of input CPU 654 -> 633 s, shuffle 0.56 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 4.01 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -68,6 +68,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
         fs.mkdirs(p)
 
 
+def no_rows(spark: SparkSession, schema) -> DataFrame:
+    """A table without rows; the limit tells the optimizer, which then drops joins and unions with it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     fs, p = hadoop_path(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isFile()

@@ -122,8 +122,10 @@ DRAINED_MESSAGE = StructType([*MESSAGE.fields, StructField("after_batch", LongTy
 def polls_with_ads(pages: DataFrame) -> DataFrame:
     """Each landed page with its ads (banners left out); an unreadable page has none."""
     ads = F.transform("items", lambda x, i: F.struct(i.cast("int").alias("pos"), *G.ad_fields(x)))
-    kept = F.coalesce(F.filter(ads, lambda a: ~G.is_banner(a["type"])), F.array().cast(ArrayType(AD)))
-    return G.page_items(pages).select(*schemas.POLL_ID, "fetched_at", kept.alias("ads"))
+    kept = F.filter(ads, lambda a: ~G.is_banner(a["type"]))
+    # two uses of the items keep the parse in a step of its own; within transform() it would run several times a page
+    return G.page_items(pages).select(*schemas.POLL_ID, "fetched_at", F.when(F.col("items").isNotNull(), kept)
+                                      .otherwise(F.array().cast(ArrayType(AD))).alias("ads"))
 
 
 def _new_ads(polls: DataFrame) -> DataFrame:

@@ -43,10 +43,14 @@ class Seen:
         Rows and known ranges are sorted together, so a row is known if a range
         that begins before it reaches it, and a copy if it follows its like.
         """
-        low, high = batch.agg(F.min(self.number), F.max(self.number)).first()
+        known = self._ranges(batch_id)
+        if self.segments.segments_before(batch_id):
+            low, high = batch.agg(F.min(self.number), F.max(self.number)).first()
+            known = known.where((F.col("last") >= low) & (F.col("first") <= high))
+        else:  # nothing to look through, so one number tells as much as all
+            low = batch.select(self.number).where(F.col(self.number).isNotNull()).first()
         if low is None:
             return batch.limit(0)
-        known = self._ranges(batch_id).where((F.col("last") >= low) & (F.col("first") <= high))
         number = F.col(self.number).cast("long")
         rows = batch.select(*[F.col(c).alias(f"key_{n}") for n, c in enumerate(self.source)], number.alias("first"),
                             number.alias("number"), F.struct("*").alias("row"))

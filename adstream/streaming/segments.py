@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from adstream.sources.tables import folder_exists, hadoop_path
+from adstream.sources.tables import folder_exists, hadoop_path, no_rows
 
 Merge = Callable[[DataFrame], DataFrame]
 # Seconds for which readers may go on using a segment that a later one covers.
@@ -50,7 +50,7 @@ class Segments:
 
     def _read(self, segments: list[int]) -> DataFrame:
         if not segments:
-            return self.spark.createDataFrame([], self.schema)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{n}" for n in segments])
 
     def segments_before(self, batch_id: int) -> list[int]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from adstream.sources.tables import folder_exists, hadoop_path
+from adstream.sources.tables import folder_exists, hadoop_path, no_rows
 
 BATCH = "batch_id"
 # Batches that this process wrote, by table.
@@ -48,7 +48,7 @@ def read_batches(spark: SparkSession, path: str, schema: StructType, after: int
     """The rows written by ``write_batch``, without the batch id, of batches
     ``after`` one and ``before`` another; empty until the first batch lands."""
     if not folder_exists(spark, path):
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, schema)
     df = spark.read.schema(StructType([*schema.fields, StructField(BATCH, LongType())])).parquet(path)
     if after is not None:
         df = df.where(F.col(BATCH) > after)

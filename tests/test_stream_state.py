@@ -62,6 +62,42 @@ def test_seen_numbers_in_any_order(spark):
     assert seen.segments.before(len(landed)).count() == 4  # one range a partition on each side of the block's limit
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_state_that_does_not_exist_yet_costs_nothing(spark):
+    """The first batch is not joined with earlier ones, nor read through for its range of numbers."""
+    folder = tempfile.mkdtemp(prefix="first-", dir="/tmp")
+    batch = spark.createDataFrame([("t", 0, n) for n in (3, 1, 3, None, None)], "topic string, partition int, offset long")
+    seen = Seen(spark, folder, batch.schema, schemas.MESSAGE_ID)
+    fresh = seen.fresh(batch, 0)
+    assert "Union" not in _plan(fresh)
+    assert sorted(str(r.offset) for r in fresh.collect()) == ["1", "3", "None", "None"]  # those without a number all pass
+    seen.add(fresh, 0)
+    assert "Union" in _plan(seen.fresh(batch, 1))
+
+
+def test_a_batch_without_numbers_has_nothing_fresh(spark):
+    """Whether or not there were earlier batches."""
+    batch = spark.createDataFrame([("t", 0, None)], "topic string, partition int, offset long")
+    seen = Seen(spark, tempfile.mkdtemp(prefix="none-", dir="/tmp"), batch.schema, schemas.MESSAGE_ID)
+    assert seen.fresh(batch, 0).isEmpty()
+    seen.add(spark.createDataFrame([("t", 0, 1)], batch.schema), 0)
+    assert seen.fresh(batch, 1).isEmpty()
+
+
+def test_a_page_is_parsed_once(spark):
+    """Pages made up for the test; within transform() the parse would run for each use of its result."""
+    ad = '{"type": "%s", "detail": {"code": "%s"}}'
+    bodies = ['{"data": {"ads": [%s, %s, null]}}' % (ad % ("banner", "a"), ad % ("ad", "b")), '{"data": {"ads": []}}', "{}", "[1", None]
+    pages = spark.createDataFrame([("f", n, None, body) for n, body in enumerate(bodies)], schemas.SEARCH_PAGE)
+    polls = SL.polls_with_ads(pages)
+    assert not any("transform(" in step and "from_json(" in step for step in _plan(polls).splitlines())
+    found = {r.poll_seq: [(a.pos, a.code) for a in r.ads] for r in polls.collect()}
+    assert found == {0: [(1, "b"), (2, None)], 1: [], 2: [], 3: [], 4: []}
+
+
 def test_a_new_feed_does_not_read_old_pages(spark):
     """Pages made up for the test: one feed runs for long, then another begins at its first poll."""
     work = tempfile.mkdtemp(prefix="feeds-", dir="/tmp")
