publish_and_load_listings: work out the messages to publish only once

Symptom: Publishing shuffled every message to compare it with a table that does not exist yet, and at the end of the input worked out the waiting messages twice.
Evidence: The plan had an anti-join with an empty table before the messages were numbered; the waiting messages were computed to see whether there are any, and again to store them.
Fix: An empty table takes no part in the plan; messages are kept while they are numbered or stored; the topic's end is found with one aggregation instead of two.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 827 -> 611 s, shuffle 0.60 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 6.58 -> 4.20 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 1277 -> 1076 s, shuffle 3.52 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 36.85 -> 24.18 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 1 GB of input CPU 747 -> 678 s, shuffle 0.60 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 6.60 -> 4.22 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -30,7 +30,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, DateType, IntegerType, Lo
 from adstream.operators import listings as L
 from adstream.operators import pages as G
 from adstream.sources import schemas
-from adstream.sources.tables import folder_exists, read_kafka_stream, read_stream
+from adstream.sources.tables import folder_exists, no_rows, read_kafka_stream, read_stream
 from adstream.sources.versions import latest_version, read_version, write_version
 from adstream.streaming import events as SE
 from adstream.streaming import topics
@@ -264,7 +264,7 @@ class ListingTopic:
         """Messages of polls that were published without their predecessor, and after which batch."""
         path = self.out_dir + "/published_when_drained"
         if latest_version(self.spark, path) is None:
-            return self.spark.createDataFrame([], DRAINED_MESSAGE)
+            return no_rows(self.spark, DRAINED_MESSAGE)
         return read_version(self.spark, path)
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
@@ -281,9 +281,10 @@ class ListingTopic:
         """
         polls, drained = _Polls(self.spark, self.out_dir), self._drained()
         new = (G.pack_messages(G.normalize_listings(_new_ads(polls.waiting()))).join(drained, schemas.POLL_ID, "left_anti")
-               .withColumn("after_batch", F.lit(polls.open.last_batch()).cast("long")))
+               .withColumn("after_batch", F.lit(polls.open.last_batch()).cast("long")).persist())
         if not new.isEmpty():
             write_version(drained.unionByName(new), self.out_dir + "/published_when_drained")
+        new.unpersist()
         last = self._drained().agg(F.max("after_batch")).first()[0]
         name = f"drained-{last}"
         if last is not None and not folder_exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):

@@ -13,31 +13,31 @@ from pyspark.sql import functions as F
 
 from adstream.operators.numbering import number_rows
 from adstream.sources import schemas
-from adstream.sources.tables import folder_exists, make_folder, read_stream
+from adstream.sources.tables import folder_exists, make_folder, no_rows, read_stream
 from adstream.sources.versions import latest_version, read_version, write_version
 
 # Offsets set aside for one batch; the upper half is for messages published after it, before the next.
 BATCH_OFFSETS = 1 << 32
-ENDS = "topic string, partition int, next_offset long"
 
 
 def stored_ends(spark: SparkSession, folders: list[str], path: str) -> dict[tuple[str, int], int]:
     """Where each (topic, partition) ended when this was first asked; kept at ``path`` for restarts."""
     if latest_version(spark, path) is None:
-        ends = spark.createDataFrame([], ENDS)
-        for folder in filter(lambda f: folder_exists(spark, f), folders):
-            ends = ends.unionByName(spark.read.schema(schemas.ENVELOPE).option("recursiveFileLookup", "true").parquet(folder)
-                                    .groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset")))
-        write_version(ends.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset")), path)
+        found = [folder for folder in folders if folder_exists(spark, folder)]
+        messages = (spark.read.schema(schemas.ENVELOPE).option("recursiveFileLookup", "true").parquet(*found) if found
+                    else no_rows(spark, schemas.ENVELOPE))
+        write_version(messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset")), path)
     return {(r.topic, r.partition): r.next_offset for r in read_version(spark, path, 0).collect()}
 
 
 def publish(messages: DataFrame, folder: str, name: str, topic: str, first_offset: int, order: list[str]) -> None:
     """Write one batch of key/value messages to a topic's ``folder``, numbered in ``order``; a replay replaces it."""
+    messages = messages.persist()  # sorting them in ranges reads them twice
     envelope = number_rows(messages, [], order).select(
         *order, F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"), F.lit(0).alias("partition"), (F.col("position") + first_offset).alias("offset"),
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+    messages.unpersist()
     envelope.write.mode("overwrite").parquet(f"{folder}/{name}")
 
 

@@ -1,5 +1,6 @@
 """What streams keep between batches: it stays small, and a batch reads as little of it late as early."""
 
+import datetime as dt
 import random
 import tempfile
 
@@ -139,6 +140,26 @@ def test_topic_with_restarts_of_both_jobs(spark):
     assert published.where(F.col("offset") <= last).isEmpty()
 
 
+def test_messages_to_publish_are_worked_out_once(spark, monkeypatch):
+    """Pages made up for the test: the second one waits for a page that never lands."""
+    work, plans = tempfile.mkdtemp(prefix="publish-", dir="/tmp"), {"numbered": [], "stored": []}
+    number, store = topics.number_rows, SL.write_version
+    monkeypatch.setattr(topics, "number_rows", lambda df, *a: plans["numbered"].append(_plan(df)) or number(df, *a))
+    monkeypatch.setattr(SL, "write_version", lambda df, *a: plans["stored"].append(_plan(df)) or store(df, *a))
+    body = ('{"data": {"ads": [{"type": "ad", "detail": {"code": "c%d", "title": "Peugeot، 206", "year": "1390", "mileage": "5"}, '
+            '"price": {"price": "1"}}]}}')
+    rows = [("f", n, dt.datetime(2024, 3, 1), body % n) for n in (1, 3)]
+    spark.createDataFrame(rows, schemas.SEARCH_PAGE).write.parquet(work + "/pages")
+    SL.publish_new_listings(spark, work + "/pages", [work + "/topic"], work + "/out", work + "/publisher")
+    SL.ListingTopic(spark, [work + "/topic"], work + "/out").drain()
+    assert len(plans["numbered"]) == 2 and len(plans["stored"]) == 1
+    for plan in plans["numbered"] + plans["stored"]:
+        assert "InMemoryTableScan" in plan
+    assert "Join" not in plans["numbered"][0]  # nothing was published out of turn yet
+    published = spark.read.option("recursiveFileLookup", "true").parquet(work + "/topic").orderBy("offset")
+    assert [r.poll_seq for r in published.collect()] == [1, 3]
+
+
 def test_ends_are_kept_for_each_partition(spark):
     work = tempfile.mkdtemp(prefix="ends-", dir="/tmp")
     rows = [(None, None, "t", 0, 5, None, 0), (None, None, "t", 1, 2, None, 0)]
